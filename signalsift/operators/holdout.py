@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 # Every step of a fit pays for each partition, so small sets get few. Large ones get as many as keep a
 # partition's cached rows at a few hundred megabytes.
-MIN_ROWS_PER_PARTITION = 15_000
+MIN_ROWS_PER_PARTITION = 2_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
 # Concurrent fits aim at this many tasks per core, within bounds that limit the copies they cache.
@@ -93,12 +93,12 @@ def read_training_table(spark: SparkSession, path: str, features: Sequence[str]
     return training_table(table, features, KEY)
 
 
-def fit_partitions(spark: SparkSession, rows: float) -> int:
-    """The number of partitions to fit that many rows on."""
+def fit_partitions(spark: SparkSession, rows: float, fits: int = 1) -> int:
+    """The number of partitions to fit that many rows on. Several ``fits`` fill the cores with fewer each."""
     cores = core_count(spark)
-    if rows < cores * MIN_ROWS_PER_PARTITION:
-        return max(1, math.ceil(rows / MIN_ROWS_PER_PARTITION))
-    return cores * math.ceil(rows / (cores * MAX_ROWS_PER_PARTITION))
+    whole_waves = cores * math.ceil(rows / (cores * MAX_ROWS_PER_PARTITION))
+    worth_a_task = math.ceil(rows / (MIN_ROWS_PER_PARTITION * min(fits, MAX_CONCURRENT_FITS)))
+    return max(1, min(whole_waves, worth_a_task))
 
 
 def concurrent_fits(cached: DataFrame) -> int:
@@ -121,14 +121,17 @@ def cached_holdout(rows: DataFrame, features: tuple[str, ...], key: str, partiti
 
 
 def holdout(
-    table: TrainingTable, fraction: float = 1.0, seed: int = SEED, partitions: int | None = None
+    table: TrainingTable, fraction: float = 1.0, seed: int = SEED, fits: int = 1, partitions: int | None = None
 ) -> AbstractContextManager[Holdout]:
-    """Sample the table, split the sample 80/20, and keep both sets cached inside a ``with`` block."""
+    """Sample the table, split the sample 80/20, and keep both sets cached inside a ``with`` block.
+
+    Unless ``partitions`` is given, it follows from the size of the sample and the number of planned ``fits``.
+    """
     sample = sample_fraction(table.rows, fraction, seed, table.key)
-    partitions = partitions or fit_partitions(table.spark, table.usable_rows * fraction)
+    partitions = partitions or fit_partitions(table.spark, table.usable_rows * fraction, fits)
     return cached_holdout(with_split(sample, seed=seed, key=table.key), table.features, table.key, partitions)
 
 
-def whole_table(table: TrainingTable) -> AbstractContextManager[DataFrame]:
+def whole_table(table: TrainingTable, fits: int = 1) -> AbstractContextManager[DataFrame]:
     """All usable rows, cached for fitting inside a ``with`` block."""
-    return materialized(table.rows, fit_partitions(table.spark, table.usable_rows), table.key)
+    return materialized(table.rows, fit_partitions(table.spark, table.usable_rows, fits), table.key)

@@ -123,7 +123,7 @@ def save_and_reload_models(
             F.col("prediction").alias("prediction_after"),
         )
 
-    with whole_table(table) as rows:
+    with whole_table(table, fits=len(models)) as rows:
         scored = map_concurrently(spark, partial(before_and_after, rows), models, concurrent_fits(rows))
     return reduce(DataFrame.union, scored)
 
@@ -133,7 +133,7 @@ def cross_validate_models(
 ) -> DataFrame:
     """Each model's ROC AUC on each fold and its mean, so that their ranking does not rest on one split."""
     table = training_collisions(spark, data_dir)
-    with whole_table(table) as rows:
+    with whole_table(table, fits=len(models) * folds) as rows:
         folded = assign_folds(rows, folds, key=table.key)
         results = cross_validate(folded, table.features, models, folds, concurrent_fits(rows))
     return results.select(

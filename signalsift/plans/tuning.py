@@ -1,6 +1,7 @@
 """Tuning boosted trees by cross-validation, in a search that can be stopped and taken up again."""
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ from signalsift.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+def search_holdout(table: TrainingTable, search: Search) -> AbstractContextManager[Holdout]:
+    """The training and test rows of a search, cached inside a ``with`` block."""
+    return holdout(table, search.sample_fraction, fits=len(search.fits()))
+
+
 def _stored_scores(data: Holdout, workspace: Workspace, search: Search) -> list[dict]:
     """The logged scores that belong to this grid and were made on these rows and folds."""
     logged = read_fold_scores(data.rows.sparkSession, workspace.search_log(search.name))
@@ -84,7 +90,7 @@ def tune_gbt(table: TrainingTable, workspace: Workspace, search: Search) -> Data
 
     Running again under the same run id does only the fits that are missing.
     """
-    with holdout(table, search.sample_fraction) as data:
+    with search_holdout(table, search) as data:
         run_pending_fits(data, workspace, search)
         ranking = best_model_report(data, workspace, search)
     tagged = tag_run(
