@@ -65,15 +65,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly per-row work.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores by a unique key, ahead of costly per-row work.
 
     A scan with enough files or splits to keep the cluster busy is returned as it is, unshuffled.
     """
     cores = core_count(scan.sparkSession)
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, key)
 
 
 def map_concurrently[T, R](

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import spread
 from signalsift.functions.literals import quoted
 from signalsift.functions.validity import is_binary, is_finite
 from signalsift.operators.learners import TREE_BINS
@@ -14,8 +13,10 @@ from signalsift.schema import FEATURES, KEY, LABEL
 from signalsift.sources.tables import results_table
 
 SECONDS_PER_DAY = 86_400
-# How far, as a share of the rows, a bin edge may lie from its true quantile.
-BIN_EDGE_ERROR = 0.002
+# A quantile sketch of this size misses a rank by about 0.15% of the rows at most.
+SKETCH_SIZE = 2_000
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+SKETCH_GROUPS = 512
 
 
 def label_distribution(rows: DataFrame) -> DataFrame:
@@ -88,19 +89,25 @@ def prediction_health(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def bin_edges(usable: DataFrame, features: Sequence[str] = FEATURES, bins: int = TREE_BINS) -> DataFrame:
     """Approximate edges between equally filled bins of each feature; every edge is a value that occurs."""
-    row_count = usable.count()
-    quantiles = spread(usable).approxQuantile(list(features), [step / bins for step in range(1, bins)], BIN_EDGE_ERROR)
-    edges = (
-        {"feature": name, "edge_no": number, "row_count": row_count, "edge": edge}
-        for name, values in zip(features, quantiles, strict=True)
-        for number, edge in enumerate(values, 1)
+    sketches = F.map_from_arrays(
+        F.lit(list(features)), F.array(*(F.kll_sketch_agg_double(name, SKETCH_SIZE) for name in features))
+    )
+    edges = F.kll_sketch_get_quantile_double("sketch", F.lit([step / bins for step in range(1, bins)]))
+    return (
+        usable.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("sketch_group")
+        .agg(sketches.alias("sketches"))
+        .select(F.explode_outer("sketches").alias("feature", "sketch"))
+        .groupBy("feature")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .select("feature", F.kll_sketch_get_n_double("sketch").alias("row_count"), F.posexplode(edges))
+        .select("feature", (F.col("pos") + 1).alias("edge_no"), "row_count", F.col("col").alias("edge"))
     )
-    return results_table(usable.sparkSession, edges, "feature string, edge_no int, row_count bigint, edge double")
 
 
 def feature_separation(usable: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The exact ROC AUC of each feature used alone as the score. Below 0.5, low values mean signal."""
-    values = spread(usable).select(LABEL, F.posexplode(F.array(*features)).alias("feature_no", "score"))
+    values = usable.select(LABEL, F.posexplode(F.array(*features)).alias("feature_no", "score"))
     names = ({"feature_no": number, "feature": name} for number, name in enumerate(features))
     return (
         results_table(usable.sparkSession, names, "feature_no int, feature string")

@@ -5,7 +5,7 @@ and each Arrow batch descends them one level at a time.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import spread
 from signalsift.functions.literals import constant
 from signalsift.functions.scores import sigmoid
 from signalsift.functions.validity import all_finite
@@ -60,15 +59,17 @@ def _summed_outputs(models: list[tuple[list[Tree], Sequence[int]]]) -> Callable[
         values = np.column_stack([column.to_numpy() for column in columns])
         count = len(values)
         row_starts = np.arange(count) * len(columns)
+        # No index is ever out of range, and not checking for that halves the time.
+        pick = partial(np.take, mode="clip")
         sums = []
         for trees, lengths in models:
             total = np.zeros(count)
             for length, (depth, feature, threshold, children, output) in enumerate(trees, 1):
                 node = np.zeros(count, np.intp)
                 for _ in range(depth):
-                    goes_right = values.take(row_starts + feature.take(node)) > threshold.take(node)
-                    node = children.take(2 * node + goes_right)
-                total = total + output.take(node)
+                    goes_right = pick(values, row_starts + pick(feature, node)) > pick(threshold, node)
+                    node = pick(children, 2 * node + goes_right)
+                total = total + pick(output, node)
                 if length in lengths:
                     sums.append(total)
         return pa.ListArray.from_arrays(np.arange(count + 1) * width, np.array(sums, float).T.ravel())
@@ -88,7 +89,7 @@ def score_trees(
 
     ``trees`` is the model's size. With ``every``, a row is scored after every that many trees instead.
     """
-    complete = spread(rows.where(all_finite(features)))
+    complete = rows.where(all_finite(features))
 
     def one_pass(batch: pa.Table) -> DataFrame:
         models, stages = [], []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsift.cluster import spread
 from signalsift.operators import profiling, sampling
 from signalsift.operators.columns import cast_label
 from signalsift.operators.features import feature_deviations, scaled_array, scaling_divisors
@@ -40,9 +41,9 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 32 equally filled bins per feature, the resolution at which the trees see the data."""
-    return profiling.bin_edges(usable_collisions(spark, data_dir))
+    return profiling.bin_edges(spread(usable_collisions(spark, data_dir), KEY))
 
 
 def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates the classes: a floor for the models, and a check for leaks."""
-    return profiling.feature_separation(usable_collisions(spark, data_dir))
+    return profiling.feature_separation(spread(usable_collisions(spark, data_dir), KEY))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalsift.cluster import fresh_folder, spread
 from signalsift.functions.literals import quoted
 from signalsift.plans.inputs import collisions
-from signalsift.schema import FEATURES, LABEL
+from signalsift.schema import FEATURES, KEY, LABEL
 from signalsift.sources.deliveries import ACCEPTED, judge_lines, read_labeled_csv
 from signalsift.sources.tables import load_table, read_table, write_partitioned
 
@@ -64,7 +64,7 @@ def ingest_clean(lines: DataFrame, table: str, quarantine: str, features: Sequen
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the lines of ``raw_lines`` into ``<output>/table`` and ``<output>/quarantine``."""
     output = output or fresh_folder(spark, "clean-ingest")
-    lines = spread(load_table(spark, data_dir, "raw_lines").select("file_name", "line_text"))
+    lines = spread(load_table(spark, data_dir, "raw_lines"), "line_id").select("file_name", "line_text")
     return ingest_clean(lines, f"{output}/table", f"{output}/quarantine")
 
 
@@ -72,5 +72,5 @@ def store_by_label(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the collisions with one folder per label, and return them as they read back."""
     output = output or fresh_folder(spark, "by-label")
     rows = collisions(spark, data_dir)
-    write_partitioned(spread(rows), output)
+    write_partitioned(spread(rows, KEY), output)
     return read_table(spark, output, rows.schema)

@@ -29,6 +29,13 @@ FEATURES = (
 DELIVERED_COLUMNS = (LABEL, *FEATURES)
 DELIVERED_SCHEMA = ", ".join(f"{name} double" for name in DELIVERED_COLUMNS)
 
+COLLISION_SCHEMA = f"collision_id bigint, source_file string, recorded_at timestamp, {DELIVERED_SCHEMA}"
+PREDICTION_SCHEMA = (
+    "run_id string, model string, collision_id bigint, label double, prediction double, "
+    "raw_prediction array<double>, probability array<double>"
+)
+BASELINE_SCORE_SCHEMA = "run_id string, model string, collision_id bigint, label int, probability array<double>"
+
 # Columns that say where a row came from or where it was put. They are never model inputs.
 BOOKKEEPING_COLUMNS = (KEY, "source_file", "recorded_at", "file_name", "load_no", "place", "split", "fold")
 

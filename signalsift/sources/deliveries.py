@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalsift.functions.fields import is_blank, numeric_fields
 from signalsift.functions.literals import quoted
+from signalsift.functions.paths import unescaped
 from signalsift.functions.validity import all_finite, is_binary
 from signalsift.schema import DELIVERED_COLUMNS
 from signalsift.sources import files
@@ -19,9 +20,7 @@ LARGE_GZIP_BYTES = 16 * 2**20
 
 def file_name() -> Column:
     """The name of the file that a row was read from, without its folder."""
-    escaped = F.col("_metadata.file_name")
-    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped.contains("%"), unescaped).otherwise(escaped)
+    return unescaped(F.col("_metadata.file_name"))
 
 
 def named_lines(text: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = No
     text = spark.read.text(path, recursiveFileLookup=True)
     if only is not None:
         text = text.where(file_name().isin(*only))
-    elif not text.inputFiles():
+    elif not files.listed(text):
         raise FileNotFoundError(f"no files found at {path}")
     large_gzip = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
     return named_lines(text.where(~large_gzip)).union(named_lines(text.where(large_gzip)).hint("rebalance"))

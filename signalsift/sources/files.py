@@ -1,7 +1,9 @@
 """Small files, such as records and markers, on whatever file system the cluster is set up for."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -21,14 +23,35 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"nothing found at {path}")
 
 
+def depth(spark: SparkSession, folder: str) -> int:
+    """The number of steps from the file system's root down to a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).depth()
+
+
+def listed(scan: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for a scan, including the empty ones that it skips."""
+    # ``inputFiles()`` would fetch the paths from the JVM one call at a time.
+    uris = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    return uris.split(" ") if uris else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, over any earlier one of that name."""
+    """Write one small file, over any earlier one of that name.
+
+    A new file gets its name only once it is complete, because a stream that watches the folder reads
+    each name just once.
+    """
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    is_new = not file_system.exists(location)
+    draft = location.getParent().suffix(f"/_draft-{uuid.uuid4().hex}") if is_new else location
+    stream = file_system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if is_new and not file_system.rename(draft, location):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -2,13 +2,12 @@
 
 import json
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsift.functions.paths import relative_path
 from signalsift.sources import files
-from signalsift.sources.deliveries import file_name
 from signalsift.sources.tables import nullable, results_table
 
 CELLS_FIELD = "confusion_matrix_counts"
@@ -18,6 +17,9 @@ RECORD_SCHEMA = (
     f"{CELLS_FIELD} {CELLS_TYPE}"
 )
 
+# A recursive lookup keeps Spark from taking a subfolder such as ``year=2024`` for a table partition.
+JSON_FILES = {"format": "binaryFile", "pathGlobFilter": "*.json", "recursiveFileLookup": True}
+
 
 def write_record(spark: SparkSession, path: str, record: Mapping) -> None:
     """Store one record as an indented JSON file."""
@@ -38,23 +40,23 @@ def write_metrics(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.json(path, schema=nullable(records.schema))
 
 
-def as_metric_files(whole_files: DataFrame) -> DataFrame:
-    """A batch or streaming ``binaryFile`` source as ``file_path, written_at, body``."""
+def as_metric_files(whole_files: DataFrame, folder: str) -> DataFrame:
+    """A batch or streaming ``binaryFile`` scan of a folder as ``file_path, written_at, body``."""
     return whole_files.select(
-        file_name().alias("file_path"),
+        relative_path("_metadata.file_path", files.depth(whole_files.sparkSession, folder)).alias("file_path"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
 def read_metric_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path, written_at, body`` of the folder's top-level ``*.json`` files."""
+    """``file_path, written_at, body`` of the ``*.json`` files under a folder, with paths relative to it."""
     files.require(spark, folder)
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
+    found = spark.read.load(folder, **JSON_FILES)
     # Spark lists empty files but does not scan them, and a crash leaves just such files behind.
-    names = ({"file_path": unquote(path.rpartition("/")[2])} for path in found.inputFiles())
-    listed = results_table(spark, names, "file_path string").where(F.col("file_path").endswith(".json"))
-    return listed.join(as_metric_files(found), "file_path", "left").fillna({"body": ""})
+    uris = results_table(spark, ({"uri": uri} for uri in files.listed(found)), "uri string")
+    listed = uris.select(relative_path("uri", files.depth(spark, folder)).alias("file_path"))
+    return listed.join(as_metric_files(found, folder).hint("merge"), "file_path", "left").fillna({"body": ""})
 
 
 def parse_metric_files(metric_files: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:

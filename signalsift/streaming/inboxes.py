@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from signalsift.sources import files
 from signalsift.sources.deliveries import named_lines
-from signalsift.sources.metric_records import as_metric_files
+from signalsift.sources.metric_records import JSON_FILES, as_metric_files
 
 # By default Spark would pass over a late file whose timestamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
@@ -33,6 +33,6 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
 
 
 def watch_metric_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_path, written_at, body`` of the JSON files that arrive at the top of a metrics folder."""
+    """``file_path, written_at, body`` of the JSON files that arrive under a metrics folder."""
     reader = _reader(spark, folder, files_per_batch)
-    return as_metric_files(reader.load(folder, "binaryFile", _WHOLE_FILE_SCHEMA, pathGlobFilter="*.json"))
+    return as_metric_files(reader.load(folder, schema=_WHOLE_FILE_SCHEMA, **JSON_FILES), folder)

@@ -2,10 +2,28 @@
 
 import math
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from signalsift.operators import learners
+
+# All four kinds of model, small enough for tests that are about a job's steps and not about quality.
+QUICK_MODELS = {
+    "logreg": partial(learners.fit_logreg, max_iter=5),
+    "random_forest": partial(learners.fit_random_forest, trees=5, max_depth=4),
+    "gbt": partial(learners.fit_gbt, max_iter=3, max_depth=3),
+    "linear_svm": partial(learners.fit_linear_svm, max_iter=5),
+}
+
+
+def frame(spark, columns):
+    """A DataFrame from a dict of columns or a pandas frame. NaN becomes null."""
+    return spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(columns), preserve_index=False))
 
 
 def sql_result(sql, data_dir):
