@@ -1,13 +1,15 @@
-"""The command line: one subcommand per job. Cluster settings come from ``spark-submit``, not from here."""
+"""The command line: one subcommand per job. The cluster's size and memory are left to ``spark-submit``."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalsift import schema
+from signalsift.cluster import CHECKPOINT_SETTING
 from signalsift.operators.holdout import TrainingTable, read_training_table
 from signalsift.operators.learners import CLASSIFIERS, Learner
 from signalsift.operators.sampling import SAMPLE_SIZE
@@ -33,7 +35,7 @@ from signalsift.streaming import jobs
 from signalsift.streaming.inboxes import watch_deliveries, watch_metric_folder, watch_table
 from signalsift.streaming.sinks import StreamOutput
 
-type Arguments = argparse.Namespace
+Arguments = argparse.Namespace
 
 ROWS_SHOWN = 40
 
@@ -54,9 +56,11 @@ _TRACKERS = {
 }
 
 
-def connect(master: str | None = None) -> SparkSession:
+def _connect(args: Arguments, master: str | None = None) -> SparkSession:
     """The running session, or a new one on ``master`` or the configured cluster."""
     builder = SparkSession.builder.appName("signalsift")
+    if args.checkpoint_dir:
+        builder = builder.config(CHECKPOINT_SETTING, args.checkpoint_dir)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -65,7 +69,7 @@ def _workspace(args: Arguments) -> Workspace:
 
 
 def _table(args: Arguments) -> TrainingTable:
-    return read_training_table(connect(), args.table)
+    return read_training_table(_connect(args), args.table)
 
 
 def _models(args: Arguments) -> dict[str, Learner]:
@@ -75,13 +79,13 @@ def _models(args: Arguments) -> dict[str, Learner]:
 def _ingest(args: Arguments) -> DataFrame:
     """Replace a label-partitioned table by CSV deliveries."""
     if args.quarantine:
-        return ingest.ingest_clean(read_lines(connect(), args.source), args.table, args.quarantine)
-    return ingest.ingest(connect(), args.source, args.table)
+        return ingest.ingest_clean(read_lines(_connect(args), args.source), args.table, args.quarantine)
+    return ingest.ingest(_connect(args), args.source, args.table)
 
 
 def _ingest_new(args: Arguments) -> DataFrame:
     """Add the deliveries that have not been loaded yet."""
-    table = incremental_ingest.GrowingTable(connect(), args.root)
+    table = incremental_ingest.GrowingTable(_connect(args), args.root)
     load_no = table.load(args.inbox)
     return incremental_ingest.load_summary(table).where(f"load_no = {load_no}")
 
@@ -93,12 +97,12 @@ def _compare(args: Arguments) -> DataFrame:
 
 def _summarize(args: Arguments) -> DataFrame:
     """Flatten a folder of metric records into one CSV report."""
-    return history.summarize_runs(connect(), args.metrics, args.report, args.run_id)
+    return history.summarize_runs(_connect(args), args.metrics, args.report, args.run_id)
 
 
 def _run_all(args: Arguments) -> DataFrame:
     """Ingest, compare and summarize in one go."""
-    return comparison.files_to_summary(connect(), args.source, _workspace(args), _models(args), args.fraction)
+    return comparison.files_to_summary(_connect(args), args.source, _workspace(args), _models(args), args.fraction)
 
 
 def _baseline(args: Arguments) -> DataFrame:
@@ -115,7 +119,7 @@ def _scaling(args: Arguments) -> DataFrame:
     """Time boosted-tree fits against partition count and data size."""
     settings = _workspace(args), args.partitions, args.fractions, args.trees
     if args.masters:
-        return scaling.sweep_clusters(connect, args.masters, args.table, *settings)
+        return scaling.sweep_clusters(partial(_connect, args), args.masters, args.table, *settings)
     return scaling.sweep_partitions_and_size(_table(args), *settings)
 
 
@@ -126,21 +130,21 @@ def _core_scaling(args: Arguments) -> DataFrame:
 
 def _publish(args: Arguments) -> None:
     """Turn a run's saved models into the tables linear_models and tree_nodes."""
-    publishing.publish_models(connect(), _workspace(args), args.data_dir, args.models)
+    publishing.publish_models(_connect(args), _workspace(args), args.data_dir, args.models)
 
 
 def _query(args: Arguments) -> DataFrame:
     """Run one plan on the tables of a data folder."""
-    result = QUERIES[args.name](connect(), args.data_dir)
+    result = QUERIES[args.name](_connect(args), args.data_dir)
     if not args.save:
         return result
     result.write.parquet(args.save)
-    return connect().read.parquet(args.save)
+    return _connect(args).read.parquet(args.save)
 
 
 def _stream(args: Arguments) -> None:
     """Follow a folder of arriving files, resuming from saved progress."""
-    spark, output = connect(), StreamOutput(args.root, args.interval)
+    spark, output = _connect(args), StreamOutput(args.root, args.interval)
     if args.name == "ingest":
         query = jobs.ingest_lines(watch_deliveries(spark, args.inbox, args.files_per_batch), output)
     elif args.name == "best-runs":
@@ -170,6 +174,7 @@ _PATHS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="signalsift", description="Tell signal from background, on Spark.")
+    parser.add_argument("--checkpoint-dir", help=f"a folder that all executors share (default: {CHECKPOINT_SETTING})")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *paths: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
@@ -76,9 +80,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key)
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], parallelism: int
-) -> list[R]:
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int
+) -> list[Result]:
     """Apply ``work`` to the items with several Spark jobs in flight; results keep the items' order.
 
     A fit is a long chain of short jobs, and cores idle between them unless another fit fills the gaps.

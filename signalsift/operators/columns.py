@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsift.functions.scores import class_one
@@ -44,8 +44,8 @@ def nested_to_json(rows: DataFrame, column: str, out: str | None = None) -> Data
     return rows.withColumn(column, F.to_json(column)).withColumnRenamed(column, out or f"{column}_json")
 
 
-def tag_run(rows: DataFrame, run_id: str, **constants: str | int | float) -> DataFrame:
-    """Put the run id and the run's settings in front of result rows. Integers become bigint."""
+def tag_run(rows: DataFrame, run_id: str, **constants: Column | str | int | float) -> DataFrame:
+    """Put the run id and the run's settings in front of result rows. Plain integers become bigint."""
     tags = [
         (F.lit(value).cast("long") if type(value) is int else F.lit(value)).alias(name)
         for name, value in {"run_id": run_id, **constants}.items()

@@ -30,6 +30,8 @@ RANGE_PROBE_SHARE = 0.02
 # The bin edges of all groups together: 64 MB of doubles.
 MAX_BROADCAST_EDGES = 2**23
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def score_histogram(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``new_tp`` and ``new_fp`` per group and score. Ties collapse before the shuffle."""
@@ -42,7 +44,7 @@ def score_histogram(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 def short_curve(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The curve of a histogram that is known to have few scores per group, as a binned one has."""
     descending = Window.partitionBy(*groups).orderBy(F.desc("score"))
-    so_far = descending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = descending.rowsBetween(*_SO_FAR)
     whole = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {
@@ -83,11 +85,7 @@ def exact_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         "positives",
         "negatives",
     )
-    so_far = (
-        Window.partitionBy("score_range", *groups)
-        .orderBy(F.desc_nulls_first("score"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy("score_range", *groups).orderBy(F.desc_nulls_first("score")).rowsBetween(*_SO_FAR)
     summed = histogram.unionByName(openings, allowMissingColumns=True).withColumns(
         {
             "tp": F.sum("new_tp").over(so_far),
@@ -99,6 +97,31 @@ def exact_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return summed.where(F.col("score").isNotNull()).select(*groups, *CURVE_COLUMNS)
 
 
+def _ordered_pairs(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Merge each group's rows into one, adding to ``pairs`` those that are rightly ordered across rows."""
+    so_far = Window.partitionBy(*groups).orderBy(F.desc("score")).rowsBetween(*_SO_FAR)
+    added = F.col("new_fp") * (F.sum("new_tp").over(so_far) - F.col("new_tp")).cast("double")
+    counted = histogram.withColumn("pairs", F.col("pairs") + added)
+    return counted.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("new_tp", "new_fp", "pairs")))
+
+
+def exact_roc_area(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``positives, negatives, auc_roc`` per group, at less cost than the full curve.
+
+    The area only counts rightly ordered pairs, first within each score range and then between the
+    ranges, so no range needs to know the counts of another. ``scored`` is read twice.
+    """
+    histogram = _score_ranges(scored).transform(score_histogram(scored, groups))
+    half_of_ties = F.col("new_tp") / 2 * F.col("new_fp")
+    per_range = _ordered_pairs(histogram.withColumn("pairs", half_of_ties), ["score_range", *groups])
+    return _ordered_pairs(per_range.withColumnRenamed("score_range", "score"), groups).select(
+        *groups,
+        F.col("new_tp").alias("positives"),
+        F.col("new_fp").alias("negatives"),
+        F.try_divide("pairs", F.col("new_tp").cast("double") * F.col("new_fp")).alias("auc_roc"),
+    )
+
+
 def _bin_scores(scored: DataFrame, most_edges: int) -> DataFrame:
     """Replace ``score`` by its bin among the row's sorted ``edges``, found by bisection.
 

@@ -17,7 +17,7 @@ from signalsift.operators.columns import positive_score, prediction_columns
 from signalsift.operators.features import build_pipeline, fit_scaler
 from signalsift.schema import FEATURES, LABEL, SEED
 
-type Learner = Callable[[DataFrame, Sequence[str]], PipelineModel]
+Learner = Callable[[DataFrame, Sequence[str]], PipelineModel]
 
 LOGREG_L2 = 0.01
 SVM_L2 = 0.1

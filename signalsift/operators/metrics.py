@@ -5,6 +5,7 @@ or prediction is not 0 or 1, or whose score is not finite, are left out rather t
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from signalsift.functions import measures
 from signalsift.functions.measures import CELLS
 from signalsift.functions.validity import is_binary, is_finite
-from signalsift.operators.curves import binned_curve, curve_areas, exact_curve, score_histogram
+from signalsift.operators.curves import binned_curve, curve_areas, exact_curve, exact_roc_area, score_histogram
 from signalsift.schema import LABEL
 
 SWEEP_PERCENTS = tuple(range(0, 101, 5))
@@ -79,7 +80,9 @@ def areas(scored: DataFrame, groups: Sequence[str] = (), bins: int = 0) -> DataF
 
 def auc_roc(scored: DataFrame, groups: Sequence[str] = (), bins: int = 0) -> DataFrame:
     """The chance that a signal row outscores a background row, a tie counting half."""
-    return areas(scored, groups, bins).drop("auc_pr", "average_precision")
+    if bins:
+        return areas(scored, groups, bins).drop("auc_pr", "average_precision")
+    return exact_roc_area(ranked_rows(scored), groups)
 
 
 def auc_pr(scored: DataFrame, groups: Sequence[str] = (), bins: int = 0) -> DataFrame:
@@ -92,11 +95,16 @@ def average_precision(scored: DataFrame, groups: Sequence[str] = ()) -> DataFram
     return areas(scored, groups).drop("auc_roc", "auc_pr")
 
 
+def side_by_side(groups: Sequence[str], *results: DataFrame) -> DataFrame:
+    """Combine results that each have one row per group. Unlike a join, this allows null keys or none."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    return stacked.groupBy(*groups).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in groups))
+
+
 def _areas_and_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The areas and the confusion counts side by side, over the rows that count for both."""
     counted = classified_rows(ranked_rows(scored))
-    stacked = areas(counted, groups).unionByName(confusion_cells(counted, groups), allowMissingColumns=True)
-    return stacked.groupBy(*groups).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in groups))
+    return side_by_side(groups, areas(counted, groups), confusion_cells(counted, groups))
 
 
 def evaluate_predictions(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

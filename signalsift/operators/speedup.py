@@ -44,17 +44,19 @@ def strong_scaling(trials: DataFrame) -> DataFrame:
 
 
 def weak_scaling(
-    trials: DataFrame, fractions: Mapping[int, float] = WEAK_SCALING_FRACTIONS, partitions: int = WEAK_SCALING_PARTITIONS
+    trials: DataFrame,
+    fractions: Mapping[int, float] = WEAK_SCALING_FRACTIONS,
+    partitions: int = WEAK_SCALING_PARTITIONS,
 ) -> DataFrame:
     """``efficiency``: throughput per core as data and cores grow together, against the smallest step.
 
     Throughput is compared and not time, because the data may grow faster than the cores do.
     """
     planned = F.coalesce(*(F.when(F.col("cores") == cores, fraction) for cores, fraction in fractions.items()))
-    steps = with_cores(trials).where((F.col("shuffle_partitions") == partitions) & (F.col("sample_fraction") == planned))
+    is_step = (F.col("shuffle_partitions") == partitions) & (F.col("sample_fraction") == planned)
     throughput = throughput_per_core("mean_fit_seconds")
     at_smallest = F.max(F.when(F.col("cores") == min(fractions), throughput)).over(Window.partitionBy("run_id"))
-    means = mean_fit_times(steps, ["run_id", "cores", "sample_fraction"])
+    means = mean_fit_times(with_cores(trials).where(is_step), ["run_id", "cores", "sample_fraction"])
     return means.withColumn("efficiency", F.try_divide(throughput, at_smallest))
 
 

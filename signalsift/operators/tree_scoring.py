@@ -25,7 +25,7 @@ NODES_PER_PASS = 2_000_000
 _STAGES = "array<struct<model_name string, kind string, trees int>>"
 
 # Depth, then per node: feature position, threshold, left and right child, and weighted output.
-type Tree = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Tree = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _as_arrays(nodes: pd.DataFrame) -> Tree:

@@ -17,8 +17,6 @@ from signalsift.plans.inputs import training_collisions
 from signalsift.sources.reports import write_report
 from signalsift.sources.workspace import Workspace
 
-REPORT_COLUMNS = ("run_id", "model", "n_rows", "test_rows", "train_seconds", "auc_roc", "auc_pr", "f1", "confusion_matrix")
-
 
 def compare_baselines(
     table: TrainingTable, workspace: Workspace, size: int = SAMPLE_SIZE, models: Mapping[str, Learner] = BASELINES
@@ -35,14 +33,19 @@ def compare_baselines(
         for name, learner in models.items():
             started = time.perf_counter()
             model = learner(data.train, table.features)
-            seconds = F.lit(time.perf_counter() - started)
-            scored.append(score_for_metrics(name, model, data.test, by="probability").withColumn("train_seconds", seconds))
+            seconds = time.perf_counter() - started
+            scores = score_for_metrics(name, model, data.test, by="probability")
+            scored.append(scores.withColumn("train_seconds", F.lit(seconds)))
 
     evaluated = evaluate_baseline(apply_threshold(reduce(DataFrame.union, scored)), ["model", "train_seconds"])
-    report = tag_run(evaluated, workspace.run_id, n_rows=data.train_rows + data.test_rows).select(*REPORT_COLUMNS)
+    report = tag_run(evaluated, workspace.run_id, n_rows=data.train_rows + data.test_rows).select(
+        "run_id", "model", "n_rows", "test_rows", "train_seconds", "auc_roc", "auc_pr", "f1", "confusion_matrix"
+    )
     return write_report(report, workspace.report("baseline"), ["model"])
 
 
-def baseline_report(spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+def baseline_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Fit time and quality of both baselines on up to 300,000 collisions."""
     return compare_baselines(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id))

@@ -62,7 +62,11 @@ JOIN {cells(_EVALUATED, _GROUPS)} USING (run_id, model)
 JOIN (
     SELECT run_id, model,
         to_json(list(struct_pack(y, yhat, count) ORDER BY y, yhat))::VARCHAR AS confusion_matrix_counts_json
-    FROM (SELECT run_id, model, label::INT AS y, prediction::INT AS yhat, count(*) AS count FROM {_EVALUATED} GROUP BY ALL)
+    FROM (
+        SELECT run_id, model, label::INT AS y, prediction::INT AS yhat, count(*) AS count
+        FROM {_EVALUATED}
+        GROUP BY ALL
+    )
     GROUP BY ALL
 ) USING (run_id, model)
 """

@@ -28,12 +28,15 @@ CHECK_TRAINING_TABLE = "UNION ALL".join(
 ASSEMBLE_FEATURES = f"SELECT collision_id, label::INT AS label, {FEATURE_LIST} AS features FROM {USABLE}"
 
 FIT_SCALER = f"""
-SELECT feature, feature_no, count(score) AS row_count, stddev_samp(score) AS std_sample, stddev_pop(score) AS std_population
+SELECT feature, feature_no, count(score) AS row_count,
+    stddev_samp(score) AS std_sample, stddev_pop(score) AS std_population
 FROM {FEATURE_NAMES} LEFT JOIN {_FEATURE_VALUES} USING (feature)
 GROUP BY ALL
 """
 
-_SCALED = (f"coalesce({name} / nullif(stddev_samp({name}) FILTER (split = 'train') OVER (), 0), 0)" for name in FEATURES)
+_SCALED = (
+    f"coalesce({name} / nullif(stddev_samp({name}) FILTER (split = 'train') OVER (), 0), 0)" for name in FEATURES
+)
 SCALE_FEATURES = f"""
 SELECT collision_id, label, split, [{", ".join(_SCALED)}] AS features
 FROM (SELECT *, {SPLIT} AS split FROM {USABLE})

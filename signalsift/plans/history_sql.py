@@ -8,7 +8,10 @@ RECORDS = """(
         (object ->> 'sample_fraction')::DOUBLE AS sample_fraction, (object ->> 'auc_roc')::DOUBLE AS auc_roc,
         (object ->> 'auc_pr')::DOUBLE AS auc_pr, (object ->> 'f1')::DOUBLE AS f1,
         (object -> 'confusion_matrix_counts')::STRUCT(y INT, yhat INT, count BIGINT)[] AS confusion_matrix_counts
-    FROM (SELECT *, if(json_type(try_cast(body AS JSON)) = 'OBJECT', try_cast(body AS JSON), NULL) AS object FROM metric_files)
+    FROM (
+        SELECT *, if(json_type(try_cast(body AS JSON)) = 'OBJECT', try_cast(body AS JSON), NULL) AS object
+        FROM metric_files
+    )
     WHERE file_path LIKE '%.json' AND file_path NOT LIKE '%/%'
 )"""
 
@@ -36,7 +39,8 @@ WITH counts AS (
     FROM (SELECT file_path, f1, unnest(confusion_matrix_counts, recursive := true) FROM {RECORDS})
     GROUP BY ALL
 )
-SELECT file_path, tn + fp + fn + tp AS test_rows, recorded_f1, {F1_CLASS_1} AS positive_f1, {F1_WEIGHTED} AS weighted_f1,
+SELECT file_path, tn + fp + fn + tp AS test_rows, recorded_f1,
+    {F1_CLASS_1} AS positive_f1, {F1_WEIGHTED} AS weighted_f1,
     CASE WHEN abs(recorded_f1 - weighted_f1) <= 1e-9 THEN 'weighted'
          WHEN abs(recorded_f1 - positive_f1) <= 1e-9 THEN 'positive' ELSE 'neither' END AS f1_kind
 FROM counts
@@ -80,7 +84,8 @@ _TIMED = "(FROM scaling_trials WHERE isfinite(fit_seconds) AND fit_seconds > 0)"
 
 STRONG_SCALING_SPEEDUP = rf"""
 SELECT *, min(cores) OVER series AS base_cores,
-    arg_min(mean_fit_seconds, cores) OVER series / mean_fit_seconds AS speedup, speedup * base_cores / cores AS efficiency
+    arg_min(mean_fit_seconds, cores) OVER series / mean_fit_seconds AS speedup,
+    speedup * base_cores / cores AS efficiency
 FROM (
     SELECT run_id, sample_fraction, shuffle_partitions, master[7:-2]::INT AS cores,
         count(*) AS trials, avg(fit_seconds) AS mean_fit_seconds
@@ -101,7 +106,8 @@ WITH means AS (
     GROUP BY ALL
 )
 SELECT m.*,
-    m.sample_fraction / (m.cores * m.mean_fit_seconds) / (b.sample_fraction / (b.cores * b.mean_fit_seconds)) AS efficiency
+    m.sample_fraction / (m.cores * m.mean_fit_seconds)
+        / (b.sample_fraction / (b.cores * b.mean_fit_seconds)) AS efficiency
 FROM means m LEFT JOIN means b ON b.run_id = m.run_id AND b.cores = 2
 """
 

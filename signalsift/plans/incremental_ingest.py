@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +55,8 @@ class GrowingTable:
         new_files.write.parquet(entry, mode="overwrite")
 
         names = (name for (name,) in self.spark.read.schema("file_name string").parquet(entry).toLocalIterator())
-        scans = batched(names, files_per_scan)
-        write_partitioned(parse_lines(read_lines(self.spark, inbox, only=next(scans, ()))), folder)
-        for further in scans:
+        write_partitioned(parse_lines(read_lines(self.spark, inbox, only=list(islice(names, files_per_scan)))), folder)
+        while further := list(islice(names, files_per_scan)):
             write_partitioned(parse_lines(read_lines(self.spark, inbox, only=further)), folder, mode="append")
 
         files.write_text(self.spark, f"{entry}/{_COMMITTED}", "")

@@ -3,7 +3,7 @@
 from signalsift.schema import FEATURES
 
 FEATURE_LIST = f"[{', '.join(FEATURES)}]"
-FEATURE_NAMES = f"(VALUES {', '.join(str((name, number)) for number, name in enumerate(FEATURES))}) f(feature, feature_no)"
+FEATURE_NAMES = f"(VALUES {', '.join(map(str, enumerate(FEATURES)))}) f(feature_no, feature)"
 
 IS_COMPLETE = " AND ".join(f"isfinite({name})" for name in FEATURES)
 USABLE = f"(SELECT * FROM collisions WHERE label IN (0, 1) AND {IS_COMPLETE})"
@@ -41,15 +41,15 @@ def areas(scored: str, groups: str) -> str:
     """Per group: the class sizes, ``auc_roc``, ``auc_pr`` and ``average_precision``."""
     return f"""(
         SELECT {groups}, positives, negatives,
-            if(least(positives, negatives) > 0, sum(p * (negatives - fp + n / 2)) / positives / negatives, NULL) AS auc_roc,
-            if(least(positives, negatives) > 0, sum(p * (prec + prec_before) / 2) / positives, NULL) AS auc_pr,
-            if(least(positives, negatives) > 0, sum(p * prec) / positives, NULL) AS average_precision
+            if(defined, sum(p * (negatives - fp + n / 2)) / positives / negatives, NULL) AS auc_roc,
+            if(defined, sum(p * (prec + prec_before) / 2) / positives, NULL) AS auc_pr,
+            if(defined, sum(p * prec) / positives, NULL) AS average_precision
         FROM (
-            SELECT *, tp / (tp + fp) AS prec,
+            SELECT *, least(positives, negatives) > 0 AS defined, tp / (tp + fp) AS prec,
                 coalesce(lag(prec) OVER (PARTITION BY {groups} ORDER BY score DESC), prec) AS prec_before
             FROM {curve(scored, groups)}
         )
-        GROUP BY {groups}, positives, negatives
+        GROUP BY {groups}, positives, negatives, defined
     )"""
 
 

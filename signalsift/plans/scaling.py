@@ -29,7 +29,6 @@ _TRIAL_SCHEMA = (
     "run_id string, experiment string, master string, shuffle_partitions int, sample_fraction double, "
     "usable_rows bigint, train_rows bigint, test_rows bigint, fit_seconds double, eval_seconds double, auc_roc double"
 )
-_TRIAL_ORDER = ("experiment", "master", "shuffle_partitions", "sample_fraction")
 
 
 class Trial(NamedTuple):
@@ -63,6 +62,11 @@ def run_trial(table: TrainingTable, run_id: str, trial: Trial, trees: int = TRIA
     }
 
 
+def _write_results(spark: SparkSession, workspace: Workspace, results: list[dict]) -> DataFrame:
+    order = ["experiment", "master", "shuffle_partitions", "sample_fraction"]
+    return write_report(results_table(spark, results, _TRIAL_SCHEMA), workspace.report("scaling_results"), order)
+
+
 def sweep_partitions_and_size(
     table: TrainingTable,
     workspace: Workspace,
@@ -76,7 +80,7 @@ def sweep_partitions_and_size(
         *(Trial("size", WEAK_SCALING_PARTITIONS, fraction) for fraction in fractions),
     ]
     results = [run_trial(table, workspace.run_id, trial, trees) for trial in trials]
-    return write_report(results_table(table.spark, results, _TRIAL_SCHEMA), workspace.report("scaling_results"), _TRIAL_ORDER)
+    return _write_results(table.spark, workspace, results)
 
 
 def sweep_cores(
@@ -93,10 +97,11 @@ def sweep_cores(
         *(Trial("strong", cores, FIXED_FRACTION) for cores in counts),
         *(Trial("weak", cores, min(1.0, GROWING_FRACTIONS[0] * cores / counts[0])) for cores in counts),
     ]
-    results = results_table(table.spark, [run_trial(table, workspace.run_id, trial, trees) for trial in trials], _TRIAL_SCHEMA)
+    results = [run_trial(table, workspace.run_id, trial, trees) for trial in trials]
+    timed = results_table(table.spark, results, _TRIAL_SCHEMA).withColumnRenamed("shuffle_partitions", "cores")
     throughput = throughput_per_core("fit_seconds")
     at_fewest = F.first(throughput).over(Window.partitionBy("experiment").orderBy("cores"))
-    report = results.withColumnRenamed("shuffle_partitions", "cores").withColumn("efficiency", throughput / at_fewest)
+    report = timed.withColumn("efficiency", throughput / at_fewest)
     return write_report(report, workspace.report("core_scaling_results"), ["experiment", "cores"])
 
 
@@ -113,8 +118,10 @@ def sweep_clusters(
 
     ``connect`` opens a session on a master. Each is stopped before the next, and the last is left open.
     """
+    if not masters or len(masters) != len(fractions):
+        raise ValueError("give one sample fraction for each master")
     results, spark = [], None
-    for master, fraction in list(zip(masters, fractions, strict=True)):
+    for master, fraction in zip(masters, fractions):
         if spark:
             spark.stop()
         spark = connect(master)
@@ -124,14 +131,18 @@ def sweep_clusters(
             Trial("weak", WEAK_SCALING_PARTITIONS, fraction),
         ]
         results += [run_trial(table, workspace.run_id, trial, trees) for trial in trials]
-    return write_report(results_table(spark, results, _TRIAL_SCHEMA), workspace.report("scaling_results"), _TRIAL_ORDER)
+    return _write_results(spark, workspace, results)
 
 
-def scaling_sweep(spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+def scaling_sweep(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Fit time, evaluation time and ROC AUC on the collisions at three partition counts and three sizes."""
     return sweep_partitions_and_size(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id))
 
 
-def core_scaling_sweep(spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+def core_scaling_sweep(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Strong and weak scaling on the collisions at three core counts."""
     return sweep_cores(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id))

@@ -6,7 +6,9 @@ _COMPLETE = f"(SELECT collision_id, {FEATURE_LIST} AS x FROM collisions WHERE {I
 
 SCORE_LINEAR_MODELS = f"""
 SELECT m.model_name, collision_id,
-    m.intercept + list_sum([if(t[3] = 0, 0, t[1] * t[2] / t[3]) FOR t IN list_zip(m.coefficients, x, m.feature_std)]) AS raw_score,
+    m.intercept + list_sum(
+        [if(t[3] = 0, 0, t[1] * t[2] / t[3]) FOR t IN list_zip(m.coefficients, x, m.feature_std)]
+    ) AS raw_score,
     if(m.kind = 'logreg', 1 / (1 + exp(-raw_score)), NULL) AS probability, (raw_score > 0)::DOUBLE AS prediction
 FROM (SELECT *, unnest((SELECT list(linear_models) FROM linear_models)) AS m FROM {_COMPLETE})
 """
@@ -16,8 +18,9 @@ def _leaves(kind: str) -> str:
     """The leaf that each complete collision reaches in each tree of the models of one kind."""
     return f"""(
         WITH RECURSIVE path AS (
-            SELECT collision_id,
-                unnest((SELECT list(tree_nodes) FROM tree_nodes WHERE kind = '{kind}' AND node_no = 0), recursive := true)
+            SELECT collision_id, unnest(
+                (SELECT list(tree_nodes) FROM tree_nodes WHERE kind = '{kind}' AND node_no = 0), recursive := true
+            )
             FROM {_COMPLETE}
             UNION ALL
             SELECT collision_id, child.*

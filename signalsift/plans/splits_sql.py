@@ -24,13 +24,14 @@ WITH classes AS (
     SELECT label, count(*) AS size, sum(count(*)) OVER () AS n, (n + 4) // 5 AS t
     FROM collisions WHERE label IN (0, 1) GROUP BY label
 ), quotas AS (
-    SELECT label,
-        t * size // n + (row_number() OVER (ORDER BY t * size % n DESC, label) <= t - sum(t * size // n) OVER ())::INT AS quota
+    SELECT label, t - sum(t * size // n) OVER () AS left_over,
+        t * size // n + (row_number() OVER (ORDER BY t * size % n DESC, label) <= left_over)::INT AS quota
     FROM classes
 )
 SELECT collision_id, label::INT AS label,
-    if(row_number() OVER (PARTITION BY label ORDER BY {draw("stratify")}, collision_id) <= quota, 'test', 'train') AS split
+    if(row_number() OVER in_class <= quota, 'test', 'train') AS split
 FROM collisions JOIN quotas USING (label)
+WINDOW in_class AS (PARTITION BY label ORDER BY {draw("stratify")}, collision_id)
 """
 
 ASSIGN_FOLDS = f"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def train_baseline_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_coefficients(
-    table: TrainingTable, learner: Callable[..., object], loss: Callable[[Column], Column], reg: float
+    table: TrainingTable, learner: Callable[..., PipelineModel], loss: Callable[[Column], Column], reg: float
 ) -> DataFrame:
     """Fit a linear model on all rows and list its weights, divisors and intercept; nothing without both classes.
 
@@ -83,20 +84,23 @@ def fitted_coefficients(
         model = learner(rows, table.features, reg=reg, max_iter=FINAL_FIT_ITERATIONS)
         (mean_loss,) = score(model, rows).agg(F.avg(loss((2 * F.col(LABEL) - 1) * F.col("raw_score")))).first()
     fitted = linear_model_row(model)
-    shared = {"row_count": table.usable_rows, "objective": mean_loss + reg / 2 * sum(w * w for w in fitted["coefficients"])}
-    terms = [*zip(table.features, fitted["feature_std"], fitted["coefficients"]), ("intercept", None, fitted["intercept"])]
+    weights = fitted["coefficients"]
+    shared = {"row_count": table.usable_rows, "objective": mean_loss + reg / 2 * sum(weight**2 for weight in weights)}
+    terms = [*zip(table.features, fitted["feature_std"], weights), ("intercept", None, fitted["intercept"])]
     records = ({"term": term, "feature_std": std, "coefficient": weight, **shared} for term, std, weight in terms)
     return results_table(table.spark, records, _COEFFICIENT_SCHEMA)
 
 
 def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and scaler of the final logistic model."""
-    return fitted_coefficients(training_collisions(spark, data_dir), learners.fit_logreg, logistic_loss, learners.LOGREG_L2)
+    table = training_collisions(spark, data_dir)
+    return fitted_coefficients(table, learners.fit_logreg, logistic_loss, learners.LOGREG_L2)
 
 
 def linear_svm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights and scaler of the final linear support vector machine."""
-    return fitted_coefficients(training_collisions(spark, data_dir), learners.fit_linear_svm, hinge_loss, learners.SVM_L2)
+    table = training_collisions(spark, data_dir)
+    return fitted_coefficients(table, learners.fit_linear_svm, hinge_loss, learners.SVM_L2)
 
 
 def save_and_reload_models(

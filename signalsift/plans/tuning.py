@@ -11,7 +11,15 @@ from signalsift.operators.columns import tag_run
 from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_fits, holdout
 from signalsift.operators.learners import fit_gbt
 from signalsift.operators.sampling import assign_folds
-from signalsift.operators.tuning import PRESETS, FoldScore, GridPoint, Search, cross_validate_grid, cv_results, holdout_auc
+from signalsift.operators.tuning import (
+    PRESETS,
+    FoldScore,
+    GridPoint,
+    Search,
+    cross_validate_grid,
+    cv_results,
+    holdout_auc,
+)
 from signalsift.plans.inputs import training_collisions
 from signalsift.sources.fold_scores import read_fold_scores
 from signalsift.sources.metric_records import write_record
@@ -104,12 +112,16 @@ def tune_gbt(table: TrainingTable, workspace: Workspace, search: Search) -> Data
     return write_report(report, workspace.report(f"{search.name}_results"), ["place"])
 
 
-def tune_gbt_full(spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+def tune_gbt_full(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Eight settings on three folds of a 30% sample of the collisions."""
     return tune_gbt(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id), PRESETS["full"])
 
 
-def tune_gbt_light(spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
+def tune_gbt_light(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Four settings, all at the default step size, on two folds of a 10% sample of the collisions."""
     ranking = tune_gbt(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id), PRESETS["light"])
     return ranking.drop("step_size")

@@ -2,13 +2,17 @@
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # A local disk keeps checksums in side files, which would make a cut-off or edited record fail to open.
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

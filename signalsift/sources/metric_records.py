@@ -18,7 +18,7 @@ RECORD_SCHEMA = (
 )
 
 # A recursive lookup keeps Spark from taking a subfolder such as ``year=2024`` for a table partition.
-JSON_FILES = {"format": "binaryFile", "pathGlobFilter": "*.json", "recursiveFileLookup": True}
+JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 def write_record(spark: SparkSession, path: str, record: Mapping) -> None:
@@ -40,26 +40,26 @@ def write_metrics(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.json(path, schema=nullable(records.schema))
 
 
-def as_metric_files(whole_files: DataFrame, folder: str) -> DataFrame:
-    """A batch or streaming ``binaryFile`` scan of a folder as ``file_path, written_at, body``."""
-    return whole_files.select(
-        relative_path("_metadata.file_path", files.depth(whole_files.sparkSession, folder)).alias("file_path"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("content").cast("string").alias("body"),
+def as_metric_files(text: DataFrame, folder: str) -> DataFrame:
+    """A batch or streaming text scan of a folder as ``file_path, written_at, body``."""
+    return text.select(
+        relative_path("_metadata.file_path", files.depth(text.sparkSession, folder)).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"),
     )
 
 
 def read_metric_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path, written_at, body`` of the ``*.json`` files under a folder, with paths relative to it."""
     files.require(spark, folder)
-    found = spark.read.load(folder, **JSON_FILES)
+    found = spark.read.text(folder, wholetext=True, **JSON_FILES)
     # Spark lists empty files but does not scan them, and a crash leaves just such files behind.
     uris = results_table(spark, ({"uri": uri} for uri in files.listed(found)), "uri string")
     listed = uris.select(relative_path("uri", files.depth(spark, folder)).alias("file_path"))
     return listed.join(as_metric_files(found, folder).hint("merge"), "file_path", "left").fillna({"body": ""})
 
 
-def parse_metric_files(metric_files: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
+def parse_metric_files(metric_files: DataFrame) -> DataFrame:
     """Type the top-level ``*.json`` files of a batch or stream of ``file_path, written_at, body``.
 
     ``readable`` tells whether the body is one complete JSON object; if not, the record's fields are null.
@@ -69,7 +69,7 @@ def parse_metric_files(metric_files: DataFrame, schema: str = RECORD_SCHEMA) ->
     # is cut off or followed by more text breaks the list or changes its length.
     parsed = F.from_json(
         F.concat(F.lit('{"items": ['), "body", F.lit(", null]}")),
-        f"items array<struct<{schema}>>, damaged string",
+        f"items array<struct<{RECORD_SCHEMA}>>, damaged string",
         {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
     )
     record = F.when(F.col("damaged").isNull() & (F.size("items") == 2), F.get("items", 0))
@@ -81,6 +81,12 @@ def parse_metric_files(metric_files: DataFrame, schema: str = RECORD_SCHEMA) ->
     )
 
 
-def read_metrics(spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA) -> DataFrame:
-    """A metrics folder as one typed table. The schema is fixed, so an empty folder reads too."""
-    return parse_metric_files(read_metric_folder(spark, folder), schema)
+def read_metrics(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+    """A metrics folder as one typed table. The schema is fixed, so an empty folder reads too.
+
+    Each file is one record, or with ``multiline=False`` each line, as ``write_metrics`` stores them.
+    """
+    if multiline:
+        return parse_metric_files(read_metric_folder(spark, folder))
+    files.require(spark, folder)
+    return parse_metric_files(as_metric_files(spark.read.text(folder, **JSON_FILES), folder))

@@ -49,9 +49,14 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def is_saved(spark: SparkSession, path: str, trained_on: str) -> bool:
+    """Whether the folder holds a complete save of a model that was fitted on these rows."""
+    return files.read_text(spark, f"{path}/{_TRAINED_ON}") == trained_on
+
+
 def load_or_fit(spark: SparkSession, path: str, trained_on: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
     """The model at ``path`` if it is completely saved and was fitted on these rows; else a new fit, saved there."""
-    if files.read_text(spark, f"{path}/{_TRAINED_ON}") == trained_on:
+    if is_saved(spark, path, trained_on):
         return load_model(spark, path)
     model = fit()
     save_model(spark, model, path, trained_on)
@@ -76,7 +81,8 @@ def tree_node_table(spark: SparkSession, name: str, model: PipelineModel, saved_
     (stage,) = files.matching(spark, f"{saved_at}/stages/*_{ensemble.uid}")
     nodes = spark.read.parquet(f"{stage}/data").select("treeID", "nodeData.*")
     is_leaf, class_weights = F.col("leftChild") < 0, F.col("impurityStats")
-    output = F.col("prediction") if kind == "gbt" else F.try_divide(class_weights[1], class_weights[0] + class_weights[1])
+    signal_share = F.try_divide(class_weights[1], class_weights[0] + class_weights[1])
+    output = F.col("prediction") if kind == "gbt" else signal_share
     return nodes.select(
         F.lit(name).alias("model_name"),
         F.lit(kind).alias("kind"),

@@ -11,8 +11,6 @@ from signalsift.sources.metric_records import JSON_FILES, as_metric_files
 # By default Spark would pass over a late file whose timestamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
 
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
     files.require(spark, folder)
@@ -35,4 +33,4 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | No
 def watch_metric_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``file_path, written_at, body`` of the JSON files that arrive under a metrics folder."""
     reader = _reader(spark, folder, files_per_batch)
-    return as_metric_files(reader.load(folder, schema=_WHOLE_FILE_SCHEMA, **JSON_FILES), folder)
+    return as_metric_files(reader.text(folder, wholetext=True, **JSON_FILES), folder)

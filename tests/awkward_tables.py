@@ -106,7 +106,7 @@ def _raw_lines(rng):
 
 
 def _per_class(rng, score):
-    odd = [None, [], [score], [0.0, None], [0.0, nan], [0.0, inf], [0.0, -0.0], [0.0, 0.0, 9.0], [0.0, -3.0], [0.0, 1e300]]
+    odd = [None, [], [score], [0.0, 0.0, 9.0], *([0.0, second] for second in (None, nan, inf, -0.0, -3.0, 1e300))]
     return rng.choice(odd) if rng.random() < 0.15 else [1 - score, score]
 
 
@@ -166,7 +166,7 @@ def _fold_scores(rng):
 
 
 def _scaling_trials(rng):
-    odd = ["local[*]", "local[02]", "local[0]", "LOCAL[2]", "local[2] ", "local[2]\n", "local[999999]", "local[1234567]"]
+    odd = ["LOCAL[2]", "local[2] ", "local[2]\n", *(f"local[{cores}]" for cores in ("*", "02", 0, 999_999, 1_234_567))]
     for _ in range(500):
         master = rng.choice(odd if rng.random() < 0.3 else ["local[2]", "local[4]", "local[6]", "yarn"])
         seconds = rng.choice([None, nan, inf, 0.0, -1.0, 20.0, 10 * rng.random(), 100 * rng.random()])

@@ -10,7 +10,6 @@ from signalsift.plans import comparison
 from signalsift.plans.baseline import compare_baselines
 from signalsift.plans.comparison import compare_models
 from signalsift.plans.inputs import collisions, training_collisions
-from signalsift.sources import files
 from signalsift.sources.workspace import Workspace
 from tests.support import QUICK_MODELS, only_csv, weighted_f1, within_chance
 
@@ -21,7 +20,8 @@ def test_four_models_share_one_split_and_leave_models_records_and_a_summary(spar
     assert len({(row.train_rows, row.test_rows, row.tp + row.fn) for row in rows}) == 1
     summary = pd.read_csv(only_csv(tmp_path / "reports" / "summary_r1"), index_col="model")
     for row in rows:
-        assert within_chance(row.train_rows, row.usable_rows, 0.24) and within_chance(row.test_rows, row.usable_rows, 0.06)
+        assert within_chance(row.train_rows, row.usable_rows, 0.24)
+        assert within_chance(row.test_rows, row.usable_rows, 0.06)
         assert row.tn + row.fp + row.fn + row.tp == row.test_rows
         assert row.f1 == pytest.approx(weighted_f1(row.tn, row.fp, row.fn, row.tp))
         assert 0.77 < row.auc_roc < 0.92
@@ -44,13 +44,12 @@ def test_a_stopped_comparison_does_only_what_is_missing(spark, small_data, tmp_p
         return dict(compare_models(table, workspace, models, fraction).select("model", "attempt").collect())
 
     def written_at():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if "logreg" in str(path.relative_to(tmp_path))}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if "logreg_r1" in str(path)}
 
     assert set(attempts().values()) == {1}
     before = written_at()
     # Made-up crashes: one while a record was being written, and one while a model was being saved.
-    files.write_text(spark, workspace.record("gbt"), '{"run_id": "r1", "mod')
-    (tmp_path / "metrics" / "linear_svm_r1.json").write_text("")
+    (tmp_path / "metrics" / "gbt_r1.json").write_text('{"run_id": "r1", "mod')
     (tmp_path / "models" / "linear_svm_r1" / "_TRAINED_ON").unlink()
 
     assert attempts() == {"logreg": 1, "random_forest": 1, "gbt": 2, "linear_svm": 2} and fitted == ["linear_svm"]

@@ -48,7 +48,9 @@ def test_any_line_parses_as_python_would(spark, lines):
     records = ({"line_id": number, "line_text": line} for number, line in enumerate(lines))
     parsed = parse_lines(results_table(spark, records, "line_id int, line_text string"), COLUMNS)
     expected = [
-        (number, *map(parse_field, f"{line},,".split(",")[:3])) for number, line in enumerate(lines) if line.strip(" \t")
+        (number, *map(parse_field, f"{line},,".split(",")[:3]))
+        for number, line in enumerate(lines)
+        if line.strip(" \t")
     ]
     assert repr(tuples(parsed)) == repr(sorted(expected, key=str))
 
@@ -99,7 +101,13 @@ def test_ingest_replaces_the_table_with_one_folder_per_label(spark, tmp_path):
 
 
 def test_quarantine_keeps_rejected_lines_unchanged(spark, tmp_path):
-    rejected = {" \t": "blank", "1,2": "field_count", "1,2,3,": "field_count", " 2,x,3": "bad_label", "1,1e999,3": "bad_feature"}
+    rejected = {
+        " \t": "blank",
+        "1,2": "field_count",
+        "1,2,3,": "field_count",
+        " 2,x,3": "bad_label",
+        "1,1e999,3": "bad_feature",
+    }
     lines = read_lines(spark, deliver(tmp_path / "in", "a.csv", " 1 ,2,3", *rejected))
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     for _ in range(2):

@@ -37,28 +37,34 @@ def hard_cases(size):
 def test_tied_scores_by_hand(spark, bins):
     (row,) = metrics.areas(frame(spark, TIED), bins=bins).collect()
     assert tuple(row) == pytest.approx((4, 4, 0.71875, 0.7693452381, 0.7470238095))
+    assert metrics.auc_roc(frame(spark, TIED), bins=bins).collect() == [(4, 4, 0.71875)]
 
 
 def test_one_record_without_groups(spark):
     scored = apply_threshold(frame(spark, TIED))
-    assert tuple(metrics.evaluate_predictions(scored).first()) == pytest.approx((0.71875, 0.7693452381, 0.75, 3, 1, 1, 3))
+    record = metrics.evaluate_predictions(scored).first()
+    assert tuple(record) == pytest.approx((0.71875, 0.7693452381, 0.75, 3, 1, 1, 3))
     assert metrics.confusion_matrix(scored).first().matrix == [[3, 1], [1, 3]]
 
 
 def test_exact_areas_agree_with_brute_force(spark):
     cases, table = hard_cases(2_000)
-    found = {row.model: row for row in metrics.areas(frame(spark, table).repartition(5), ["model"]).collect()}
+    scored = frame(spark, table).repartition(5)
+    found = {row.model: row for row in metrics.areas(scored, ["model"]).collect()}
+    roc_alone = dict(metrics.auc_roc(scored, ["model"]).select("model", "auc_roc").collect())
     assert found.keys() == cases.keys()
     for name, (labels, scores) in cases.items():
         expected = pairwise_auc(labels, scores), *precision_recall_areas(labels, scores)
         assert tuple(found[name][3:]) == pytest.approx(expected, abs=1e-12), name
+        assert roc_alone[name] == pytest.approx(expected[0], abs=1e-12), name
 
 
 def test_measures_agree_with_mllib(spark):
     _, table = hard_cases(1_000)
     scored = apply_threshold(frame(spark, table[table.model == "heavy_tie"]))
     scored = scored.withColumn("prediction", F.col("prediction").cast("double"))
-    areas, classes = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0), MulticlassClassificationEvaluator()
+    areas = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    classes = MulticlassClassificationEvaluator()
     row = metrics.evaluate_predictions(scored).first()
     assert row.auc_roc == pytest.approx(areas.evaluate(scored))
     assert row.auc_pr == pytest.approx(areas.setMetricName("areaUnderPR").evaluate(scored))
@@ -109,8 +115,10 @@ def test_one_huge_group_is_shared_among_tasks(spark):
 
 
 def test_counts_beyond_64_bit_products_do_not_overflow(spark):
-    histogram = frame(spark, {"model": "m", "score": [2.0, 1.0], "new_tp": [3 * 10**12, 10**12], "new_fp": [10**12, 3 * 10**12]})
-    assert curves.curve_areas(curves.short_curve(histogram, ["model"]), ["model"]).first().auc_roc == pytest.approx(0.75)
+    counts = [3 * 10**12, 10**12]
+    histogram = frame(spark, {"model": "m", "score": [2.0, 1.0], "new_tp": counts, "new_fp": counts[::-1]})
+    areas = curves.curve_areas(curves.short_curve(histogram, ["model"]), ["model"])
+    assert areas.first().auc_roc == pytest.approx(0.75)
 
 
 @pytest.mark.parametrize(

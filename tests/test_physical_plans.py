@@ -5,6 +5,7 @@ import re
 import pytest
 
 from signalsift.plans import evaluation, features, history, ingest, scoring, splits
+from signalsift.sources.tables import load_table, table_path
 from tests.support import executed_plan
 
 
@@ -68,6 +69,6 @@ def test_one_class_is_read_without_the_files_of_the_others(spark, small_data, tm
 
 def test_trees_score_a_table_of_many_files_without_a_shuffle(spark, small_data, tmp_path):
     for name, file_count in [("collisions", 2 * spark.sparkContext.defaultParallelism), ("tree_nodes", 1)]:
-        spark.read.parquet(f"{small_data}/{name}.parquet").repartition(file_count).write.parquet(f"{tmp_path}/{name}.parquet")
+        load_table(spark, small_data, name).repartition(file_count).write.parquet(table_path(tmp_path, name))
     plan = executed_plan(scoring.score_boosted_trees(spark, str(tmp_path)))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -63,10 +63,12 @@ def test_each_line_is_ingested_once_even_from_a_very_late_file(spark, inbox, out
 
 
 def test_every_collision_gets_one_row_from_the_newest_logistic_model(spark, awkward_data, inbox, output):
-    table, models = pq.read_table(f"{awkward_data}/collisions.parquet"), load_table(spark, awkward_data, "linear_models")
+    table = pq.read_table(f"{awkward_data}/collisions.parquet")
+    models = load_table(spark, awkward_data, "linear_models")
     for batch, part in enumerate([table.slice(0, 150), table.slice(150)]):
         pq.write_table(part, inbox / f"{batch}.parquet")
-        jobs.score_collisions(watch_table(spark, str(inbox), schema.COLLISION_SCHEMA), models, output).awaitTermination()
+        arriving = watch_table(spark, str(inbox), schema.COLLISION_SCHEMA)
+        jobs.score_collisions(arriving, models, output).awaitTermination()
         crash_before_commit(output, batch)
     stored = spark.read.parquet(output.table)
     at_once = score_linear(spark.read.parquet(str(inbox)), models.where("model_name = 'logreg_β'"), [schema.KEY])
@@ -82,7 +84,8 @@ def test_a_late_row_counts_for_its_own_utc_day(spark, inbox, output):
         return current(spark, output)
 
     december = (date(2025, 12, 1), 1, 0, 0, 1, None)
-    assert deliver("0", ["2025-01-01 23:59", "2025-12-01 00:00"], [1.0, 0.5]) == [(date(2025, 1, 1), 1, 1, 0, 0, 1.0), december]
+    first = deliver("0", ["2025-01-01 23:59", "2025-12-01 00:00"], [1.0, 0.5])
+    assert first == [(date(2025, 1, 1), 1, 1, 0, 0, 1.0), december]
     crash_before_commit(output, 0)
     assert deliver("1", ["2025-01-01 00:00", None], [0.0, 0.0]) == [
         (None, 1, 0, 1, 0, 0.0),
@@ -96,7 +99,8 @@ def test_f1_follows_a_running_stream(spark, inbox, tmp_path):
     query = jobs.track_f1(watch_table(spark, str(inbox), schema.PREDICTION_SCHEMA), output)
 
     def deliver(name, labels, predictions):
-        pd.DataFrame({"run_id": "r", "model": "m", "label": labels, "prediction": predictions}).to_parquet(tmp_path / name)
+        rows = pd.DataFrame({"run_id": "r", "model": "m", "label": labels, "prediction": predictions})
+        rows.to_parquet(tmp_path / name)
         shutil.move(tmp_path / name, inbox)
         query.processAllAvailable()
         return current(spark, output)
