@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsift.cluster import core_count
 from signalsift.functions.fields import is_blank, numeric_fields
 from signalsift.functions.literals import quoted
 from signalsift.functions.paths import unescaped
@@ -14,8 +15,8 @@ from signalsift.sources import files
 
 ACCEPTED = "ok"
 
-# A gzip file cannot be split. Beyond this size, one task only unpacks it and all tasks parse it.
-LARGE_GZIP_BYTES = 16 * 2**20
+# Up to this size, parsing a gzip file in one task is quicker than sharing it out.
+SMALL_GZIP_BYTES = 8 * 2**20
 
 
 def file_name() -> Column:
@@ -43,12 +44,17 @@ def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = No
     """
     files.require(spark, path)
     text = spark.read.text(path, recursiveFileLookup=True)
+    file_count, size = len(files.listed(text)), files.listed_bytes(text)
     if only is not None:
-        text = text.where(file_name().isin(*only))
-    elif not files.listed(text):
+        text, size = text.where(file_name().isin(*only)), size * len(only) // max(file_count, 1)
+    elif not file_count:
         raise FileNotFoundError(f"no files found at {path}")
-    large_gzip = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
-    return named_lines(text.where(~large_gzip)).union(named_lines(text.where(large_gzip)).hint("rebalance"))
+
+    # A gzip file cannot be split. If it exceeds one core's share of the work, its task only unpacks it and
+    # all tasks parse it. The lines of all other files stay where they are read.
+    fair_share = max(size // core_count(spark), SMALL_GZIP_BYTES)
+    oversized = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > fair_share)
+    return named_lines(text.where(~oversized)).union(named_lines(text.where(oversized)).hint("rebalance"))
 
 
 def _with_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -40,6 +40,11 @@ def listed(scan: DataFrame) -> list[str]:
     return uris.split(" ") if uris else []
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The total size of the files that Spark has listed for a scan."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, over any earlier one of that name.
 

@@ -65,7 +65,7 @@ def test_plain_and_gzip_files_read_alike_under_their_own_names(spark, tmp_path):
 
 
 def test_large_and_small_gzip_files_are_each_read_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "LARGE_GZIP_BYTES", 200)
+    monkeypatch.setattr(deliveries, "SMALL_GZIP_BYTES", 200)
     deliver(tmp_path, "large.csv.gz", *(f"1,{number},0" for number in range(500)))
     deliver(tmp_path, "small.csv.gz", "0,0,0")
     counts = read_labeled_csv(spark, str(tmp_path), COLUMNS).groupBy("file_name").count()
