@@ -4,8 +4,8 @@ Thousands of nodes are too many for generated ``CASE`` code, so the trees travel
 and each Arrow batch descends them one level at a time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,68 +13,65 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalsift.cluster import checkpointed
 from signalsift.functions.literals import constant
 from signalsift.functions.scores import sigmoid
 from signalsift.functions.validity import all_finite
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import model_batches
 
-# Nodes that one pass over the rows sends to every task, 80 MB of arrays; further models get further passes.
+# Nodes that one pass over the rows sends to every task, 80 MB of arrays; further trees get further passes.
 NODES_PER_PASS = 2_000_000
 
-_STAGES = "array<struct<model_name string, kind string, trees int>>"
+_STAGES = "array<struct<model_name string, kind string, trees int, wanted boolean>>"
 
-# Depth, then per node: feature position, threshold, left and right child, and weighted output.
-Tree = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-
-def _as_arrays(nodes: pd.DataFrame) -> Tree:
-    """One tree, with its root first. A leaf is its own child, so rows that reach one early stay there."""
+def _as_arrays(nodes: pd.DataFrame) -> dict:
+    """One tree as arrays over its nodes. A leaf is its own child, so rows that reach one early stay there."""
     numbers, feature = pd.Index(nodes["node_no"]), nodes["feature_no"].to_numpy(np.intp)
     children = np.column_stack([numbers.get_indexer(nodes[side]) for side in ("left_no", "right_no")])
-    is_leaf = feature < 0
+    is_leaf, root = feature < 0, numbers.get_loc(0)
     children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-    depth, level = 0, np.zeros(1, np.intp)
+    depth, level = 0, np.array([root])
     while (level := children[level[~is_leaf[level]]].ravel()).size:
         depth += 1
-    return depth, np.maximum(feature, 0), nodes["threshold"].to_numpy(), children.ravel(), nodes["output"].to_numpy()
-
+    weight = nodes["tree_weight"].iat[0] if nodes["kind"].iat[0] == "gbt" else 1.0
+    return {
+        "root": root,
+        "depth": depth,
+        "feature": np.maximum(feature, 0),
+        "threshold": nodes["threshold"].to_numpy(),
+        "children": children.ravel(),
+        "output": weight * nodes["leaf_value"].to_numpy(),
+    }
 
-def _ensembles(batch: pa.Table) -> Iterator[tuple[str, str, list[Tree]]]:
-    """Name, kind and trees of each model. The trees of a forest all weigh the same."""
-    nodes = batch.to_pandas()
-    nodes["output"] = nodes["leaf_value"] * nodes["tree_weight"].where(nodes["kind"] == "gbt", 1.0)
-    roots_first = nodes.sort_values("node_no", key=lambda number: number != 0)
-    for (name, kind), model in roots_first.groupby(["model_name", "kind"]):
-        yield name, kind, [_as_arrays(tree) for _, tree in model.groupby("tree_no")]
 
+def _tree_adder(trees: list[dict]) -> Callable[..., Column]:
+    """A function of a row's list of sums and its features, which adds the trees' outputs to the last sum.
 
-def _summed_outputs(models: list[tuple[list[Tree], Sequence[int]]]) -> Callable[..., Column]:
-    """A function of the feature columns that lists each model's summed outputs at each of its lengths."""
-    width = sum(len(lengths) for _, lengths in models)
+    A tree that opens a model first appends a sum of 0; one that opens a stage appends a copy of the last.
+    """
 
     # It refers to nothing else in this package, so executors need only NumPy and Arrow.
     @F.arrow_udf("array<double>")
-    def summed_outputs(*columns: pa.Array) -> pa.Array:
+    def add_trees(earlier: pa.Array, *columns: pa.Array) -> pa.Array:
         values = np.column_stack([column.to_numpy() for column in columns])
         count = len(values)
         row_starts = np.arange(count) * len(columns)
+        sums = list(earlier.flatten().to_numpy().reshape(count, -1).T)
         # No index is ever out of range, and not checking for that halves the time.
         pick = partial(np.take, mode="clip")
-        sums = []
-        for trees, lengths in models:
-            total = np.zeros(count)
-            for length, (depth, feature, threshold, children, output) in enumerate(trees, 1):
-                node = np.zeros(count, np.intp)
-                for _ in range(depth):
-                    goes_right = pick(values, row_starts + pick(feature, node)) > pick(threshold, node)
-                    node = pick(children, 2 * node + goes_right)
-                total = total + pick(output, node)
-                if length in lengths:
-                    sums.append(total)
-        return pa.ListArray.from_arrays(np.arange(count + 1) * width, np.array(sums, float).T.ravel())
-
-    return summed_outputs
+        for tree in trees:
+            node = np.full(count, tree["root"])
+            for _ in range(tree["depth"]):
+                goes_right = pick(values, row_starts + pick(tree["feature"], node)) > pick(tree["threshold"], node)
+                node = pick(tree["children"], 2 * node + goes_right)
+            if tree["opens_stage"]:
+                sums.append(0.0 if tree["opens_model"] else sums[-1])
+            sums[-1] = sums[-1] + pick(tree["output"], node)
+        return pa.ListArray.from_arrays(np.arange(count + 1) * len(sums), np.array(sums, float).T.ravel())
+
+    return add_trees
 
 
 def score_trees(
@@ -88,25 +85,34 @@ def score_trees(
     """``model_name, trees``, ``keep``, ``raw_score, probability, prediction`` per model and complete row.
 
     ``trees`` is the model's size. With ``every``, a row is scored after every that many trees instead.
+    Outputs are added in the order of the trees, so rows that reach the same leaves tie exactly.
     """
-    complete = rows.where(all_finite(features))
-
-    def one_pass(batch: pa.Table) -> DataFrame:
-        models, stages = [], []
-        for name, kind, trees in _ensembles(batch):
-            lengths = range(every, len(trees) + 1, every) if every else [len(trees)]
-            models.append((trees, lengths))
-            stages += ({"model_name": name, "kind": kind, "trees": length} for length in lengths)
-        scored = complete.select(*keep, F.posexplode(_summed_outputs(models)(*features)).alias("stage", "raw_score"))
-        return scored.withColumn("stage", constant(stages, _STAGES)[F.col("stage")])
+    no_sums = F.array().cast("array<double>").alias("sums")
+    summed, stages = rows.where(all_finite(features)).select(*dict.fromkeys([*keep, *features]), no_sums), []
+    for pass_no, batch in enumerate(model_batches(nodes, ["model_name", "tree_no"], nodes_per_pass)):
+        trees = []
+        for (name, kind, tree_no), tree in batch.to_pandas().groupby(["model_name", "kind", "tree_no"]):
+            opens_stage = tree_no == 0 or (every is not None and tree_no % every == 0)
+            if opens_stage:
+                stages.append({"model_name": name, "kind": kind})
+            length = int(tree_no) + 1
+            stages[-1].update(trees=length, wanted=every is None or length % every == 0)
+            trees.append({"opens_model": tree_no == 0, "opens_stage": opens_stage, **_as_arrays(tree)})
+        # Without a checkpoint between them, one task would be sent the trees of all passes.
+        summed = (checkpointed(summed) if pass_no else summed).withColumn("sums", _tree_adder(trees)("sums", *features))
 
     raw_score, is_forest = F.col("raw_score"), F.col("stage.kind") == "random_forest"
     vote_share = raw_score / F.col("stage.trees")
-    return reduce(DataFrame.union, map(one_pass, model_batches(nodes, nodes_per_pass))).select(
-        "stage.model_name",
-        "stage.trees",
-        *keep,
-        raw_score,
-        F.when(is_forest, vote_share).otherwise(sigmoid(2 * raw_score)).alias("probability"),
-        F.when(is_forest, vote_share > 0.5).otherwise(raw_score > 0).cast("double").alias("prediction"),
+    return (
+        summed.select(*keep, F.posexplode_outer("sums").alias("stage_no", "raw_score"))
+        .withColumn("stage", F.get(constant(stages, _STAGES), "stage_no"))
+        .where("stage.wanted")
+        .select(
+            "stage.model_name",
+            "stage.trees",
+            *keep,
+            raw_score,
+            F.when(is_forest, vote_share).otherwise(sigmoid(2 * raw_score)).alias("probability"),
+            F.when(is_forest, vote_share > 0.5).otherwise(raw_score > 0).cast("double").alias("prediction"),
+        )
     )

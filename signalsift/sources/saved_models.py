@@ -5,7 +5,7 @@ A *tree node table* has one row per node: ``model_name, kind, tree_no, tree_weig
 threshold, left_no, right_no, leaf_value``, where -1 marks the feature and the children of a leaf.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -97,21 +97,26 @@ def tree_node_table(spark: SparkSession, name: str, model: PipelineModel, saved_
     )
 
 
-def model_batches(models: DataFrame, max_rows: int) -> Iterator[pa.Table]:
-    """A model table in batches of whole models, each small enough to be sent to every task.
+def model_batches(models: DataFrame, part: Sequence[str], max_rows: int) -> Iterator[pa.Table]:
+    """A model table in batches that are small enough to be sent to every task; always one at least.
 
-    There is always one batch at least. Raises ``ValueError`` if a single model exceeds ``max_rows``.
+    Batches follow the order of the ``part`` columns, and rows that agree in those stay together.
     """
     if models.count() <= max_rows:
         yield models.toArrow()
         return
-    names, rows = [], 0
-    for name, size in models.groupBy("model_name").count().toLocalIterator():
+
+    def between(first: Sequence, last: Sequence) -> pa.Table:
+        bounds = (F.struct(*(F.lit(value).alias(name) for name, value in zip(part, key))) for key in (first, last))
+        return models.where(F.struct(*part).between(*bounds)).toArrow()
+
+    keys, rows = [], 0
+    for *key, size in models.groupBy(*part).count().orderBy(*part).toLocalIterator():
         if size > max_rows:
-            raise ValueError(f"model {name} has {size} rows, but a task can hold only {max_rows}")
+            raise ValueError(f"{key} has {size} rows, but a task can hold only {max_rows}")
         if rows + size > max_rows:
-            yield models.where(F.col("model_name").isin(names)).toArrow()
-            names, rows = [], 0
-        names.append(name)
+            yield between(keys[0], keys[-1])
+            keys, rows = [], 0
+        keys.append(key)
         rows += size
-    yield models.where(F.col("model_name").isin(names)).toArrow()
+    yield between(keys[0], keys[-1])
