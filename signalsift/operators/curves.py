@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed, core_count, shuffle_width
@@ -27,8 +27,9 @@ MAX_RANGES = 2**14
 # The share of scores looked at to place the ranges. It moves work between tasks, never a result.
 RANGE_PROBE_SHARE = 0.02
 
-# The bin edges of all groups together: 64 MB of doubles.
+# The bin edges of all groups together: 64 MB of doubles. A group's key weighs as much as a few edges.
 MAX_BROADCAST_EDGES = 2**23
+EDGES_PER_KEY = 16
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -148,7 +149,8 @@ def binned_curve(scored: DataFrame, groups: Sequence[str], bins: int) -> DataFra
     group = F.struct(*groups).alias("edge_group")
     signal = scored.where(F.col(LABEL) == 1)
     edge_table = checkpointed(signal.groupBy(group).agg(F.array_distinct(quantiles).alias("edges")))
-    if edge_table.count() * edges > MAX_BROADCAST_EDGES:
+    (size,) = edge_table.agg(F.sum(F.size("edges") + EDGES_PER_KEY)).first()
+    if size and size > MAX_BROADCAST_EDGES:
         return exact_curve(scored, groups)
     with_edges = scored.select("*", group).join(F.broadcast(edge_table), "edge_group", "left")
     return short_curve(score_histogram(_bin_scores(with_edges, edges), groups), groups)
@@ -167,8 +169,8 @@ def curve_points(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def curve_areas(curve: DataFrame, groups: Sequence[str], *also: Column) -> DataFrame:
-    """Per group: the class sizes, the three areas, and ``also`` any further aggregates of the curve.
+def curve_areas(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group: the class sizes and the three areas.
 
     * ``auc_roc`` counts a tied pair as half.
     * ``auc_pr`` joins the precision-recall points by straight lines and starts level at the first.
@@ -187,5 +189,4 @@ def curve_areas(curve: DataFrame, groups: Sequence[str], *also: Column) -> DataF
         F.when(defined, F.sum(new_fp * (tp - new_tp / 2)) / (positives.cast("double") * negatives)).alias("auc_roc"),
         F.when(defined, F.sum(new_tp * (precision + precision_before) / 2) / positives).alias("auc_pr"),
         F.when(defined, F.sum(new_tp * precision) / positives).alias("average_precision"),
-        *also,
     )

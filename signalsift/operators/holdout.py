@@ -23,8 +23,9 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_PARTITION = 2_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
-# Concurrent fits aim at this many tasks per core, within bounds that limit the copies they cache.
-TASKS_PER_CORE = 4
+# With fewer rows than this per core, a fit leaves cores idle between its jobs and others can use them.
+# With more, further fits would only cache further copies.
+BUSY_ROWS_PER_CORE = 200_000
 MIN_CONCURRENT_FITS = 2
 MAX_CONCURRENT_FITS = 12
 
@@ -101,9 +102,9 @@ def fit_partitions(spark: SparkSession, rows: float, fits: int = 1) -> int:
     return max(1, min(whole_waves, worth_a_task))
 
 
-def concurrent_fits(cached: DataFrame) -> int:
-    """How many fits on these rows to run side by side."""
-    fits = TASKS_PER_CORE * core_count(cached.sparkSession) // max(1, cached.rdd.getNumPartitions())
+def concurrent_fits(spark: SparkSession, rows: int) -> int:
+    """How many fits on that many rows to run side by side."""
+    fits = BUSY_ROWS_PER_CORE * core_count(spark) // max(rows, 1)
     return min(max(fits, MIN_CONCURRENT_FITS), MAX_CONCURRENT_FITS)
 
 

@@ -128,7 +128,8 @@ def save_and_reload_models(
         )
 
     with whole_table(table, fits=len(models)) as rows:
-        scored = map_concurrently(spark, partial(before_and_after, rows), models, concurrent_fits(rows))
+        parallelism = concurrent_fits(spark, table.usable_rows)
+        scored = map_concurrently(spark, partial(before_and_after, rows), models, parallelism)
     return reduce(DataFrame.union, scored)
 
 
@@ -139,7 +140,7 @@ def cross_validate_models(
     table = training_collisions(spark, data_dir)
     with whole_table(table, fits=len(models) * folds) as rows:
         folded = assign_folds(rows, folds, key=table.key)
-        results = cross_validate(folded, table.features, models, folds, concurrent_fits(rows))
+        results = cross_validate(folded, table.features, models, folds, concurrent_fits(spark, table.usable_rows))
     return results.select(
         "model",
         "fold",

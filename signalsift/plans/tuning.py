@@ -70,7 +70,7 @@ def run_pending_fits(data: Holdout, workspace: Workspace, search: Search, max_fi
     now = pending[:max_fits]
     log.info("%s: %d fits are stored, running %d more", workspace.named(search.name), len(done), len(now))
     folded = assign_folds(data.train, search.num_folds, key=data.key)
-    cross_validate_grid(folded, data.features, now, store, concurrent_fits(data.rows))
+    cross_validate_grid(folded, data.features, now, store, concurrent_fits(spark, data.train_rows))
     return len(pending) - len(now)
 
 

@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.ml.feature import ElementwiseProduct, StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +64,22 @@ def load_or_fit(spark: SparkSession, path: str, trained_on: str, fit: Callable[[
     return model
 
 
+def _divisors(scaler: ElementwiseProduct | StandardScalerModel) -> list[float]:
+    if isinstance(scaler, ElementwiseProduct):
+        return [1 / factor if factor else 0.0 for factor in scaler.getScalingVec().toArray().tolist()]
+    if scaler.getWithMean() or not scaler.getWithStd():
+        raise ValueError("a linear model table holds only scalers that divide without centring")
+    return scaler.std.toArray().tolist()
+
+
 def linear_model_row(model: PipelineModel) -> dict:
-    """A fitted linear model as its row of a linear model table, apart from the name."""
+    """A fitted assembler, scaler and linear classifier as a row of a linear model table, apart from the name."""
     _, scaler, classifier = model.stages
     return {
         "kind": LINEAR_KINDS[type(classifier)],
         "intercept": classifier.intercept,
         "coefficients": classifier.coefficients.toArray().tolist(),
-        "feature_std": [1 / factor if factor else 0.0 for factor in scaler.getScalingVec().toArray().tolist()],
+        "feature_std": _divisors(scaler),
     }
 
 
