@@ -97,7 +97,7 @@ def _compare(args: Arguments) -> DataFrame:
 
 def _summarize(args: Arguments) -> DataFrame:
     """Flatten a folder of metric records into one CSV report."""
-    return history.summarize_runs(_connect(args), args.metrics, args.report, args.run_id)
+    return history.summarize_runs(_connect(args), args.metrics, args.report, args.run_id, not args.json_lines)
 
 
 def _run_all(args: Arguments) -> DataFrame:
@@ -198,7 +198,11 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (training_run("compare", _compare), training_run("run-all", _run_all, "source")):
         sub.add_argument("--fraction", type=float, default=comparison.SAMPLE_FRACTION, help="the share of rows used")
         sub.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=list(CLASSIFIERS))
-    command("summarize", _summarize, "metrics", "report").add_argument("--run-id", help="report on this run only")
+
+    sub = command("summarize", _summarize, "metrics", "report")
+    sub.add_argument("--run-id", help="report on this run only")
+    sub.add_argument("--json-lines", action="store_true", help="each line is a record, not each file")
+
     training_run("baseline", _baseline).add_argument("--size", type=int, default=SAMPLE_SIZE, help="rows to sample")
     training_run("tune", _tune).add_argument("--preset", choices=PRESETS, default="light")
 

@@ -57,7 +57,7 @@ def pending_fits(log: DataFrame, searches: Iterable[Search]) -> DataFrame:
     attempted = _with_step_size(log).groupBy(*fit).agg(F.count_if(is_finite("auc_roc")).alias("successes"))
     successes = F.col("successes")
     return (
-        needed.join(attempted, fit, "left")
+        needed.join(attempted.hint("merge"), fit, "left")
         .where(F.coalesce(successes, F.lit(0)) == 0)
         .select(*fit, F.when(successes.isNull(), "not_started").otherwise("failed").alias("state"))
     )

@@ -19,12 +19,14 @@ log = logging.getLogger(__name__)
 UNREADABLE_FILES_NAMED = 20
 
 
-def summarize_runs(spark: SparkSession, folder: str, report: str, run_id: str | None = None) -> DataFrame:
+def summarize_runs(
+    spark: SparkSession, folder: str, report: str, run_id: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Flatten a metrics folder, or one run's part of it, into a CSV report, and return the report.
 
     Files that cannot be read give no row. Their number and the first few names are logged.
     """
-    records = read_metrics(spark, folder).persist()
+    records = read_metrics(spark, folder, multiline).persist()
     try:
         unreadable = records.where(~F.col("readable")).select("file_path")
         if count := unreadable.count():
