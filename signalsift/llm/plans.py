@@ -7,8 +7,13 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsift.cluster import checkpointed
 from signalsift.llm import credentials, personal_data
 from signalsift.llm.decontamination import find_contamination
+from signalsift.llm.fertility import COUNTS, judge_fertility
+from signalsift.llm.language_id import identify_languages, markup_language
+from signalsift.llm.main_text import extract_main_text
+from signalsift.llm.packing import pack_batches
 from signalsift.llm.sharding import hilbert_shards
 from signalsift.llm.simhash import simhash_classes
 from signalsift.llm.spans import summary_columns
@@ -51,6 +56,19 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *summary, F.size("credentials").cast("long").alias("n_linked"))
 
 
+def fertility_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its word counts, its token measures, and whether it passes the base rules and its bands."""
+    judged = judge_fertility(load_table(spark, data_dir, "documents"))
+    measures = ("script", "n_tokens", "chars_per_token", "fallback_share", "token_entropy", "relative_entropy")
+    reasons = F.array_join("out_of_band", ",").alias("out_of_band")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *measures, reasons)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's sequences in 16 optimal length buckets, and in batches of at most 65,536 padded tokens."""
+    return pack_batches(load_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id that links of at most two bits lead to."""
     classes = simhash_classes(load_table(spark, data_dir, "documents"))
@@ -76,3 +94,22 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the seed identifiers, and their spans with those that context reveals."""
     found = personal_data.find_personal_data(load_table(spark, data_dir, "documents"))
     return found.select("doc_id", *summary_columns(F.col("spans"), personal_data.SEED_RULES))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by its text, its declared ``lang`` and its source, and whether it would be kept."""
+    identified = identify_languages(load_table(spark, data_dir, "documents"))
+    return identified.select("doc_id", "language", "confidence", "text_language", "kept")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its language by its article, its markup, and the suffix, domain and host of its address."""
+    pages = extract_main_text(load_table(spark, data_dir, "pages"))
+    articles = checkpointed(pages.select("page_id", "url", "text", markup_language(F.col("html")).alias("declared")))
+    return identify_languages(articles, declared_col="declared", address_col="url").drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article and its length in code points."""
+    pages = extract_main_text(load_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "certainty")
