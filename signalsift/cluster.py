@@ -1,17 +1,23 @@
 """What jobs need from the session they are given: a shared folder, even load and concurrent work."""
 
-import tempfile
+import os
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from signalsift.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CHECKPOINT_VARIABLE = "SIGNALSIFT_CHECKPOINT_DIR"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+# Spark does not let a running session change its own checkpoint setting.
+_CHOSEN_FOLDER = "signalsift.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,36 +34,55 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffle_width_of(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Use another shuffle width inside the block, then restore the caller's."""
-    before = spark.conf.get(SHUFFLE_SETTING, None)
-    spark.conf.set(SHUFFLE_SETTING, str(partitions))
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(SHUFFLE_SETTING)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(SHUFFLE_SETTING, before)
+            spark.conf.set(name, before)
+
+
+def shuffle_width_of(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Use another shuffle width inside the block, then restore the caller's."""
+    return _setting(spark, SHUFFLE_SETTING, str(partitions))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``; checkpoints go there from now on.
 
-    Where the setting is absent, a single-machine session gets a temporary folder. A cluster gets an
-    error, because a folder on one machine is lost with that machine.
+    Where none is named, a cluster gets an error, because a folder on one machine is lost with that machine. A
+    single-machine session takes the environment variable ``SIGNALSIFT_CHECKPOINT_DIR``, or else its warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    # Spark keeps its checkpoints in a subfolder of the folder that it was given.
+    in_use = posixpath.dirname(context.getCheckpointDir() or "")
+    folder = spark.conf.get(_CHOSEN_FOLDER, None) or spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="signalsift-")
-    if not context.getCheckpointDir():
+        folder = os.environ.get(CHECKPOINT_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    if not in_use or in_use != files.qualified(spark, folder):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@contextmanager
+def checkpoints_in(spark: SparkSession, folder: str | None) -> Iterator[None]:
+    """Use another shared folder, if one is given, inside the block. It applies to the whole session meanwhile."""
+    before = spark.sparkContext.getCheckpointDir()
+    try:
+        with _setting(spark, _CHOSEN_FOLDER, folder or shared_folder(spark)):
+            shared_folder(spark)
+            yield
+    finally:
+        if folder and before:
+            spark.sparkContext.setCheckpointDir(posixpath.dirname(before))
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """An unused path inside the shared folder, for output that the caller gave no place."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
@@ -69,6 +94,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def checkpointed_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """A checkpoint that is removed after the block, and must not be read any later."""
+    stored = checkpointed(rows)
+    try:
+        yield stored
+    finally:
+        files.discard(rows.sparkSession, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows computed in full and kept as compressed Parquet in the shared folder, for the length of the block."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "staged")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files.discard(spark, folder)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a few small files out to all cores by a unique key, ahead of costly per-row work.
 

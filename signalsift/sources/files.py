@@ -3,7 +3,7 @@
 import uuid
 
 from py4j.java_gateway import JavaObject, is_instance_of
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,26 +23,40 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def require(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the path or pattern names something."""
-    if not matching(spark, path):
+    file_system, location = _locate(spark, path)
+    if not file_system.globStatus(location):
         raise FileNotFoundError(f"nothing found at {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of one file, and not a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length in bytes, and the epoch milliseconds at which it was last written."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """The number of steps from the file system's root down to a folder."""
     file_system, location = _locate(spark, folder)
     return file_system.makeQualified(location).depth()
 
 
-def listed(scan: DataFrame) -> list[str]:
-    """The URIs of the files that Spark has listed for a scan, including the empty ones that it skips."""
-    # ``inputFiles()`` would fetch the paths from the JVM one call at a time.
-    uris = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
-    return uris.split(" ") if uris else []
-
-
-def listed_bytes(scan: DataFrame) -> int:
-    """The total size of the files that Spark has listed for a scan."""
-    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def discard(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a folder of intermediate data that the running job has made itself."""
+    file_system, location = _locate(spark, scratch_folder)
+    file_system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -11,7 +11,8 @@ def stub_session(master, setting=None):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: chosen[-1] if chosen else None, setCheckpointDir=chosen.append
     )
-    return SimpleNamespace(sparkContext=context, conf={cluster.CHECKPOINT_SETTING: setting})
+    conf = {cluster.CHECKPOINT_SETTING: setting, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
 def test_the_configured_shared_folder_is_used():
@@ -20,13 +21,25 @@ def test_the_configured_shared_folder_is_used():
     assert spark.sparkContext.getCheckpointDir() == "hdfs:///shared/"
 
 
-def test_only_a_single_machine_falls_back_to_a_temporary_folder():
-    local = stub_session("local[2]")
-    assert cluster.shared_folder(local) == cluster.shared_folder(local)
+def test_only_a_single_machine_may_leave_the_shared_folder_unnamed(monkeypatch):
+    monkeypatch.delenv(cluster.CHECKPOINT_VARIABLE, raising=False)
+    assert cluster.shared_folder(stub_session("local[2]")) == "file:/warehouse/checkpoints"
+    monkeypatch.setenv(cluster.CHECKPOINT_VARIABLE, "/scratch")
+    assert cluster.shared_folder(stub_session("local[2]")) == "/scratch"
     with pytest.raises(RuntimeError, match=cluster.CHECKPOINT_SETTING):
         cluster.shared_folder(stub_session("yarn"))
 
 
+def test_a_running_session_checkpoints_to_a_given_folder_and_then_to_its_own_again(spark, tmp_path):
+    own = cluster.shared_folder(spark)
+    with cluster.checkpoints_in(spark, str(tmp_path)):
+        assert cluster.shared_folder(spark) == str(tmp_path)
+        with cluster.checkpointed_for_now(spark.range(5)) as stored, cluster.staged(stored) as copy:
+            assert copy.count() == 5 and any(tmp_path.glob("*/rdd-*/part-*"))
+    assert not any(tmp_path.rglob("part-*"))
+    assert own in spark.sparkContext.getCheckpointDir() and cluster.shared_folder(spark) == own
+
+
 def test_the_shuffle_width_is_restored_after_a_failure(spark):
     before = cluster.shuffle_width(spark)
     with pytest.raises(InterruptedError), cluster.shuffle_width_of(spark, before + 1):
