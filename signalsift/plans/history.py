@@ -16,22 +16,19 @@ from signalsift.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
-UNREADABLE_FILES_NAMED = 20
-
 
 def summarize_runs(
     spark: SparkSession, folder: str, report: str, run_id: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Flatten a metrics folder, or one run's part of it, into a CSV report, and return the report.
 
-    Files that cannot be read give no row. Their number and the first few names are logged.
+    Files that cannot be read give no row. All their names go into a second report, ``<report>-unreadable``.
     """
     records = read_metrics(spark, folder, multiline).persist()
     try:
-        unreadable = records.where(~F.col("readable")).select("file_path")
-        if count := unreadable.count():
-            names = ", ".join(name for (name,) in unreadable.orderBy("file_path").take(UNREADABLE_FILES_NAMED))
-            log.warning("skipped %d files in %s that hold no complete JSON object, such as %s", count, folder, names)
+        unreadable, beside = records.where(~F.col("readable")).select("file_path"), f"{report.rstrip('/')}-unreadable"
+        if count := write_report(unreadable.distinct(), beside, ["file_path"]).count():
+            log.warning("skipped %d files in %s that hold no complete JSON object; see %s", count, folder, beside)
         wanted = records if run_id is None else records.where(F.col("run_id") == run_id)
         return write_report(run_records.flat_records(wanted), report, [*RUN_AND_MODEL, *run_records.METRICS])
     finally:

@@ -2,22 +2,19 @@
 
 import logging
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalsift.cluster import checkpointed_for_now
 from signalsift.schema import DELIVERED_SCHEMA, LABEL
 from signalsift.sources import files
-from signalsift.sources.deliveries import list_deliveries, parse_lines, read_lines
+from signalsift.sources.deliveries import list_deliveries, listed_lines, parse_lines
 from signalsift.sources.tables import read_table, results_table, write_partitioned
 
 log = logging.getLogger(__name__)
 
-# File names that one scan carries in its filter; a larger load takes several scans.
-FILES_PER_SCAN = 20_000
-
 _COMMITTED = "_COMMITTED"
 _LEDGER_SCHEMA = "file_name string, load_no int"
 _TABLE_SCHEMA = f"{_LEDGER_SCHEMA}, {DELIVERED_SCHEMA}"
@@ -47,18 +44,14 @@ class GrowingTable:
         """``file_name, load_no``, label and features of every row in a complete load."""
         return self._committed("table", _TABLE_SCHEMA)
 
-    def load(self, inbox: str, files_per_scan: int = FILES_PER_SCAN) -> int:
+    def load(self, inbox: str) -> int:
         """Add the files under ``inbox`` whose names are not in the ledger, and return the load's number."""
         load_no = self.last_load() + 1
         entry, folder = f"{self.root}/ledger/load_no={load_no}", f"{self.root}/table/load_no={load_no}"
-        new_files = list_deliveries(self.spark, inbox).join(self.loaded_files(), "file_name", "left_anti")
-        new_files.write.parquet(entry, mode="overwrite")
-
-        names = (name for (name,) in self.spark.read.schema("file_name string").parquet(entry).toLocalIterator())
-        write_partitioned(parse_lines(read_lines(self.spark, inbox, only=list(islice(names, files_per_scan)))), folder)
-        while further := list(islice(names, files_per_scan)):
-            write_partitioned(parse_lines(read_lines(self.spark, inbox, only=further)), folder, mode="append")
-
+        delivered = list_deliveries(self.spark, inbox).where(F.col("size") > 0)
+        with checkpointed_for_now(delivered.join(self.loaded_files(), "file_name", "left_anti")) as new_files:
+            new_files.select("file_name").distinct().write.parquet(entry, mode="overwrite")
+            write_partitioned(parse_lines(listed_lines(new_files)), folder)
         files.write_text(self.spark, f"{entry}/{_COMMITTED}", "")
         log.info("completed load %d of %s", load_no, self.root)
         return load_no

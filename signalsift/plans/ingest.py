@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from signalsift.cluster import fresh_folder, spread
+from signalsift.cluster import fresh_folder, spread, staged
 from signalsift.functions.literals import quoted
 from signalsift.plans.inputs import collisions
 from signalsift.schema import FEATURES, KEY, LABEL
+from signalsift.sources import files
 from signalsift.sources.deliveries import ACCEPTED, judge_lines, read_labeled_csv
 from signalsift.sources.tables import load_table, read_table, write_partitioned
 
@@ -29,14 +30,26 @@ def control_totals(stored: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     )
 
 
+def table_totals(spark: SparkSession, table: str, features: Sequence[str] = FEATURES) -> dict:
+    """``row_count, positives, null_values, abs_sum`` of a stored table as it reads now; zeros if there is none."""
+    if not files.matching(spark, table):
+        return {"row_count": 0, "positives": 0, "null_values": 0, "abs_sum": 0.0}
+    schema = StructType([StructField(name, DoubleType()) for name in (LABEL, *features)])
+    per_label = control_totals(read_table(spark, table, schema), features)
+    counted = per_label.withColumn("positives", F.when(F.col(LABEL) == 1, F.col("row_count"))).drop(LABEL)
+    return counted.agg(*(F.sum(name).alias(name) for name in counted.columns)).fillna(0).first().asDict()
+
+
 def ingest(spark: SparkSession, source: str, table: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Replace ``table`` by the CSV files at ``source``, and return its class balance with control totals.
 
-    The totals come from the stored table, so the deliveries are unpacked only once.
+    All files are read and parsed before the table is touched, so a damaged one raises an error and leaves the
+    table as it was. The totals come from the stored table, so the deliveries are unpacked only once.
     """
     rows = read_labeled_csv(spark, source, (LABEL, *features)).drop("file_name")
     log.info("loading %s with the schema\n%s", source, rows.schema.treeString())
-    write_partitioned(rows, table)
+    with staged(rows) as parsed:
+        write_partitioned(parsed, table)
     return control_totals(read_table(spark, table, rows.schema), features)
 
 
@@ -48,14 +61,11 @@ def ingest_clean(lines: DataFrame, table: str, quarantine: str, features: Sequen
     spark = lines.sparkSession
     accepted = F.col("verdict") == ACCEPTED
     judged = judge_lines(lines, (LABEL, *features)).withColumn("line_text", F.when(~accepted, F.col("line_text")))
-    # Both outputs are written from one parse.
-    judged.persist(StorageLevel.DISK_ONLY)
-    try:
-        rows = judged.where(accepted).select("file_name", LABEL, *features)
+    # Both outputs are written from one parse, and only once it has succeeded.
+    with staged(judged) as parsed:
+        rows = parsed.where(accepted).select("file_name", LABEL, *features)
         write_partitioned(rows, table)
-        judged.where(~accepted).select("file_name", "line_text", "verdict").write.parquet(quarantine, mode="overwrite")
-    finally:
-        judged.unpersist()
+        parsed.where(~accepted).select("file_name", "line_text", "verdict").write.parquet(quarantine, mode="overwrite")
     kept = read_table(spark, table, rows.schema).select("file_name", F.lit(ACCEPTED).alias("verdict"))
     set_aside = spark.read.schema("file_name string, verdict string").parquet(quarantine)
     return kept.union(set_aside).groupBy("file_name", "verdict").agg(F.count("*").alias("line_count"))

@@ -1,6 +1,6 @@
 """Headerless CSV deliveries, plain or gzipped: a label and then the features on each line."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from signalsift.functions.paths import unescaped
 from signalsift.functions.validity import all_finite, is_binary
 from signalsift.schema import DELIVERED_COLUMNS
 from signalsift.sources import files
+from signalsift.sources.folders import is_awkward, last_step, list_files, read_listed_lines
 
 ACCEPTED = "ok"
 
@@ -24,37 +25,61 @@ def file_name() -> Column:
     return unescaped(F.col("_metadata.file_name"))
 
 
-def named_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming text source as ``file_name, line_text``."""
-    return text.select(file_name().alias("file_name"), F.col("value").alias("line_text"))
+def is_delivery(name: Column) -> Column:
+    """Whether a file in a folder is a delivery, which its ending alone decides."""
+    return name.rlike(r"(?i:\.csv)(\.gz)?\z")
+
+
+def _is_oversized(name: Column, size: Column, fair_share: int) -> Column:
+    """A gzip file cannot be split. If it is large, its task only unpacks it and all tasks parse it."""
+    return name.endswith(".gz") & (size > max(fair_share, SMALL_GZIP_BYTES))
+
+
+def named_lines(text: DataFrame, fair_share: int = 0) -> DataFrame:
+    """A batch or streaming text source as ``file_name, line_text``, with the lines of large gzip files shared out.
+
+    The lines of all other files, and of those of at most ``fair_share`` bytes, stay where they are read.
+    """
+    oversized = _is_oversized(file_name(), F.col("_metadata.file_size"), fair_share)
+    small, large = (
+        text.where(chosen).select(file_name().alias("file_name"), F.col("value").alias("line_text"))
+        for chosen in (~oversized, oversized)
+    )
+    shared_out = large.repartition(core_count(text.sparkSession)) if text.isStreaming else large.hint("rebalance")
+    return small.union(shared_out)
 
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct ``file_name`` of the non-empty files under ``path``, none of which is opened."""
-    files.require(spark, path)
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return listing.select(file_name().alias("file_name")).distinct()
+    """A listing, with ``file_name``, of one file or of the ``.csv`` and ``.csv.gz`` files of a folder or pattern."""
+    listing = list_files(spark, path).withColumn("file_name", last_step("file_path"))
+    return listing if files.is_file(spark, path) else listing.where(is_delivery(F.col("file_name")))
+
+
+def listed_lines(listing: DataFrame) -> DataFrame:
+    """``file_name, line_text`` of the files in a listing, whatever their names. No other file is opened."""
+    size = listing.agg(F.sum("size")).first()[0] or 0
+    oversized = _is_oversized(F.col("file_name"), F.col("size"), size // core_count(listing.sparkSession))
+    lines = read_listed_lines(listing.where(~oversized), size)
+    if not listing.where(oversized).isEmpty():
+        lines = lines.union(read_listed_lines(listing.where(oversized), size).hint("rebalance"))
+    return lines.select(last_step("file_path").alias("file_name"), "line_text")
 
 
-def read_lines(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
-    """``file_name, line_text`` for a file, a glob pattern or everything under a folder.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_text`` of the files of ``list_deliveries``, also of those that Spark would pass over.
 
-    ``only`` names the files to read; the others are not opened. Raises ``FileNotFoundError`` if there
-    is no file at all, so that a wrong path cannot empty a table.
+    Raises ``FileNotFoundError`` if there is no such file at all, so that a wrong path cannot empty a table.
     """
-    files.require(spark, path)
-    text = spark.read.text(path, recursiveFileLookup=True)
-    file_count, size = len(files.listed(text)), files.listed_bytes(text)
-    if only is not None:
-        text, size = text.where(file_name().isin(*only)), size * len(only) // max(file_count, 1)
-    elif not file_count:
-        raise FileNotFoundError(f"no files found at {path}")
-
-    # A gzip file cannot be split. If it exceeds one core's share of the work, its task only unpacks it and
-    # all tasks parse it. The lines of all other files stay where they are read.
-    fair_share = max(size // core_count(spark), SMALL_GZIP_BYTES)
-    oversized = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > fair_share)
-    return named_lines(text.where(~oversized)).union(named_lines(text.where(oversized)).hint("rebalance"))
+    listing, awkward = list_deliveries(spark, path), is_awkward(F.col("file_name"))
+    count, awkward_count, size = listing.agg(F.count("*"), F.count_if(awkward), F.sum("size")).first()
+    if not count:
+        raise FileNotFoundError(f"no .csv or .csv.gz files found at {path}")
+    if awkward_count == count:
+        return listed_lines(listing)
+    text = spark.read.text(path, recursiveFileLookup=True).where(~is_awkward(file_name()))
+    text = text if files.is_file(spark, path) else text.where(is_delivery(file_name()))
+    lines = named_lines(text, size // core_count(spark))
+    return lines.union(listed_lines(listing.where(awkward))) if awkward_count else lines
 
 
 def _with_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalsift.functions.paths import relative_path
+from signalsift.functions.paths import relative_path, unescaped
 from signalsift.sources import files
-from signalsift.sources.tables import nullable, results_table
+from signalsift.sources.folders import is_awkward, last_step, list_files, read_listed_bodies
+from signalsift.sources.tables import nullable
 
 CELLS_FIELD = "confusion_matrix_counts"
 CELLS_TYPE = "array<struct<y int, yhat int, count bigint>>"
@@ -41,22 +42,26 @@ def write_metrics(records: DataFrame, path: str) -> DataFrame:
 
 
 def as_metric_files(text: DataFrame, folder: str) -> DataFrame:
-    """A batch or streaming text scan of a folder as ``file_path, written_at, body``."""
-    return text.select(
+    """A batch or streaming text scan of a folder as ``file_path, written_at, body``, without awkward names."""
+    return text.where(~is_awkward(unescaped(F.col("_metadata.file_name")))).select(
         relative_path("_metadata.file_path", files.depth(text.sparkSession, folder)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
 
 
+def list_metric_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A listing, with ``file_name``, of the ``*.json`` files under a folder."""
+    listing = list_files(spark, folder).withColumn("file_name", last_step("file_path"))
+    return listing.where(F.col("file_name").endswith(".json"))
+
+
 def read_metric_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path, written_at, body`` of the ``*.json`` files under a folder, with paths relative to it."""
-    files.require(spark, folder)
-    found = spark.read.text(folder, wholetext=True, **JSON_FILES)
-    # Spark lists empty files but does not scan them, and a crash leaves just such files behind.
-    uris = results_table(spark, ({"uri": uri} for uri in files.listed(found)), "uri string")
-    listed = uris.select(relative_path("uri", files.depth(spark, folder)).alias("file_path"))
-    return listed.join(as_metric_files(found, folder).hint("merge"), "file_path", "left").fillna({"body": ""})
+    """``file_path, written_at, body`` of all ``*.json`` files under a folder, with paths relative to it."""
+    # Spark does not scan empty files either, and a crash leaves just such files behind.
+    passed_over = list_metric_files(spark, folder).where(is_awkward(F.col("file_name")) | (F.col("size") == 0))
+    scanned = as_metric_files(spark.read.text(folder, wholetext=True, **JSON_FILES), folder)
+    return scanned.union(read_listed_bodies(passed_over))
 
 
 def parse_metric_files(metric_files: DataFrame) -> DataFrame:
@@ -65,17 +70,19 @@ def parse_metric_files(metric_files: DataFrame) -> DataFrame:
     ``readable`` tells whether the body is one complete JSON object; if not, the record's fields are null.
     """
     path = F.col("file_path")
-    # Spark's parser stops after the first value and salvages broken ones. Set inside a list, a body that
-    # is cut off or followed by more text breaks the list or changes its length.
+    # Spark's parser stops after the first value and salvages broken ones. Set inside a list, a body that is cut
+    # off or followed by more text breaks the list, changes its length, or ends it before the body's own digest.
+    digest = F.md5("body")
     parsed = F.from_json(
-        F.concat(F.lit('{"items": ['), "body", F.lit(", null]}")),
-        f"items array<struct<{RECORD_SCHEMA}>>, damaged string",
-        {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
+        F.concat(F.lit('{"items": ['), "body", F.lit(', null], "end": "'), digest, F.lit('"}')),
+        f"items array<struct<{RECORD_SCHEMA}>>, end string, damaged string",
+        {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    record = F.when(F.col("damaged").isNull() & (F.size("items") == 2), F.get("items", 0))
+    is_whole = F.col("damaged").isNull() & (F.size("items") == 2) & (F.col("end") == F.col("digest"))
+    record = F.when(is_whole, F.get("items", 0))
     return (
         metric_files.where(path.endswith(".json") & ~path.contains("/"))
-        .select("file_path", "written_at", F.inline(F.array(parsed)))
+        .select("file_path", "written_at", digest.alias("digest"), F.inline(F.array(parsed)))
         .withColumn("record", record)
         .select("file_path", "written_at", F.col("record").isNotNull().alias("readable"), "record.*")
     )
@@ -88,5 +95,6 @@ def read_metrics(spark: SparkSession, folder: str, multiline: bool = True) -> Da
     """
     if multiline:
         return parse_metric_files(read_metric_folder(spark, folder))
-    files.require(spark, folder)
-    return parse_metric_files(as_metric_files(spark.read.text(folder, **JSON_FILES), folder))
+    awkward = read_listed_bodies(list_metric_files(spark, folder).where(is_awkward(F.col("file_name"))))
+    lines = awkward.withColumn("body", F.explode(F.regexp_extract_all("body", F.lit(r"[^\r\n]+"), 0)))
+    return parse_metric_files(as_metric_files(spark.read.text(folder, **JSON_FILES), folder).union(lines))

@@ -7,12 +7,14 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from signalsift.plans import incremental_ingest
 from signalsift.plans.incremental_ingest import GrowingTable, load_summary
 from signalsift.plans.ingest import ingest, ingest_clean
-from signalsift.sources import deliveries
-from signalsift.sources.deliveries import parse_lines, read_labeled_csv, read_lines
+from signalsift.sources import deliveries, folders
+from signalsift.sources.deliveries import list_deliveries, listed_lines, parse_lines, read_labeled_csv, read_lines
 from signalsift.sources.tables import read_table, results_table
 
 COLUMNS = ("label", "x", "y")
@@ -75,7 +77,43 @@ def test_large_and_small_gzip_files_are_each_read_once(spark, tmp_path, monkeypa
 def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     deliver(tmp_path, "wanted one.csv", "1,2,3")
     (tmp_path / "broken.csv.gz").write_text("this is no gzip stream")
-    assert tuples(read_lines(spark, str(tmp_path), only=["wanted one.csv"])) == [("wanted one.csv", "1,2,3")]
+    wanted = list_deliveries(spark, str(tmp_path)).where("file_name = 'wanted one.csv'")
+    assert tuples(listed_lines(wanted)) == [("wanted one.csv", "1,2,3")]
+
+
+def test_every_file_with_the_right_ending_is_loaded_whatever_its_name(spark, tmp_path):
+    names, inbox = ["a.csv", "_b.csv", ".c.csv.gz", "drop_12:30.csv", "_d=1.csv", "_e.csv"], tmp_path / "inbox"
+    for name in (*names[:-1], "deeper/still/_e.csv", "_SUCCESS", "notes.txt", "_temporary/0/f.csv"):
+        deliver(inbox, name, "1,2,3")
+    assert tuples(read_lines(spark, str(inbox))) == sorted(((name, "1,2,3") for name in names), key=str)
+    assert tuples(read_lines(spark, str(inbox / "_b.csv"))) == [("_b.csv", "1,2,3")]
+    assert tuples(read_lines(spark, str(inbox / "notes.txt"))) == [("notes.txt", "1,2,3")]
+    assert tuples(read_lines(spark, str(inbox / "deeper/{still,other}/?[a-e].*"))) == [("_e.csv", "1,2,3")]
+
+    table = GrowingTable(spark, str(tmp_path / "root"))
+    table.load(str(inbox))
+    assert tuples(load_summary(table)) == sorted(((name, 1, 1, 1) for name in names), key=str)
+
+
+def test_a_listed_file_read_in_ranges_gives_the_lines_that_spark_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "BYTES_PER_TASK", 7)
+    (tmp_path / "a.csv").write_bytes("\ufeff1,2\r\n\n123456\nβ,a rather long line\r3\n4\n56789".encode())
+    assert tuples(listed_lines(list_deliveries(spark, str(tmp_path)))) == tuples(read_lines(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("name", ["b.csv.gz", "_b.csv.gz"])
+def test_a_cut_off_gzip_file_leaves_table_and_quarantine_alone(spark, tmp_path, name):
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    source = deliver(tmp_path / "in", "a.csv", "1,2,3", "junk")
+    ingest_clean(read_lines(spark, source), table, quarantine, COLUMNS[1:])
+    packed = gzip.compress("".join(f"0,{number},1\n" for number in range(5_000)).encode())
+    (tmp_path / "in" / name).write_bytes(packed[: len(packed) // 2])
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        ingest(spark, source, table, COLUMNS[1:])
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        ingest_clean(read_lines(spark, source), table, quarantine, COLUMNS[1:])
+    assert tuples(read_table(spark, table).select(*COLUMNS)) == [(1.0, 2.0, 3.0)]
+    assert tuples(spark.read.parquet(quarantine)) == [("a.csv", "junk", "field_count")]
 
 
 @pytest.mark.parametrize("source", ["nowhere", "empty", "in/*.gz"])
@@ -130,7 +168,7 @@ def test_a_stopped_load_is_invisible_and_then_done_again(spark, tmp_path, monkey
     assert tuples(load_summary(table)) == [("a.csv", 1, 2, 1)]
 
     deliver(inbox, "again/a.csv", "1", "0")
-    assert table.load(deliver(inbox, "c.csv", "0"), files_per_scan=1) == 2
+    assert table.load(deliver(inbox, "c.csv", "0")) == 2
     assert table.load(str(inbox)) == 3
     assert tuples(load_summary(table)) == [("a.csv", 1, 2, 1), ("b.csv.gz", 2, 2, 2), ("c.csv", 2, 1, 0)]
     assert tuples(table.loaded_files()) == [("a.csv", 1), ("b.csv.gz", 2), ("c.csv", 2)]
