@@ -1,12 +1,14 @@
 """Folders that are watched for new files. A file must be complete when it appears."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from signalsift.sources import files
-from signalsift.sources.deliveries import named_lines
-from signalsift.sources.metric_records import JSON_FILES, as_metric_files
+from signalsift.sources.deliveries import file_name, is_delivery, list_deliveries, named_lines
+from signalsift.sources.folders import is_awkward
+from signalsift.sources.metric_records import JSON_FILES, as_metric_files, list_metric_files
 
 # By default Spark would pass over a late file whose timestamp is a week older than the newest one's.
 _ANY_AGE = "36500d"
@@ -25,12 +27,30 @@ def watch_table(
     return _reader(spark, folder, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def _refuse_awkward_names(listing: DataFrame) -> None:
+    """A stream cannot read these files, and must not run as if they were not there."""
+    count, example = listing.where(is_awkward(F.col("file_name"))).agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        raise ValueError(
+            f"a stream cannot take names that begin with _ or . or hold a colon; rename {count} files such as {example}"
+        )
+
+
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name, line_text`` of plain and gzipped CSV files that arrive anywhere under a folder."""
-    return named_lines(_reader(spark, folder, files_per_batch).text(folder, recursiveFileLookup=True))
+    """``file_name, line_text`` of the ``.csv`` and ``.csv.gz`` files that arrive anywhere under a folder.
+
+    Raises ``ValueError`` if the folder holds one whose name a stream cannot take; the batch jobs can.
+    """
+    _refuse_awkward_names(list_deliveries(spark, folder))
+    text = _reader(spark, folder, files_per_batch).text(folder, recursiveFileLookup=True)
+    return named_lines(text.where(is_delivery(file_name())))
 
 
 def watch_metric_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_path, written_at, body`` of the JSON files that arrive under a metrics folder."""
+    """``file_path, written_at, body`` of the JSON files that arrive under a metrics folder.
+
+    Raises ``ValueError`` if the folder holds a record whose name a stream cannot take; the batch jobs can.
+    """
+    _refuse_awkward_names(list_metric_files(spark, folder).where(~F.col("file_path").contains("/")))
     reader = _reader(spark, folder, files_per_batch)
     return as_metric_files(reader.text(folder, wholetext=True, **JSON_FILES), folder)

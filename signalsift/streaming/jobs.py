@@ -50,27 +50,37 @@ def score_collisions(collisions: DataFrame, linear_models: DataFrame, output: St
 
 def track_class_balance(collisions: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep the class counts of each day up to date."""
-    return output.keep_current(daily_class_balance(collisions))
+    return output.keep_current(daily_class_balance(collisions), ["recorded_day"])
 
 
 def track_f1(predictions: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep the confusion counts and both kinds of F1 of each run and model up to date."""
     f1 = {"positive_f1": measures.class_f1(), "weighted_f1": measures.weighted_f1()}
-    return output.keep_current(metrics.confusion_cells(predictions, RUN_AND_MODEL).withColumns(f1))
+    return output.keep_current(metrics.confusion_cells(predictions, RUN_AND_MODEL).withColumns(f1), RUN_AND_MODEL)
 
 
 def track_roc_auc(scores: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep an estimate of each run's and model's ROC AUC up to date, from a histogram of its probabilities."""
     counted = metrics.ranked_rows(positive_score(scores)).where(F.col("score").between(0, 1))
-    binned = counted.withColumn("score", F.floor(F.col("score") * PROBABILITY_BINS))
-
-    def estimate(histogram: DataFrame) -> DataFrame:
+    bin_no = F.floor(F.col("score") * PROBABILITY_BINS).cast("double")
+    # With room for every bin, this histogram only ever merges equal values and so stays exact.
+    histograms = (F.histogram_numeric(F.when(F.col(LABEL) == y, bin_no), F.lit(PROBABILITY_BINS + 1)) for y in (0, 1))
+    state = counted.groupBy(*RUN_AND_MODEL).agg(F.array(*histograms).alias("by_label"))
+
+    def estimate(changed: DataFrame) -> DataFrame:
+        rows, label = F.col("y").cast("long"), F.col(LABEL)
+        histogram = (
+            changed.select(*RUN_AND_MODEL, F.posexplode("by_label").alias(LABEL, "bins"))
+            .select(*RUN_AND_MODEL, LABEL, F.inline("bins"))
+            .groupBy(*RUN_AND_MODEL, F.round("x").alias("score"))
+            .agg(F.sum(rows * label).alias("new_tp"), F.sum(rows * (1 - label)).alias("new_fp"))
+        )
         areas = curves.curve_areas(curves.short_curve(histogram, RUN_AND_MODEL), RUN_AND_MODEL)
         return areas.select(*RUN_AND_MODEL, "positives", "negatives", "auc_roc")
 
-    return output.keep_current(curves.score_histogram(binned, RUN_AND_MODEL), estimate)
+    return output.keep_current(state, RUN_AND_MODEL, estimate)
 
 
 def track_best_runs(metric_files: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep each model's best run up to date. Files that cannot be read are passed over."""
-    return output.keep_current(best_runs(parse_metric_files(metric_files)))
+    return output.keep_current(best_runs(parse_metric_files(metric_files)), ["model"])

@@ -1,12 +1,12 @@
 """Where a stream's results and progress are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalsift.cluster import core_count, shuffle_width, shuffle_width_of
 from signalsift.sources.snapshots import SnapshotTable
 
 
@@ -36,19 +36,23 @@ class StreamOutput:
         writer = self._writer(rows).option("compression", "snappy")
         return writer.start(self.table, format="parquet", partitionBy=list(partition_by) or None)
 
-    def keep_current(self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-        """Publish running totals, after ``finish`` if given, as a ``SnapshotTable`` after each batch.
+    def keep_current(
+        self, totals: DataFrame, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        """Publish running totals, one row per value of ``keys``, as a ``SnapshotTable`` after each batch.
 
-        The totals live in Spark's state store, so a repeated batch publishes the same result again.
+        Only the keys that a batch has changed are emitted and passed through ``finish``; the other rows are carried
+        over. The totals live in Spark's state store, so a repeated batch publishes the same result again.
         """
-        spark = totals.sparkSession
 
         def publish(batch: DataFrame, _: int) -> None:
-            SnapshotTable(spark, self.table).publish(finish(batch) if finish else batch)
+            table, rows = SnapshotTable(batch.sparkSession, self.table), finish(batch) if finish else batch
+            if table.version():
+                both = rows.withColumn("is_new", F.lit(True)).union(table.read().withColumn("is_new", F.lit(False)))
+                rows = both.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "is_new").alias("row")).select("row.*")
+            table.publish(rows)
 
-        # Each state partition writes files in every batch, and their number is fixed at the first start.
-        with shuffle_width_of(spark, min(shuffle_width(spark), core_count(spark))):
-            return self._writer(totals).outputMode("complete").foreachBatch(publish).start()
+        return self._writer(totals).outputMode("update").foreachBatch(publish).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

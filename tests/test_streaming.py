@@ -14,6 +14,7 @@ import pytest
 
 from signalsift import schema
 from signalsift.operators.linear_scoring import score_linear
+from signalsift.sources import deliveries
 from signalsift.sources.snapshots import SnapshotTable
 from signalsift.sources.tables import load_table
 from signalsift.streaming import jobs
@@ -62,6 +63,26 @@ def test_each_line_is_ingested_once_even_from_a_very_late_file(spark, inbox, out
     assert Path(output.table, "label=1.0").is_dir()
 
 
+def test_several_tasks_write_one_large_gzip_file(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(deliveries, "SMALL_GZIP_BYTES", 200)
+    (inbox / "large.csv.gz").write_bytes(gzip.compress("".join(f"1,{number}\n" for number in range(500)).encode()))
+    (inbox / "small.csv.gz").write_bytes(gzip.compress(b"0,1\n0,2\n"))
+    jobs.ingest_lines(watch_deliveries(spark, str(inbox)), output).awaitTermination()
+    counts = sorted(map(tuple, jobs.ingested_counts(spark, output).collect()))
+    assert counts == [("large.csv.gz", 1.0, 500, 0), ("small.csv.gz", 0.0, 2, 0)]
+    written = [len(list(Path(output.table, f"label={label}").glob("*.parquet"))) for label in (0.0, 1.0)]
+    assert written == [1, spark.sparkContext.defaultParallelism]
+
+
+@pytest.mark.parametrize(
+    ("watch", "name"), [(watch_deliveries, "_b.csv"), (watch_deliveries, "12:30.csv"), (watch_metric_folder, ".c.json")]
+)
+def test_a_file_that_a_stream_cannot_take_is_named(spark, inbox, watch, name):
+    (inbox / name).write_text("1")
+    with pytest.raises(ValueError, match=name):
+        watch(spark, str(inbox))
+
+
 def test_every_collision_gets_one_row_from_the_newest_logistic_model(spark, awkward_data, inbox, output):
     table = pq.read_table(f"{awkward_data}/collisions.parquet")
     models = load_table(spark, awkward_data, "linear_models")
@@ -125,7 +146,22 @@ def test_the_auc_estimate_is_close_and_its_state_bounded(spark, inbox, output):
     ((_, _, positives, negatives, auc_roc),) = current(spark, output)
     assert (positives, negatives) == (labels.sum(), len(labels) - labels.sum())
     assert auc_roc == pytest.approx(pairwise_auc(labels, scores), abs=2e-4)
-    assert spark.read.format("statestore").load(output.progress).count() <= jobs.PROBABILITY_BINS + 1
+    assert auc_roc == pytest.approx(pairwise_auc(labels, np.floor(scores * jobs.PROBABILITY_BINS)), abs=1e-12)
+    assert spark.read.format("statestore").load(output.progress).count() == 1
+
+
+def test_only_the_models_of_a_batch_are_estimated_again(spark, inbox, output):
+    def deliver(name, models, labels, scores):
+        rows = {"model": models, "label": np.int32(labels), "probability": [[1 - score, score] for score in scores]}
+        pd.DataFrame(rows).to_parquet(inbox / name)
+        query = jobs.track_roc_auc(watch_table(spark, str(inbox), schema.BASELINE_SCORE_SCHEMA), output)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert deliver("0", ["a", "a", "b", "b"], [0, 1, 0, 1], [0.2, 0.7, 0.2, 0.7]) == 2
+    crash_before_commit(output, 0)
+    assert deliver("1", ["b"], [0], [0.9]) == 1
+    assert current(spark, output) == [(None, "a", 1, 1, 1.0), (None, "b", 1, 2, 0.5)]
 
 
 def test_best_runs_follow_a_metrics_folder_past_unreadable_files(spark, inbox, output):
