@@ -12,11 +12,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed, core_count, shuffle_width
-from signalsift.functions.literals import constant
+from signalsift.cluster import core_count, shuffle_width
+from signalsift.functions.literals import constant, quoted
+from signalsift.functions.measures import cell_counts
+from signalsift.operators.joins import lookup
 from signalsift.schema import LABEL
 
 CURVE_COLUMNS = ("score", "new_tp", "new_fp", "tp", "fp", "positives", "negatives")
@@ -27,18 +29,23 @@ MAX_RANGES = 2**14
 # The share of scores looked at to place the ranges. It moves work between tasks, never a result.
 RANGE_PROBE_SHARE = 0.02
 
-# The bin edges of all groups together: 64 MB of doubles. A group's key weighs as much as a few edges.
-MAX_BROADCAST_EDGES = 2**23
-EDGES_PER_KEY = 16
+# The bin edges of all groups are broadcast up to this size as JSON, which is about 50 MB of doubles.
+MAX_BROADCAST_EDGE_BYTES = 128 << 20
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def score_histogram(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``new_tp`` and ``new_fp`` per group and score. Ties collapse before the shuffle."""
-    label = F.col(LABEL)
-    return scored.groupBy(*groups, "score").agg(
-        F.count_if(label == 1).alias("new_tp"), F.count_if(label == 0).alias("new_fp")
+def score_histogram(scored: DataFrame, groups: Sequence[str], classified: bool = False) -> DataFrame:
+    """``new_tp`` and ``new_fp`` per group and score. Ties collapse before the shuffle.
+
+    If the rows are ``classified``, ``called_tp`` and ``called_fp`` count those of them whose ``prediction`` is 1.
+    """
+    label, grouped = F.col(LABEL), scored.groupBy(*groups, "score")
+    if not classified:
+        return grouped.agg(F.count_if(label == 1).alias("new_tp"), F.count_if(label == 0).alias("new_fp"))
+    # Every use of the histogram then needs the same four counts in the same order, so Spark reuses one scan.
+    return grouped.agg(*reversed(cell_counts())).selectExpr(
+        *map(quoted, groups), "score", "tp + fn AS new_tp", "fp + tn AS new_fp", "tp AS called_tp", "fp AS called_fp"
     )
 
 
@@ -67,14 +74,15 @@ def _score_ranges(scored: DataFrame) -> Bucketizer:
     return Bucketizer(splits=splits, inputCol="score", outputCol="score_range", handleInvalid="keep")
 
 
-def exact_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def exact_curve(scored: DataFrame, groups: Sequence[str] = (), classified: bool = False) -> DataFrame:
     """The full curve of every group, however large a group is.
 
     A running sum over a whole group would put the group in one task. Here each score range of a group
     is summed by itself, beginning with an extra opening row that holds the counts of all higher ranges.
-    ``scored`` is read twice, so checkpoint it first if it is costly to compute.
+    ``scored`` is read twice, so checkpoint it first if it is costly to compute. For ``classified``, see
+    ``score_histogram``.
     """
-    histogram = _score_ranges(scored).transform(score_histogram(scored, groups))
+    histogram = _score_ranges(scored).transform(score_histogram(scored, groups, classified))
     per_range = histogram.groupBy(*groups, F.col("score_range").alias("score")).agg(
         F.sum("new_tp").alias("new_tp"), F.sum("new_fp").alias("new_fp")
     )
@@ -95,7 +103,8 @@ def exact_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
             "negatives": F.first("negatives").over(so_far),
         }
     )
-    return summed.where(F.col("score").isNotNull()).select(*groups, *CURVE_COLUMNS)
+    called = ("called_tp", "called_fp") if classified else ()
+    return summed.where(F.col("score").isNotNull()).select(*groups, *CURVE_COLUMNS, *called)
 
 
 def _ordered_pairs(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -141,18 +150,16 @@ def binned_curve(scored: DataFrame, groups: Sequence[str], bins: int) -> DataFra
 
     Rows are scanned twice but never shuffled; only sketches and bin counts are. The edges are quantiles
     of the label-1 scores, so that every bin is a small step in recall even when the signal is rare.
-    With more groups than their edges could be broadcast for, the exact curve is returned.
+    Only if the groups are too many for their edges to be broadcast do the rows meet them in a salted join.
     """
     edges = math.ceil(bins / 2)
     shares = constant([(step + 0.5) / edges for step in range(edges)], "array<double>")
     quantiles = F.percentile_approx("score", shares, 4 * bins)
     group = F.struct(*groups).alias("edge_group")
     signal = scored.where(F.col(LABEL) == 1)
-    edge_table = checkpointed(signal.groupBy(group).agg(F.array_distinct(quantiles).alias("edges")))
-    (size,) = edge_table.agg(F.sum(F.size("edges") + EDGES_PER_KEY)).first()
-    if size and size > MAX_BROADCAST_EDGES:
-        return exact_curve(scored, groups)
-    with_edges = scored.select("*", group).join(F.broadcast(edge_table), "edge_group", "left")
+    edge_table = signal.groupBy(group).agg(F.array_distinct(quantiles).alias("edges"))
+    keyed = scored.select("*", group)
+    with_edges = lookup(keyed, edge_table, "edge_group", F.struct(*scored.columns), max_bytes=MAX_BROADCAST_EDGE_BYTES)
     return short_curve(score_histogram(_bin_scores(with_edges, edges), groups), groups)
 
 
@@ -169,8 +176,8 @@ def curve_points(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def curve_areas(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group: the class sizes and the three areas.
+def curve_areas(curve: DataFrame, groups: Sequence[str], *further: Column) -> DataFrame:
+    """Per group: the class sizes, the three areas and any ``further`` aggregates of the curve.
 
     * ``auc_roc`` counts a tied pair as half.
     * ``auc_pr`` joins the precision-recall points by straight lines and starts level at the first.
@@ -189,4 +196,5 @@ def curve_areas(curve: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.when(defined, F.sum(new_fp * (tp - new_tp / 2)) / (positives.cast("double") * negatives)).alias("auc_roc"),
         F.when(defined, F.sum(new_tp * (precision + precision_before) / 2) / positives).alias("auc_pr"),
         F.when(defined, F.sum(new_tp * precision) / positives).alias("average_precision"),
+        *further,
     )

@@ -103,8 +103,9 @@ def side_by_side(groups: Sequence[str], *results: DataFrame) -> DataFrame:
 
 def _areas_and_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The areas and the confusion counts side by side, over the rows that count for both."""
-    counted = classified_rows(ranked_rows(scored))
-    return side_by_side(groups, areas(counted, groups), confusion_cells(counted, groups))
+    curve = exact_curve(classified_rows(ranked_rows(scored)), groups, classified=True)
+    cells = {"tn": "new_fp - called_fp", "fp": "called_fp", "fn": "new_tp - called_tp", "tp": "called_tp"}
+    return curve_areas(curve, groups, *(F.expr(f"coalesce(sum({rows}), 0) AS {cell}") for cell, rows in cells.items()))
 
 
 def evaluate_predictions(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from signalsift.operators import curves, metrics
 from signalsift.operators.columns import apply_threshold, positive_score
 from signalsift.plans import evaluation, evaluation_sql
 from signalsift.sources.tables import results_table
-from tests.support import frame, pairwise_auc, precision_recall_areas, sql_result
+from tests.support import assert_same_rows, executed_plan, frame, pairwise_auc, precision_recall_areas, sql_result
 
 TIED = {"label": [1, 0, 1, 1, 0, 0, 1, 0], "score": [0.9, 0.8, 0.8, 0.6, 0.4, 0.4, 0.3, 0.1]}
 
@@ -85,10 +85,13 @@ def test_binned_curves_are_short_and_their_areas_close(spark):
     scored.unpersist()
 
 
-def test_too_many_groups_to_broadcast_get_exact_curves(spark, monkeypatch):
-    monkeypatch.setattr(curves, "MAX_BROADCAST_EDGES", 0)
-    scored = frame(spark, TIED).withColumn("model", F.lit("m"))
-    assert {row.score for row in curves.binned_curve(scored, ["model"], 2).collect()} == set(TIED["score"])
+def test_too_many_groups_to_broadcast_get_the_same_binned_curves(spark, monkeypatch):
+    scored = frame(spark, hard_cases(300)[1]).coalesce(1)
+    broadcast = curves.binned_curve(scored, ["model"], 10).toArrow()
+    monkeypatch.setattr(curves, "MAX_BROADCAST_EDGE_BYTES", 0)
+    salted = curves.binned_curve(scored, ["model"], 10)
+    assert_same_rows(salted.toArrow(), broadcast)
+    assert "Broadcast" not in executed_plan(salted)
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data", "empty_data"])

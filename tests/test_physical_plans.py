@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from signalsift.operators import metrics
+from signalsift.operators.columns import positive_score
 from signalsift.plans import evaluation, features, history, ingest, scoring, splits
 from signalsift.sources.tables import load_table, table_path
 from tests.support import executed_plan
@@ -58,6 +60,12 @@ def test_an_exact_curve_aggregates_its_rows_once_and_reads_only_its_columns(spar
     assert "probability" not in plan and "collision_id" not in plan
 
 
+def test_areas_and_confusion_counts_come_from_one_scan(spark, small_data):
+    scored = positive_score(load_table(spark, small_data, "predictions"), "raw_prediction")
+    plan = executed_plan(metrics.evaluate_predictions(scored, ["run_id", "model"]))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_a_metric_file_is_parsed_once(spark, small_data):
     assert executed_plan(history.model_leaderboard(spark, small_data)).count("from_json") == 1
 
