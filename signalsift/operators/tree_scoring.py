@@ -23,6 +23,7 @@ from signalsift.sources.saved_models import model_batches
 # Nodes that one pass over the rows sends to every task, 80 MB of arrays; further trees get further passes.
 NODES_PER_PASS = 2_000_000
 
+_TREE = ("model_name", "tree_no")
 _STAGES = "array<struct<model_name string, kind string, trees int, wanted boolean>>"
 
 
@@ -49,7 +50,8 @@ def _as_arrays(nodes: pd.DataFrame) -> dict:
 def _tree_adder(trees: list[dict]) -> Callable[..., Column]:
     """A function of a row's list of sums and its features, which adds the trees' outputs to the last sum.
 
-    A tree that opens a model first appends a sum of 0; one that opens a stage appends a copy of the last.
+    A tree that opens a model first appends a sum of 0; one that opens a stage appends a copy of the last. A tree
+    with a ``column`` has been descended before, and that column holds the value of each row's leaf.
     """
 
     # It refers to nothing else in this package, so executors need only NumPy and Arrow.
@@ -68,12 +70,58 @@ def _tree_adder(trees: list[dict]) -> Callable[..., Column]:
                 node = pick(tree["children"], 2 * node + goes_right)
             if tree["opens_stage"]:
                 sums.append(0.0 if tree["opens_model"] else sums[-1])
-            sums[-1] = sums[-1] + pick(tree["output"], node)
+            output = pick(tree["output"], node)
+            sums[-1] = sums[-1] + (output if tree["column"] is None else output * values[:, tree["column"]])
         return pa.ListArray.from_arrays(np.arange(count + 1) * len(sums), np.array(sums, float).T.ravel())
 
     return add_trees
 
 
+def _walker(nodes: pd.DataFrame) -> Callable[..., Column]:
+    """A function of a row's ``node_no, leaf_value`` and its features, which descends as far as these nodes lead."""
+    ordered = nodes.sort_values("node_no")
+    numbers, feature, threshold, left, right, leaf_value = (
+        ordered[name].to_numpy() for name in ("node_no", "feature_no", "threshold", "left_no", "right_no", "leaf_value")
+    )
+
+    @F.arrow_udf("node_no int, leaf_value double")
+    def walk(reached: pa.Array, *columns: pa.Array) -> pa.Array:
+        values = np.column_stack([column.to_numpy() for column in columns])
+        node, found = (field.to_numpy(zero_copy_only=False, writable=True) for field in reached.flatten())
+        moving = np.flatnonzero(np.isnan(found))
+        while moving.size:
+            at = np.minimum(np.searchsorted(numbers, node[moving]), len(numbers) - 1)
+            is_here, is_leaf = numbers[at] == node[moving], feature[at] < 0
+            found[moving[is_here & is_leaf]] = leaf_value[at[is_here & is_leaf]]
+            moving, at = moving[is_here & ~is_leaf], at[is_here & ~is_leaf]
+            node[moving] = np.where(values[moving, feature[at]] > threshold[at], right[at], left[at])
+        return pa.StructArray.from_arrays([node, pa.array(found, from_pandas=True)], ["node_no", "leaf_value"])
+
+    return walk
+
+
+def _with_leaf_value(
+    rows: DataFrame, name: str, tree: DataFrame, features: Sequence[str], nodes_per_pass: int
+) -> DataFrame:
+    """Descend a tree that is too large for a task, in passes over ranges of its nodes; each row carries its node.
+
+    One sweep over the ranges is enough if children are numbered after their parents, as in MLlib's trees.
+    """
+    blocks = tree.withColumn("block", F.floor(F.col("node_no") / nodes_per_pass))
+    rows = rows.withColumn(name, F.expr("struct(0 AS node_no, double(NULL) AS leaf_value)"))
+    while not rows.where(F.col(name)["leaf_value"].isNull()).isEmpty():
+        for batch in model_batches(blocks, ["block"], nodes_per_pass):
+            rows = checkpointed(rows.withColumn(name, _walker(batch.to_pandas())(name, *features)))
+    return rows.withColumn(name, F.col(name)["leaf_value"])
+
+
+def _as_single_leaves(nodes: DataFrame, chosen: Column) -> DataFrame:
+    """The node table with each of the chosen trees reduced to one leaf of value 1."""
+    leaf = {"feature_no": -1, "leaf_value": 1.0}
+    changed = {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in leaf.items()}
+    return nodes.where(~chosen | (F.col("node_no") == 0)).withColumns(changed)
+
+
 def score_trees(
     rows: DataFrame,
     nodes: DataFrame,
@@ -89,7 +137,15 @@ def score_trees(
     """
     no_sums = F.array().cast("array<double>").alias("sums")
     summed, stages = rows.where(all_finite(features)).select(*dict.fromkeys([*keep, *features]), no_sums), []
-    for pass_no, batch in enumerate(model_batches(nodes, ["model_name", "tree_no"], nodes_per_pass)):
+    inputs, columns = list(features), {}
+    for name, tree_no, _ in nodes.groupBy(*_TREE).count().where(F.col("count") > nodes_per_pass).collect():
+        is_this = (F.col("model_name") == name) & (F.col("tree_no") == tree_no)
+        columns[name, tree_no] = len(inputs)
+        inputs.append(f"leaf_value_{len(columns)}")
+        summed = _with_leaf_value(summed, inputs[-1], nodes.where(is_this), features, nodes_per_pass)
+        nodes = _as_single_leaves(nodes, is_this)
+
+    for pass_no, batch in enumerate(model_batches(nodes, _TREE, nodes_per_pass)):
         trees = []
         for (name, kind, tree_no), tree in batch.to_pandas().groupby(["model_name", "kind", "tree_no"]):
             opens_stage = tree_no == 0 or (every is not None and tree_no % every == 0)
@@ -97,9 +153,10 @@ def score_trees(
                 stages.append({"model_name": name, "kind": kind})
             length = int(tree_no) + 1
             stages[-1].update(trees=length, wanted=every is None or length % every == 0)
-            trees.append({"opens_model": tree_no == 0, "opens_stage": opens_stage, **_as_arrays(tree)})
+            place = {"opens_model": tree_no == 0, "opens_stage": opens_stage, "column": columns.get((name, tree_no))}
+            trees.append({**place, **_as_arrays(tree)})
         # Without a checkpoint between them, one task would be sent the trees of all passes.
-        summed = (checkpointed(summed) if pass_no else summed).withColumn("sums", _tree_adder(trees)("sums", *features))
+        summed = (checkpointed(summed) if pass_no else summed).withColumn("sums", _tree_adder(trees)("sums", *inputs))
 
     raw_score, is_forest = F.col("raw_score"), F.col("stage.kind") == "random_forest"
     vote_share = raw_score / F.col("stage.trees")

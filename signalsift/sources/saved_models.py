@@ -109,7 +109,8 @@ def tree_node_table(spark: SparkSession, name: str, model: PipelineModel, saved_
 def model_batches(models: DataFrame, part: Sequence[str], max_rows: int) -> Iterator[pa.Table]:
     """A model table in batches that are small enough to be sent to every task; always one at least.
 
-    Batches follow the order of the ``part`` columns, and rows that agree in those stay together.
+    Batches follow the order of the ``part`` columns, and rows that agree in those stay together, so no part
+    should have more than ``max_rows`` by itself.
     """
     if models.count() <= max_rows:
         yield models.toArrow()
@@ -121,9 +122,7 @@ def model_batches(models: DataFrame, part: Sequence[str], max_rows: int) -> Iter
 
     keys, rows = [], 0
     for *key, size in models.groupBy(*part).count().orderBy(*part).toLocalIterator():
-        if size > max_rows:
-            raise ValueError(f"{key} has {size} rows, but a task can hold only {max_rows}")
-        if rows + size > max_rows:
+        if keys and rows + size > max_rows:
             yield between(keys[0], keys[-1])
             keys, rows = [], 0
         keys.append(key)
