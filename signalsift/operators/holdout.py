@@ -14,13 +14,14 @@ from signalsift.functions.validity import is_usable
 from signalsift.operators.columns import cast_label, select_features
 from signalsift.operators.sampling import materialized, sample_fraction, train_and_test, with_split
 from signalsift.schema import KEY, LABEL, SEED
+from signalsift.sources.metric_records import read_record, write_record
 from signalsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 # Every step of a fit pays for each partition, so small sets get few. Large ones get as many as keep a
 # partition's cached rows at a few hundred megabytes.
-MIN_ROWS_PER_PARTITION = 2_000
+MIN_ROWS_PER_PARTITION = 8_000
 MAX_ROWS_PER_PARTITION = 2_000_000
 
 # With fewer rows than this per core, a fit leaves cores idle between its jobs and others can use them.
@@ -48,7 +49,7 @@ class TrainingTable:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Cached ``rows`` and their two sides. Equal ``fingerprint`` means the same rows on the same sides."""
+    """Cached ``rows`` and their two sides. Equal ``fingerprint`` means the same rows, sides and partitions."""
 
     rows: DataFrame
     train: DataFrame
@@ -94,12 +95,25 @@ def read_training_table(spark: SparkSession, path: str, features: Sequence[str]
     return training_table(table, features, KEY)
 
 
-def fit_partitions(spark: SparkSession, rows: float, fits: int = 1) -> int:
-    """The number of partitions to fit that many rows on. Several ``fits`` fill the cores with fewer each."""
+def fit_partitions(spark: SparkSession, rows: float) -> int:
+    """The number of partitions to fit that many rows on."""
     cores = core_count(spark)
     whole_waves = cores * math.ceil(rows / (cores * MAX_ROWS_PER_PARTITION))
-    worth_a_task = math.ceil(rows / (MIN_ROWS_PER_PARTITION * min(fits, MAX_CONCURRENT_FITS)))
-    return max(1, min(whole_waves, worth_a_task))
+    return max(1, min(whole_waves, math.ceil(rows / MIN_ROWS_PER_PARTITION)))
+
+
+def lasting_partitions(table: TrainingTable, fraction: float, record: str, partitions: int | None = None) -> int:
+    """The partitions of a run, noted in the file ``record``, so that it keeps them if it resumes on another cluster.
+
+    Tree models depend on their partitions. Without a given or noted number, ``fit_partitions`` decides.
+    """
+    sample = {"usable_rows": table.usable_rows, "sample_fraction": fraction}
+    noted = read_record(table.spark, record) or {}
+    if sample.items() <= noted.items() and partitions in (None, noted["partitions"]):
+        return noted["partitions"]
+    partitions = partitions or fit_partitions(table.spark, table.usable_rows * fraction)
+    write_record(table.spark, record, {**sample, "partitions": partitions})
+    return partitions
 
 
 def concurrent_fits(spark: SparkSession, rows: int) -> int:
@@ -118,21 +132,22 @@ def cached_holdout(rows: DataFrame, features: tuple[str, ...], key: str, partiti
         if not train_rows:
             raise ValueError("there are no usable training rows")
         train, test = train_and_test(cached)
-        yield Holdout(cached, train, test, features, key, train_rows, all_rows - train_rows, f"{all_rows}:{digest}")
+        fingerprint = f"{all_rows}:{digest}:{partitions}"
+        yield Holdout(cached, train, test, features, key, train_rows, all_rows - train_rows, fingerprint)
 
 
 def holdout(
-    table: TrainingTable, fraction: float = 1.0, seed: int = SEED, fits: int = 1, partitions: int | None = None
+    table: TrainingTable, fraction: float = 1.0, seed: int = SEED, partitions: int | None = None
 ) -> AbstractContextManager[Holdout]:
     """Sample the table, split the sample 80/20, and keep both sets cached inside a ``with`` block.
 
-    Unless ``partitions`` is given, it follows from the size of the sample and the number of planned ``fits``.
+    Unless ``partitions`` is given, it follows from the size of the sample. The sets cannot be read after the block.
     """
     sample = sample_fraction(table.rows, fraction, seed, table.key)
-    partitions = partitions or fit_partitions(table.spark, table.usable_rows * fraction, fits)
+    partitions = partitions or fit_partitions(table.spark, table.usable_rows * fraction)
     return cached_holdout(with_split(sample, seed=seed, key=table.key), table.features, table.key, partitions)
 
 
-def whole_table(table: TrainingTable, fits: int = 1) -> AbstractContextManager[DataFrame]:
+def whole_table(table: TrainingTable) -> AbstractContextManager[DataFrame]:
     """All usable rows, cached for fitting inside a ``with`` block."""
-    return materialized(table.rows, fit_partitions(table.spark, table.usable_rows, fits), table.key)
+    return materialized(table.rows, fit_partitions(table.spark, table.usable_rows), table.key)

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed, core_count
+from signalsift.cluster import checkpointed, checkpointed_for_now, core_count
 from signalsift.functions.draws import DRAW_VALUES, draw, fold_number, split_name
 from signalsift.functions.validity import is_binary
 from signalsift.schema import LABEL, SEED, TRAIN_SHARE
@@ -204,10 +204,17 @@ def materialized(rows: DataFrame, partitions: int, key: str | None = None) -> It
 
     The cache is backed by a checkpoint. A lost executor then costs one read and not a new shuffle, and
     its rows come back in the same order, which bootstrap samples and boosting residuals depend on.
+    Both are released after the block, so nothing that reads the rows may be left for later.
     """
     dealt = rows.repartition(partitions, key).sortWithinPartitions(key) if key else rows.repartition(partitions)
-    cached = checkpointed(dealt).persist()
+    with checkpointed_for_now(dealt) as stored, cached(stored) as held:
+        yield held
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows cached where they are read, for the length of the block."""
     try:
-        yield cached
+        yield rows.persist()
     finally:
-        cached.unpersist()
+        rows.unpersist()

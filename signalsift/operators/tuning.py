@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed, map_concurrently
+from signalsift.cluster import checkpointed_for_now, map_concurrently
 from signalsift.operators.features import VECTOR
 from signalsift.operators.learners import Learner, fit_gbt, score_for_metrics
 from signalsift.operators.metrics import auc_roc
@@ -148,8 +148,8 @@ def cross_validate_grid(
         max_depth, step_size, fold = shared
         train, validation = _fold_sets(folded, fold)
         model = fit_gbt(train, features, max_depth=max_depth, max_iter=max(lengths[shared]), step_size=step_size)
-        scored = checkpointed(staged_scores(model, validation, lengths[shared]))
-        results = {row.max_iter: row[1:] for row in _validation_auc(scored, ["max_iter"]).collect()}
+        with checkpointed_for_now(staged_scores(model, validation, lengths[shared])) as scored:
+            results = {row.max_iter: row[1:] for row in _validation_auc(scored, ["max_iter"]).collect()}
         for max_iter in lengths[shared]:
             on_score(FoldScore(GridPoint(max_depth, max_iter, step_size), fold, *results.get(max_iter, (0, None))))
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed
 from signalsift.operators.columns import apply_threshold, tag_run
 from signalsift.operators.holdout import TrainingTable, cached_holdout, fit_partitions
 from signalsift.operators.learners import BASELINES, Learner, score_for_metrics
@@ -25,7 +24,7 @@ def compare_baselines(
 
     ``auc_pr`` is average precision and ``f1`` is that of class 1, unlike in the main comparison.
     """
-    sample = checkpointed(sample_n(table.rows, size, key=table.key))
+    sample = sample_n(table.rows, size, key=table.key)
     partitions = fit_partitions(table.spark, min(size, table.usable_rows))
     scored = []
     with cached_holdout(stratified_split(sample, key="place"), table.features, "place", partitions) as data:

@@ -7,13 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalsift.cluster import map_concurrently
+from signalsift.cluster import map_concurrently, spread
 from signalsift.functions.scores import hinge_loss, logistic_loss
 from signalsift.operators import learners
 from signalsift.operators.columns import apply_threshold
 from signalsift.operators.holdout import TrainingTable, concurrent_fits, holdout, whole_table
 from signalsift.operators.learners import CLASSIFIERS, Learner, score
-from signalsift.operators.sampling import assign_folds
+from signalsift.operators.sampling import assign_folds, cached, train_and_test, with_split
 from signalsift.operators.tuning import cross_validate
 from signalsift.plans.inputs import training_collisions
 from signalsift.schema import KEY, LABEL
@@ -24,25 +24,37 @@ from signalsift.sources.workspace import Workspace
 # Published weights should be the optimum, so their fits may run until they converge.
 FINAL_FIT_ITERATIONS = 200
 
+_OUTPUTS = ("raw_score", "probability", "prediction")
 _COEFFICIENT_SCHEMA = "term string, feature_std double, coefficient double, row_count bigint, objective double"
 
 
-def fit_and_score(table: TrainingTable, learner: Learner) -> DataFrame:
-    """Fit on 80% of the rows, and return every row with its ``split`` and the model's output."""
-    with holdout(table) as data:
-        scored = score(learner(data.train, table.features), data.rows, [table.key, "split"])
-    leading = [table.key, LABEL, "split"]
+def fit_and_score(table: TrainingTable, learner: Learner, any_order: bool = False) -> DataFrame:
+    """Fit on 80% of the rows, and return every row with its ``split`` and the model's output; none for no rows.
+
+    A learner that takes its rows in ``any_order``, as linear ones do, is spared their shuffle and checkpoint.
+    """
+    rows, leading = with_split(spread(table.rows, table.key), key=table.key), [table.key, LABEL, "split"]
+    if not table.usable_rows:
+        return rows.select(*leading, *(F.lit(None).cast("double").alias(name) for name in _OUTPUTS))
+    if any_order:
+        with cached(train_and_test(rows)[0]) as train:
+            model = learner(train, table.features)
+    else:
+        with holdout(table) as data:
+            model = learner(data.train, table.features)
+    scored = score(model, rows, [table.key, "split"])
     return scored.select(*leading, *scored.drop(*leading).columns)
 
 
 def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable collision scored by L2 logistic regression."""
-    return fit_and_score(training_collisions(spark, data_dir), learners.fit_logreg)
+    return fit_and_score(training_collisions(spark, data_dir), learners.fit_logreg, any_order=True)
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable collision scored by a linear support vector machine."""
-    return fit_and_score(training_collisions(spark, data_dir), learners.fit_linear_svm)
+    scored = fit_and_score(training_collisions(spark, data_dir), learners.fit_linear_svm, any_order=True)
+    return scored.drop("probability")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +67,15 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(training_collisions(spark, data_dir), learners.fit_gbt)
 
 
-def _train_baseline(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    scored = fit_and_score(training_collisions(spark, data_dir), learner)
+def _train_baseline(spark: SparkSession, data_dir: str, learner: Learner, any_order: bool = False) -> DataFrame:
+    scored = fit_and_score(training_collisions(spark, data_dir), learner, any_order)
     classed = apply_threshold(scored.drop("raw_score"), "probability")
     return classed.withColumn("prediction", F.col("prediction").cast("double"))
 
 
 def train_baseline_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable collision scored by the lightly regularised logistic baseline; 0.5 counts as signal."""
-    return _train_baseline(spark, data_dir, learners.fit_baseline_logreg)
+    return _train_baseline(spark, data_dir, learners.fit_baseline_logreg, any_order=True)
 
 
 def train_baseline_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +90,7 @@ def fitted_coefficients(
 
     ``objective`` is the mean ``loss`` of the signed margins plus ``reg / 2`` times the squared weights.
     """
-    with whole_table(table) as rows:
+    with cached(spread(table.rows, table.key)) as rows:
         if rows.select(LABEL).distinct().count() < 2:
             return results_table(table.spark, [], _COEFFICIENT_SCHEMA)
         model = learner(rows, table.features, reg=reg, max_iter=FINAL_FIT_ITERATIONS)
@@ -117,7 +129,8 @@ def save_and_reload_models(
         fitted = models[name](rows, table.features)
         save_model(spark, fitted, workspace.model(name))
         first = {"raw_score": "score_before", "prediction": "prediction_before"}
-        before = score(fitted, rows, [KEY, *table.features]).drop("probability").withColumnsRenamed(first)
+        scored = score(fitted, spread(table.rows, KEY), [KEY, *table.features])
+        before = scored.drop("probability").withColumnsRenamed(first)
         return score(load_model(spark, workspace.model(name)), before, [KEY, *first.values()]).select(
             F.lit(name).alias("model"),
             KEY,
@@ -127,7 +140,7 @@ def save_and_reload_models(
             F.col("prediction").alias("prediction_after"),
         )
 
-    with whole_table(table, fits=len(models)) as rows:
+    with whole_table(table) as rows:
         parallelism = concurrent_fits(spark, table.usable_rows)
         scored = map_concurrently(spark, partial(before_and_after, rows), models, parallelism)
     return reduce(DataFrame.union, scored)
@@ -138,7 +151,7 @@ def cross_validate_models(
 ) -> DataFrame:
     """Each model's ROC AUC on each fold and its mean, so that their ranking does not rest on one split."""
     table = training_collisions(spark, data_dir)
-    with whole_table(table, fits=len(models) * folds) as rows:
+    with whole_table(table) as rows:
         folded = assign_folds(rows, folds, key=table.key)
         results = cross_validate(folded, table.features, models, folds, concurrent_fits(spark, table.usable_rows))
     return results.select(

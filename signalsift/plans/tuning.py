@@ -7,8 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalsift.cluster import checkpoints_in
 from signalsift.operators.columns import tag_run
-from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_fits, holdout
+from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_fits, holdout, lasting_partitions
 from signalsift.operators.learners import fit_gbt
 from signalsift.operators.sampling import assign_folds
 from signalsift.operators.tuning import (
@@ -31,9 +32,12 @@ from signalsift.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def search_holdout(table: TrainingTable, search: Search) -> AbstractContextManager[Holdout]:
-    """The training and test rows of a search, cached inside a ``with`` block."""
-    return holdout(table, search.sample_fraction, fits=len(search.fits()))
+def search_holdout(
+    table: TrainingTable, workspace: Workspace, search: Search, partitions: int | None = None
+) -> AbstractContextManager[Holdout]:
+    """The training and test rows of a search, cached inside a ``with`` block on the partitions it began with."""
+    partitions = lasting_partitions(table, search.sample_fraction, workspace.layout(search.name), partitions)
+    return holdout(table, search.sample_fraction, partitions=partitions)
 
 
 def _stored_scores(data: Holdout, workspace: Workspace, search: Search) -> list[dict]:
@@ -93,12 +97,19 @@ def best_model_report(data: Holdout, workspace: Workspace, search: Search) -> Da
     return results_table(spark, grid, ranked.drop("run_id").schema.add("test_auc_roc", "double"))
 
 
-def tune_gbt(table: TrainingTable, workspace: Workspace, search: Search) -> DataFrame:
+def tune_gbt(
+    table: TrainingTable,
+    workspace: Workspace,
+    search: Search,
+    checkpoint_dir: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
     """Cross-validate the grid on the training rows, test the winner, and write and return the ranking.
 
-    Running again under the same run id does only the fits that are missing.
+    Running again under the same run id does only the fits that are missing. The fits keep their
+    checkpoints in ``checkpoint_dir``, by default the session's shared folder.
     """
-    with search_holdout(table, search) as data:
+    with checkpoints_in(table.spark, checkpoint_dir), search_holdout(table, workspace, search, partitions) as data:
         run_pending_fits(data, workspace, search)
         ranking = best_model_report(data, workspace, search)
     tagged = tag_run(
@@ -113,15 +124,24 @@ def tune_gbt(table: TrainingTable, workspace: Workspace, search: Search) -> Data
 
 
 def tune_gbt_full(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Eight settings on three folds of a 30% sample of the collisions."""
-    return tune_gbt(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id), PRESETS["full"])
+    workspace = Workspace.open(spark, output, run_id)
+    return tune_gbt(training_collisions(spark, data_dir), workspace, PRESETS["full"], checkpoint_dir)
 
 
 def tune_gbt_light(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Four settings, all at the default step size, on two folds of a 10% sample of the collisions."""
-    ranking = tune_gbt(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id), PRESETS["light"])
-    return ranking.drop("step_size")
+    workspace = Workspace.open(spark, output, run_id)
+    return tune_gbt(training_collisions(spark, data_dir), workspace, PRESETS["light"], checkpoint_dir).drop("step_size")

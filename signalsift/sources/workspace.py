@@ -43,6 +43,11 @@ class Workspace:
         """The CSV report on the records of all runs."""
         return f"{self.root}/reports/all_runs"
 
+    @property
+    def promotion(self) -> str:
+        """The record of which model the run has put into service."""
+        return f"{self.root}/promotions/{self.run_id}.json"
+
     def named(self, name: str) -> str:
         """``<name>_<run_id>``."""
         return f"{name}_{self.run_id}"
@@ -55,6 +60,10 @@ class Workspace:
         """The metric record of a model."""
         return f"{self.metrics}/{self.named(name)}.json"
 
+    def layout(self, name: str) -> str:
+        """The note of how a job's training rows were partitioned."""
+        return f"{self.root}/layouts/{self.named(name)}.json"
+
     def report(self, name: str) -> str:
         """The folder of a CSV report."""
         return f"{self.root}/reports/{self.named(name)}"

@@ -4,6 +4,7 @@ from functools import partial
 import pandas as pd
 import pytest
 
+from signalsift.cluster import checkpoints_in
 from signalsift.operators.holdout import training_table
 from signalsift.operators.learners import fit_baseline_logreg
 from signalsift.plans import comparison
@@ -59,6 +60,34 @@ def test_a_stopped_comparison_does_only_what_is_missing(spark, small_data, tmp_p
     assert set(attempts(fraction=0.6).values()) == {1} and len(fitted) == 4
 
 
+def test_a_forest_is_the_same_alone_and_in_company_and_leaves_no_copy_of_its_rows(spark, medium_data, tmp_path):
+    table, copies = training_collisions(spark, medium_data), []
+
+    def forest(train, features):
+        copies.extend(path for path in (tmp_path / "shared").rglob("part-*") if path.stat().st_size > 500_000)
+        return QUICK_MODELS["random_forest"](train, features)
+
+    def result(run_id, **others):
+        compared = compare_models(table, Workspace(str(tmp_path), run_id), {"forest": forest, **others}, fraction=1)
+        return compared.where("model = 'forest'").drop("run_id", "model").first()
+
+    with checkpoints_in(spark, str(tmp_path / "shared")):
+        assert result("alone") == pytest.approx(result("together", **QUICK_MODELS), rel=1e-12)
+    assert copies and not any(path.exists() for path in copies)
+
+
+def test_a_run_resumes_on_the_partitions_that_it_began_with(spark, small_data, tmp_path):
+    table, workspace, seen = training_collisions(spark, small_data), Workspace(str(tmp_path), "r1"), []
+
+    def learner(train, features):
+        seen.append(train.rdd.getNumPartitions())
+        return QUICK_MODELS["logreg"](train, features)
+
+    compare_models(table, workspace, {"first": learner}, partitions=3)
+    compare_models(table, workspace, {"first": learner, "second": learner})
+    assert seen == [3, 3]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_gives_counts_but_no_areas(spark, small_data, tmp_path, label):
     table = training_table(collisions(spark, small_data).where(f"label = {label}"))

@@ -141,3 +141,25 @@ def test_all_models_are_validated_on_the_same_folds(spark, medium_data, usable):
     assert sizes.shape == (4, 3) and (sizes.nunique() == 1).all() and (sizes.sum(axis=1) == len(usable)).all()
     assert results.auc_roc.between(0.7, 0.92).all()
     assert np.allclose(results.mean_auc_roc, results.groupby("model").auc_roc.transform("mean"))
+
+
+@pytest.mark.parametrize(
+    ("plan", "outputs"),
+    [
+        (training.train_logreg, ["raw_score", "probability"]),
+        (training.train_linear_svm, ["raw_score"]),
+        (training.train_random_forest, ["raw_score", "probability"]),
+        (training.train_gbt, ["raw_score", "probability"]),
+        (training.train_baseline_logreg, ["probability"]),
+        (training.train_baseline_forest, ["probability"]),
+    ],
+)
+def test_an_empty_table_gives_no_scores(spark, empty_data, plan, outputs):
+    scored = plan(spark, empty_data)
+    assert scored.columns == ["collision_id", "label", "split", *outputs, "prediction"] and scored.collect() == []
+
+
+def test_the_baseline_forest_has_200_trees_of_depth_10(spark, small_data):
+    rows = spark.read.parquet(f"{small_data}/collisions.parquet")
+    forest = learners.fit_baseline_forest(training_table(rows).rows.limit(300)).stages[-1]
+    assert forest.getNumTrees == 200 and max(tree.depth for tree in forest.trees) == 10

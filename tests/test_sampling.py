@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from signalsift.cluster import checkpoints_in
 from signalsift.operators import sampling
 from signalsift.plans.inputs import collisions
 from signalsift.plans.splits import seeded_sample_and_split
@@ -102,12 +103,12 @@ def test_a_class_without_a_quota_stays_in_training(spark):
     assert sorted(sampling.stratified_split(rows, key="id").collect()) == [(1, 0.0, "test"), (2, 1.0, "train")]
 
 
-def test_materialized_rows_are_even_ordered_and_released(rows):
-    with sampling.materialized(rows.coalesce(1), 5, "id") as cached:
+def test_materialized_rows_are_even_ordered_and_released(spark, rows, tmp_path):
+    with checkpoints_in(spark, str(tmp_path)), sampling.materialized(rows.coalesce(1), 5, "id") as cached:
         parts = [[row.id for row in part] for part in cached.rdd.glom().collect()]
-        assert cached.storageLevel.useMemory
+        assert cached.storageLevel.useMemory and len(list(tmp_path.rglob("part-*"))) == 5
     assert len(parts) == 5 and all(part == sorted(part) and within_chance(len(part), SIZE, 0.2) for part in parts)
-    assert not cached.storageLevel.useMemory and cached.count() == SIZE
+    assert sum(map(len, parts)) == SIZE and not cached.storageLevel.useMemory and not any(tmp_path.rglob("part-*"))
 
 
 def test_impossible_settings_are_refused(rows):

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,10 +56,33 @@ def test_the_light_search_saves_and_tests_its_winner(spark, medium_data, tmp_pat
     assert list(pd.read_csv(only_csv(tmp_path / "reports" / "gbt_cv_light_results_r1")).place) == [1, 2, 3, 4]
 
 
+def test_the_full_search_tries_eight_different_models_and_checkpoints_where_it_is_told(
+    spark, medium_data, tmp_path, monkeypatch
+):
+    folders = set()
+
+    def watched(train, *arguments, **settings):
+        folders.add(spark.sparkContext.getCheckpointDir())
+        return fit_gbt(train, *arguments, **settings)
+
+    monkeypatch.setattr(tuning_operators, "fit_gbt", watched)
+    ranking = tuning.tune_gbt_full(spark, medium_data, str(tmp_path), "r1", str(tmp_path / "given")).toPandas()
+    points = list(zip(ranking.max_depth, ranking.max_iter, ranking.step_size))
+    assert sorted(points) == list(product((4, 5), (30, 50), (0.05, 0.1)))
+    assert set(zip(ranking.sample_fraction, ranking.num_folds)) == {(0.3, 3)}
+    means = ranking.metric_auc_roc_mean
+    assert list(ranking.place) == list(range(1, 9)) and means.is_monotonic_decreasing and means.is_unique
+    assert means.between(0.77, 0.92).all() and list(ranking.test_auc_roc.between(0.77, 0.92)) == [True] + [False] * 7
+    saved = load_model(spark, str(tmp_path / "models" / "gbt_cv_r1")).stages[-1]
+    assert (saved.getMaxDepth(), saved.getNumTrees, saved.getStepSize()) == points[0]
+    assert all(str(tmp_path / "given") in folder for folder in folders)
+    assert str(tmp_path) not in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_stopped_search_repeats_no_finished_fit(spark, small_data, tmp_path, monkeypatch):
     table, workspace = training_collisions(spark, small_data), Workspace(str(tmp_path), "r1")
     log = workspace.search_log(TINY.name)
-    with tuning.search_holdout(table, TINY) as data:
+    with tuning.search_holdout(table, workspace, TINY) as data:
         assert tuning.run_pending_fits(data, workspace, TINY, max_fits=3) == 5
     # A made-up crash while the fourth score was being written.
     files.write_text(spark, f"{log}/depth2-trees3-step0.1-fold0.json", '{"run_id": "r1", "num_folds": 2, "max_de')
