@@ -5,13 +5,12 @@ import time
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from signalsift.cluster import core_count, shuffle_width_of
+from signalsift.cluster import shuffle_width_of
 from signalsift.operators.holdout import TrainingTable, holdout, read_training_table
 from signalsift.operators.learners import fit_gbt
-from signalsift.operators.speedup import WEAK_SCALING_PARTITIONS, throughput_per_core
+from signalsift.operators.speedup import WEAK_SCALING_PARTITIONS
 from signalsift.operators.tuning import holdout_auc
 from signalsift.plans.inputs import training_collisions
 from signalsift.sources.reports import write_report
@@ -83,28 +82,6 @@ def sweep_partitions_and_size(
     return _write_results(table.spark, workspace, results)
 
 
-def sweep_cores(
-    table: TrainingTable, workspace: Workspace, core_counts: Iterable[int] | None = None, trees: int = TRIAL_TREES
-) -> DataFrame:
-    """Strong and weak scaling on parts of the caller's cluster; write and return the report.
-
-    A fit on N partitions occupies N cores, so no cluster has to be restarted. The default is one, two
-    and three quarters of the cores. ``efficiency`` is throughput per core against that of the fewest.
-    """
-    quarters = (max(1, core_count(table.spark) * quarter // 4) for quarter in (1, 2, 3))
-    counts = sorted(set(core_counts or quarters))
-    trials = [
-        *(Trial("strong", cores, FIXED_FRACTION) for cores in counts),
-        *(Trial("weak", cores, min(1.0, GROWING_FRACTIONS[0] * cores / counts[0])) for cores in counts),
-    ]
-    results = [run_trial(table, workspace.run_id, trial, trees) for trial in trials]
-    timed = results_table(table.spark, results, _TRIAL_SCHEMA).withColumnRenamed("shuffle_partitions", "cores")
-    throughput = throughput_per_core("fit_seconds")
-    at_fewest = F.first(throughput).over(Window.partitionBy("experiment").orderBy("cores"))
-    report = timed.withColumn("efficiency", throughput / at_fewest)
-    return write_report(report, workspace.report("core_scaling_results"), ["experiment", "cores"])
-
-
 def sweep_clusters(
     connect: Callable[[str], SparkSession],
     masters: Sequence[str],
@@ -139,10 +116,3 @@ def scaling_sweep(
 ) -> DataFrame:
     """Fit time, evaluation time and ROC AUC on the collisions at three partition counts and three sizes."""
     return sweep_partitions_and_size(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id))
-
-
-def core_scaling_sweep(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Strong and weak scaling on the collisions at three core counts."""
-    return sweep_cores(training_collisions(spark, data_dir), Workspace.open(spark, output, run_id))

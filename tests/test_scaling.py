@@ -33,12 +33,16 @@ def test_a_sweep_runs_its_settings_and_restores_the_session(spark, medium_data,
     assert len(pd.read_csv(only_csv(tmp_path / "reports" / "scaling_results_r1"))) == 3
 
 
-def test_weak_scaling_grows_the_data_in_step_with_the_cores(spark, medium_data, tmp_path, partitions_fitted):
-    table = training_collisions(spark, medium_data)
-    one, three, small, large = scaling.sweep_cores(table, Workspace(str(tmp_path), "r1"), [3, 1], trees=1).collect()
-    assert partitions_fitted == [1, 3, 1, 3] == [row.cores for row in (one, three, small, large)]
-    assert one.sample_fraction == three.sample_fraction
-    assert large.sample_fraction == pytest.approx(3 * small.sample_fraction)
-    assert one.efficiency == small.efficiency == 1
-    assert three.efficiency == pytest.approx(one.fit_seconds / three.fit_seconds / 3)
-    assert large.efficiency == pytest.approx(small.fit_seconds / large.fit_seconds)
+def test_the_default_sweep_is_six_trials_of_thirty_trees(spark, small_data, tmp_path, monkeypatch):
+    trials = []
+
+    def noted(table, run_id, trial, trees):
+        trials.append((*trial, trees))
+        return trial._asdict()
+
+    monkeypatch.setattr(scaling, "run_trial", noted)
+    assert scaling.scaling_sweep(spark, small_data, str(tmp_path)).count() == 6
+    assert trials == [
+        *(("partitions", count, 0.1, 30) for count in (16, 32, 64)),
+        *(("size", 32, fraction, 30) for fraction in (0.05, 0.1, 0.2)),
+    ]
