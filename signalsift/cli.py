@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from signalsift.plans import (
     history,
     incremental_ingest,
     ingest,
+    promotion,
     publishing,
     scaling,
     scoring,
@@ -59,6 +61,7 @@ _TRACKERS = {
 def _connect(args: Arguments, master: str | None = None) -> SparkSession:
     """The running session, or a new one on ``master`` or the configured cluster."""
     builder = SparkSession.builder.appName("signalsift")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if args.checkpoint_dir:
         builder = builder.config(CHECKPOINT_SETTING, args.checkpoint_dir)
     return (builder.master(master) if master else builder).getOrCreate()
@@ -92,7 +95,7 @@ def _ingest_new(args: Arguments) -> DataFrame:
 
 def _compare(args: Arguments) -> DataFrame:
     """Train, save and compare classifiers on one split."""
-    return comparison.compare_models(_table(args), _workspace(args), _models(args), args.fraction)
+    return comparison.compare_models(_table(args), _workspace(args), _models(args), args.fraction, args.partitions)
 
 
 def _summarize(args: Arguments) -> DataFrame:
@@ -112,7 +115,7 @@ def _baseline(args: Arguments) -> DataFrame:
 
 def _tune(args: Arguments) -> DataFrame:
     """Search a grid of boosted-tree settings by cross-validation."""
-    return tuning.tune_gbt(_table(args), _workspace(args), PRESETS[args.preset])
+    return tuning.tune_gbt(_table(args), _workspace(args), PRESETS[args.preset], args.checkpoint_dir, args.partitions)
 
 
 def _scaling(args: Arguments) -> DataFrame:
@@ -123,16 +126,17 @@ def _scaling(args: Arguments) -> DataFrame:
     return scaling.sweep_partitions_and_size(_table(args), *settings)
 
 
-def _core_scaling(args: Arguments) -> DataFrame:
-    """Time boosted-tree fits on growing parts of the cluster."""
-    return scaling.sweep_cores(_table(args), _workspace(args), args.cores, args.trees)
-
-
 def _publish(args: Arguments) -> None:
     """Turn a run's saved models into the tables linear_models and tree_nodes."""
     publishing.publish_models(_connect(args), _workspace(args), args.data_dir, args.models)
 
 
+def _promote(args: Arguments) -> DataFrame:
+    """Retrain on earlier collisions, and record which model does best on later ones."""
+    cut_off = args.cut_off if args.cut_off.tzinfo else args.cut_off.replace(tzinfo=UTC)
+    return promotion.retrain_and_promote_model(_connect(args), args.data_dir, args.root, args.run_id, cut_off)
+
+
 def _query(args: Arguments) -> DataFrame:
     """Run one plan on the tables of a data folder."""
     result = QUERIES[args.name](_connect(args), args.data_dir)
@@ -195,7 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--quarantine", help="load only lines that are fit for training, and put the others here")
     command("ingest-new", _ingest_new, "inbox", "root")
 
-    for sub in (training_run("compare", _compare), training_run("run-all", _run_all, "source")):
+    compare = training_run("compare", _compare)
+    for sub in (compare, training_run("run-all", _run_all, "source")):
         sub.add_argument("--fraction", type=float, default=comparison.SAMPLE_FRACTION, help="the share of rows used")
         sub.add_argument("--models", nargs="+", choices=CLASSIFIERS, default=list(CLASSIFIERS))
 
@@ -204,20 +209,24 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--json-lines", action="store_true", help="each line is a record, not each file")
 
     training_run("baseline", _baseline).add_argument("--size", type=int, default=SAMPLE_SIZE, help="rows to sample")
-    training_run("tune", _tune).add_argument("--preset", choices=PRESETS, default="light")
+    tune = training_run("tune", _tune)
+    tune.add_argument("--preset", choices=PRESETS, default="light")
+    for sub in (compare, tune):
+        sub.add_argument("--partitions", type=int, help="to fit on (default: by size, or as when the run began)")
 
-    sizes, cores = training_run("scaling", _scaling), training_run("core-scaling", _core_scaling)
-    sizes.add_argument("--partitions", nargs="+", type=int, default=scaling.PARTITION_COUNTS)
-    sizes.add_argument("--fractions", nargs="+", type=float, default=scaling.GROWING_FRACTIONS)
-    sizes.add_argument("--masters", nargs="+", help="repeat the trials on these clusters, one per fraction")
-    cores.add_argument("--cores", nargs="+", type=int, help="default: one, two and three quarters of the cluster")
-    for sub in (sizes, cores):
-        sub.add_argument("--trees", type=int, default=scaling.TRIAL_TREES, help="trees per fit")
+    sub = training_run("scaling", _scaling)
+    sub.add_argument("--partitions", nargs="+", type=int, default=scaling.PARTITION_COUNTS)
+    sub.add_argument("--fractions", nargs="+", type=float, default=scaling.GROWING_FRACTIONS)
+    sub.add_argument("--masters", nargs="+", help="repeat the trials on these clusters, one per fraction")
+    sub.add_argument("--trees", type=int, default=scaling.TRIAL_TREES, help="trees per fit")
 
     sub = command("publish", _publish, "root", "data_dir")
     sub.add_argument("--run-id", required=True, help="the run whose models are published")
     sub.add_argument("--models", nargs="+", default=list(CLASSIFIERS))
 
+    sub = training_run("promote", _promote, "data_dir")
+    sub.add_argument("--cut-off", type=datetime.fromisoformat, required=True, help="when the test rows begin, in UTC")
+
     sub = command("query", _query, "data_dir", names=sorted(QUERIES))
     sub.add_argument("--save", help="also write the whole result to this new Parquet folder")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalsift.cluster import fresh_folder
 from signalsift.functions import measures
-from signalsift.operators import agreement, curves, metrics, profiling
+from signalsift.operators import agreement, curves, diagnostics, metrics, profiling
 from signalsift.operators.columns import apply_threshold, nested_to_json, positive_score
 from signalsift.schema import KEY, LABEL, RUN_AND_MODEL
 from signalsift.sources.metric_records import CELLS_FIELD, write_metrics
@@ -66,6 +66,16 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.model_agreement(_predictions(spark, data_dir))
 
 
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ROC AUCs of each two models of a run, the standard error of the gap, and whether it exceeds chance."""
+    return diagnostics.auc_differences(_predictions(spark, data_dir))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's probabilities in ten bins beside the observed share of signal, with its overall losses."""
+    return diagnostics.calibration(positive_score(load_table(spark, data_dir, "predictions")), RUN_AND_MODEL)
+
+
 def evaluate_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace ``<output>/records`` (JSON) and ``<output>/summary`` (CSV), and return the summary."""
     output = output or fresh_folder(spark, "evaluation")

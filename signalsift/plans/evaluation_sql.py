@@ -104,3 +104,37 @@ SELECT run_id, model, tn + fp + fn + tp AS test_rows, auc_roc, average_precision
     [[tn, fp], [fn, tp]]::VARCHAR AS confusion_matrix
 FROM {areas(_BASELINE, _GROUPS)} JOIN {cells(_BASELINE, _GROUPS)} USING (run_id, model)
 """
+
+CALIBRATION_REPORT = """
+SELECT run_id, model, least(floor(10 * p), 9)::INT AS bin_no, count(*) AS row_count, avg(p) AS mean_probability,
+    avg(label) AS positive_share,
+    sum(sum((p - label) ** 2)) OVER whole / sum(count(*)) OVER whole AS brier_score,
+    sum(sum(-ln(greatest(if(label = 1, p, 1 - p), 1e-15)))) OVER whole / sum(count(*)) OVER whole AS log_loss,
+    sum(abs(sum(p - label))) OVER whole / sum(count(*)) OVER whole AS calibration_error
+FROM (SELECT *, probability[2] AS p FROM predictions)
+WHERE label IN (0, 1) AND isfinite(p) AND p BETWEEN 0 AND 1
+GROUP BY run_id, model, bin_no
+WINDOW whole AS (PARTITION BY run_id, model)
+"""
+
+AUC_DIFFERENCE_TEST = f"""
+WITH counted AS (SELECT DISTINCT run_id, model, collision_id, label, score FROM {_RANKED}),
+shared AS (
+    SELECT run_id, a.model AS model_a, b.model AS model_b, collision_id, label, a.score AS a, b.score AS b
+    FROM counted a JOIN counted b USING (run_id, collision_id, label)
+    WHERE a.model < b.model
+), placed AS (
+    SELECT x.run_id, x.model_a, x.model_b, x.collision_id, x.label,
+        avg(if(x.a = y.a, 5e-1, ((x.a > y.a) = (x.label = 1))::DOUBLE)) AS a,
+        avg(if(x.b = y.b, 5e-1, ((x.b > y.b) = (x.label = 1))::DOUBLE)) AS b
+    FROM shared x LEFT JOIN shared y
+        ON x.run_id = y.run_id AND x.model_a = y.model_a AND x.model_b = y.model_b AND x.label = 1 - y.label
+    GROUP BY ALL
+)
+SELECT run_id, model_a, model_b, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+    avg(a) FILTER (label = 1) AS auc_a, avg(b) FILTER (label = 1) AS auc_b,
+    sqrt(var_samp(a - b) FILTER (label = 1) / positives + var_samp(a - b) FILTER (label = 0) / negatives) AS std_error,
+    abs(auc_a - auc_b) > 1.96 * std_error AS significant
+FROM placed
+GROUP BY run_id, model_a, model_b
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalsift.cluster import spread
-from signalsift.operators import profiling, sampling
+from signalsift.operators import dependence, profiling, sampling
 from signalsift.operators.columns import cast_label
 from signalsift.operators.features import feature_deviations, scaled_array, scaling_divisors
 from signalsift.plans.inputs import collisions, training_collisions, usable_collisions
@@ -47,3 +47,8 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates the classes: a floor for the models, and a check for leaks."""
     return profiling.feature_separation(spread(usable_collisions(spark, data_dir), KEY))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and the rank correlation of each two features within each class, to find redundant ones."""
+    return dependence.correlations(spread(usable_collisions(spark, data_dir), KEY))

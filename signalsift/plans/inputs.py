@@ -21,3 +21,8 @@ def usable_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_collisions(spark: SparkSession, data_dir: str) -> TrainingTable:
     """The same rows, counted, with the number of the others logged."""
     return read_training_table(spark, table_path(data_dir, "collisions"), FEATURES)
+
+
+def saved_model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The linear models and the tree nodes."""
+    return load_table(spark, data_dir, "linear_models"), load_table(spark, data_dir, "tree_nodes")

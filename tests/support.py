@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB, and slow but obvious versions of the measures."""
 
+import hashlib
 import math
 from datetime import datetime
 from functools import partial
@@ -72,6 +73,11 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def keyed_draw(purpose, key):
+    """A row's draw for a purpose, from its definition."""
+    return int(hashlib.md5(f"{purpose}:42:{key}".encode()).hexdigest()[:8], 16) / 2**32
+
+
 def pairwise_auc(labels, scores):
     """ROC AUC from its definition, by comparing every signal row with every background row."""
     labels, scores = np.asarray(labels), np.asarray(scores)

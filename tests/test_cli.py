@@ -1,3 +1,4 @@
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -62,7 +63,9 @@ def test_a_query_can_be_saved(spark, small_data, tmp_path):
 def test_scaling_trials_run_on_one_cluster_after_another(small_data, tmp_path):
     settings = "--run-id r1 --masters local[1] local[2] --fractions 0.2 0.4 --partitions 2 --trees 1".split()
     command = [sys.executable, "-m", "signalsift", "scaling", f"{small_data}/collisions.parquet", tmp_path, *settings]
-    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600, capture_output=True)
+    session = f"--conf spark.ui.enabled=false --conf spark.checkpoint.dir={tmp_path / 'shared'} pyspark-shell"
+    variables = {**os.environ, "PYSPARK_SUBMIT_ARGS": session}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=variables, check=True, timeout=600, capture_output=True)
     report = pd.read_csv(only_csv(tmp_path / "reports" / "scaling_results_r1"))
     assert report[["experiment", "master", "sample_fraction"]].values.tolist() == [
         ["strong", "local[1]", 0.1],
