@@ -2,7 +2,6 @@
 
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 
@@ -16,7 +15,8 @@ HINTS = {
         "ad ads adsense advert advertisement advertising alert aside banner breadcrumb breadcrumbs byline consent "
         "cookie cookies copyright complementary contentinfo dialog disclaimer foot footer gdpr legal login menu meta "
         "modal nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended related "
-        "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget"
+        "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
+        "widget"
     ),
     "form": "form",
     "header": "head header masthead",
@@ -41,15 +41,14 @@ def _node_table(trees: list[list[Node]]) -> np.ndarray:
     """One row of numbers per node of all pages."""
     rows, described = [], {}
     for page, nodes in enumerate(trees):
-        first, alike = len(rows), Counter((node.parent, node.tag, node.attributes) for node in nodes if not node.text)
+        first = len(rows)
         for node in nodes:
             markup = node.tag, node.attributes
             if markup not in described:
-                described[markup] = zlib.crc32(node.tag.encode()), _hint(*markup)
-            tag, hint = described[markup]
-            own = (_NO_HINT, 0) if node.text or not node.depth else (hint, alike[node.parent, *markup])
-            parent = first + node.parent if node.depth else -1
-            rows.append((page, parent, node.depth, tag, *own, len(node.text), node.link_chars, node.controls))
+                described[markup] = zlib.crc32(node.tag.encode()), _hint(*markup), len(described)
+            tag, hint, number = described[markup]
+            parent, hint = first + node.parent if node.depth else -1, _NO_HINT if node.text else hint
+            rows.append((page, parent, node.depth, tag, hint, number, len(node.text), node.link_chars, node.controls))
     return np.array(rows, np.int64)
 
 
@@ -84,46 +83,67 @@ class _Shape:
         return np.select(cases, range(4), 4)
 
 
+def _headline(shape: _Shape, tag: np.ndarray, merit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the ``h1`` or ``h2`` of its page with the most merit, and whether there is one."""
+    is_first, is_second = tag == zlib.crc32(b"h1"), tag == zlib.crc32(b"h2")
+    scores = np.where(is_first | is_second, merit + 3 * is_first, -np.inf)
+    best = shape.best(scores)
+    return best, np.isfinite(scores[best])
+
+
 def page_forest(trees: list[list[Node]]) -> Forest:
     """The trees of several pages with the features of their nodes, which depend on a node's own page alone."""
-    page, parent, depth, tag, hint, alike, own_chars, own_links, controls = _node_table(trees).T
+    page, parent, depth, tag, hint, markup, own_chars, own_links, controls = _node_table(trees).T
     shape, is_text = _Shape(page, parent), own_chars > 0
-    chars, blocks = shape.below(own_chars), shape.below(is_text)
-    link_share = np.digitize(shape.below(own_links) / np.maximum(chars, 1), [0.01, 0.2, 0.45, 0.75])
-    is_card = (alike > 1) & (blocks > 1)
-
-    # Two landmarks: the element whose paragraphs hold most of the unsuspicious prose, and the likeliest headline.
+    chars, blocks, above = shape.below(own_chars), shape.below(is_text), np.where(depth, parent, shape.number)
+    inside = [shape.above(hint == kind) > 0 for kind in range(_NO_HINT)]
+    # Cards are siblings of the same markup and as many blocks, as comments and teasers are.
+    _, kind, alike = np.unique((above << 32) + (markup << 8) + blocks % 256, return_inverse=True, return_counts=True)
+    is_card = (alike[kind] > 1) & (blocks > 1)
+    in_card = shape.above(is_card) > 0
+
+    # Text under a suspicious name hardly counts, so that an advert does not colour the section that it stands in.
     suspicion = np.minimum(shape.above(hint <= _FORM), 3)
-    prose = (own_chars - own_links) * 256 ** (3 - suspicion)
-    holder = np.where((blocks[parent] == 1) & (depth > 1), parent[parent], parent)
-    core = shape.best(np.bincount(holder[is_text], prose[is_text], len(page)))
-    is_headline = ~is_text & (chars > 0) & np.isin(tag, [zlib.crc32(b"h1"), zlib.crc32(b"h2")])
-    is_main = tag == zlib.crc32(b"h1")
-    in_header, in_content = shape.above(hint == _HEADER) > 0, shape.above(hint == _CONTENT) > 0
-    headline = shape.best(is_headline * (30 - 6 * suspicion + 2 * is_main - 3 * (in_header & ~in_content) - link_share))
-    to_core, to_headline = shape.relation(core), np.where(is_headline[headline], shape.relation(headline), 5)
-    story = shape.best(depth * ((to_headline == 1) & (blocks > 1) & (hint != _HEADER)))
-    to_story = np.where(depth[story] > 0, shape.relation(story), 5)
+    trust = 256 ** (3 - suspicion)
+    links = shape.below(trust * own_links) / np.maximum(shape.below(trust * own_chars), 1)
+    link_share = np.digitize(links, [0.01, 0.2, 0.45, 0.75])
+    prose = (own_chars - own_links) * trust * np.where(in_card, 1, 4)
+    prose_below = shape.below(prose)
+    prose_share = np.digitize(prose_below / np.maximum(prose_below[shape.roots][page], 1), [0.02, 0.1, 0.3, 0.6, 0.9])
+
+    # Three landmarks: the likeliest headline, the element that it heads, and the one with most prose in paragraphs.
+    holder = np.where((blocks[above] == 1) | (hint[above] == _HEADER), above[above], above)
+    is_site_name = (inside[_HEADER] & ~inside[_CONTENT]) | (link_share > 3)
+    merit = np.digitize(chars, [15, 30]) + np.minimum(prose_share[holder], 3) - 6 * suspicion - 5 * is_site_name
+    headline, has_headline = _headline(shape, tag, np.where(is_text | (chars == 0), -np.inf, merit))
+    to_headline = np.where(has_headline, shape.relation(headline), 5)
+    to_story = np.where(has_headline, shape.relation(holder[headline]), 5)
+    near_headline = np.where((to_story == 3) & (to_headline > 0), 4, 1)
+    to_core = shape.relation(shape.best(np.bincount(holder, prose * near_headline, len(page))))
 
     beside_core = (to_core != 1) & (to_core != 2)
-    surroundings = sum((shape.above(hint == kind) > 0) << kind for kind in range(_NO_HINT))
-    prose_below = shape.below(prose)
+    suspected = 2 * (shape.above((hint <= _FORM) & beside_core) > 0) + (shape.above(hint < _FORM) > 0)
+    story_is_page = blocks[holder[headline]] == blocks[shape.roots][page]
     columns = [
         tag,
         hint,
-        surroundings,
-        2 * (shape.above((hint <= _FORM) & beside_core) > 0) + (shape.above(hint < _FORM) > 0),
-        2 * in_content + (suspicion > 0),
+        sum(flags << place for place, flags in enumerate(inside)),
+        suspected,
+        2 * inside[_CONTENT] + (suspected > 0),
+        2 * inside[_CONTENT] + inside[_CONTENT][headline],
         link_share,
-        link_share[parent] * (depth > 0),
-        np.digitize(chars, [1, 20, 60, 160, 500]),
+        link_share[above],
+        np.digitize(chars, [1, 20, 60, 160, 300, 600]),
         np.digitize(blocks, [1, 2, 3, 6]),
-        np.digitize(prose_below / np.maximum(prose_below[shape.roots][page], 1), [0.01, 0.1, 0.3, 0.6, 0.9]),
+        prose_share,
         to_core,
-        to_headline,
-        to_story,
+        6 * (suspected > 0) + to_headline,
+        6 * story_is_page + to_story,
+        6 * (suspected > 0) + to_story,
         6 * to_core + to_story,
-        2 * is_card + (shape.above(is_card) > 0),
+        4 * inside[_CONTENT] + 2 * is_card + in_card,
+        4 * (to_story == 3) + 2 * is_card + in_card,
+        2 * is_card + (shape.below(np.isin(tag, [zlib.crc32(b"h2"), zlib.crc32(b"h3")])) > 0),
         shape.below(controls) > 0,
     ]
     keys = (np.column_stack(columns) * len(columns) + np.arange(len(columns))) * 2 + is_text[:, None]

@@ -53,7 +53,8 @@ class _Page(Random):
 
     def notice(self, marked: bool = False) -> str:
         text = self.words(3, 35) + self.maybe(0.4, f' <a href="/">{self.words(1, 3)}</a>')
-        return self.part("notice", self.choice((text, f"<p>{text}</p>")) + self.maybe(0.2, "<button>ok</button>"), marked)
+        html = self.choice((text, f"<p>{text}</p>")) + self.maybe(0.2, "<button>ok</button>")
+        return self.part("notice", html, marked)
 
     def form(self) -> str:
         return f"<form>{self.choice(('<p>', '<h3>', ''))}{self.words(2, 25)}<input><button>go</button></form>"
@@ -64,7 +65,7 @@ class _Page(Random):
 
     def comments(self, marked: bool = False) -> str:
         tag, named = self.choice(("div", "div", "li", "article")), "" if self.marking == "none" else "comment"
-        by = self.choice(("<div>{}</div>", '<p><a href="/">{}</a></p>', "<b>{}</b>", "<h4>{}</h4>" if not named else ""))
+        by = self.choice(("<div>{}</div>", '<p><a href="/">{}</a></p>', "<b>{}</b>", "" if named else "<h4>{}</h4>"))
         cards = (
             f'<{tag} class="{named}">{by.format(self.words(1, 3))}<p>{self.words(3, 90)}</p></{tag}>'
             for _ in range(self.choice((1, 2, 3, 5, 14)))
@@ -93,34 +94,51 @@ class _Page(Random):
         return self.block(paragraph, 1, self.choice((6, longest, longest)))
 
     def article(self) -> str:
-        if self.random() < 0.04:
-            return self.maybe(0.5, self.part("article", ""))
         title = self.block(self.choice(("h1", "h1", "h1", "h2")), 2, 12) if self.random() < 0.85 else ""
         if self.random() < 0.2:
             title = f"<header>{title}{self.maybe(0.5, f'<p class=byline>{self.words(2, 6)}</p>')}</header>"
+        if self.random() < 0.05:
+            return title + self.block("span", 10, 150)
         paragraph, longest = self.choice(("p", "p", "p", "p", "div")), self.choice((25, 60, 120))
         around = self.choice(("{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>'))
-        body = "".join(
-            around.format("".join(self.passage(paragraph, longest) for _ in range(self.choice((1, 2, 3, 5, 9)))))
-            for _ in range(self.choice((1, 1, 2, 3)))
-        )
+        size, is_regular, body = self.choice((1, 2, 3)), self.random() < 0.15, ""
+        for _ in range(self.choice((2, 3, 6) if is_regular else (1, 1, 2, 3))):
+            if is_regular:
+                section = self.block("h2", 1, 6) + "".join(self.block(paragraph, 1, longest) for _ in range(size))
+            else:
+                section = "".join(self.passage(paragraph, longest) for _ in range(self.choice((1, 2, 3, 5, 9))))
+            body += around.format(section)
         extras = self.maybe(0.15, f"<div>{self.links(3)}</div>") + self.maybe(0.1, self.form())
         extras += self.maybe(0.1, self.part("footer", self.words(3, 15), True)) + self.maybe(0.15, self.comments(True))
-        return self.part("article", title + body + extras)
+        return title + body + extras
+
+    def header(self) -> str:
+        name = self.choice(('<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<h1>{}</h1>", "{}"))
+        motto = self.maybe(0.4, f"<p>{self.words(3, 14)}</p>")
+        return self.part("header", name.format(self.words(1, 3)) + motto + self.maybe(0.6, self.links(2)))
 
     def html(self) -> str:
-        site = self.choice(('<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<h1>{}</h1>", "{}")).format(self.words(1, 3))
-        top = self.maybe(0.6, self.part("header", site + self.maybe(0.4, f"<p>{self.words(3, 14)}</p>") + self.maybe(0.6, self.links(2))))
-        top += self.maybe(0.8, self.part("menu", self.links(2))) + self.maybe(0.5, self.notice())
-        middle = self.maybe(0.2, self.notice()) + self.article() + self.maybe(0.4, self.comments())
-        columns = [self.maybe(0.2, self.sidebar()), middle + self.maybe(0.15, self.form()), self.maybe(0.5, self.sidebar())]
+        if self.random() < 0.06:
+            bare = self.article() if self.random() < 0.6 else self.block(self.choice(("span", "p", "div")), 1, 80)
+            return self.choice((bare, self.part("article", bare)))
+        # Only a page that marks its parts can be seen to have no article.
+        story = "" if self.marking != "none" and self.random() < 0.04 else self.article()
+        story = self.part("article", story) if self.random() < 0.93 else story
+        top = self.maybe(0.6, self.header()) + self.maybe(0.8, self.part("menu", self.links(2)))
+        responses = self.maybe(0.4, self.comments()) + self.maybe(0.15, self.form())
+        middle = self.maybe(0.2, self.notice()) + story + responses
+        columns = [self.maybe(0.2, self.sidebar()), middle, self.maybe(0.5, self.sidebar())]
+        small_print = self.choice(("{}", "<p>{}</p>")).format(self.words(3, 35)) + self.maybe(0.5, self.links(2))
+        bottom = self.maybe(0.9, self.part("footer", small_print)) + self.maybe(0.2, self.notice())
         layout = self.choice(("flat", "flat", "wrapped", "wrapped", "table"))
-        if layout == "table":
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        elif layout == "wrapped":
+        if layout == "wrapped":
             columns[1] = self.part("wrapper", columns[1])
-        bottom = self.choice(("{}", "<p>{}</p>")).format(self.words(3, 35)) + self.maybe(0.5, self.links(2))
-        body = top + "".join(columns) + self.maybe(0.9, self.part("footer", bottom)) + self.maybe(0.2, self.notice())
+        elif layout == "table":
+            rows = ["".join(f"<td>{column}</td>" for column in columns)]
+            if self.random() < 0.5:
+                rows, top, bottom = [f"<td>{top}</td>", *rows, f"<td>{small_print}</td>"], "", ""
+            columns = ["<table>", *(f"<tr>{row}</tr>" for row in rows), "</table>"]
+        body = top + self.maybe(0.5, self.notice()) + "".join(columns) + bottom
         return self.choices((body, self.part("wrapper", body), f"<form>{body}</form>"), (12, 7, 1))[0]
 
 

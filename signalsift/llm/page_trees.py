@@ -31,7 +31,10 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""", re.IGNORECASE)
+_HIDDEN = re.compile(
+    r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True)

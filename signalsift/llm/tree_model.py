@@ -14,6 +14,10 @@ EDGE_KINDS = 16
 # The weights are one table: a row per feature, then a row per kind of edge and state of the parent.
 WEIGHTS_SHAPE = (FEATURES + EDGE_KINDS * STATES, STATES)
 
+STEP_SIZE = 0.3
+L2_PENALTY = 0.05
+MAX_GRADIENT = 10.0
+
 
 class Forest(NamedTuple):
     """Per node: its parent or -1, its depth, the kind of the edge above it, and a row of feature numbers."""
@@ -63,14 +67,16 @@ def likelihood_gradient(forest: Forest, states: np.ndarray, weights: np.ndarray)
     return gradient
 
 
-def improved(
-    weights: np.ndarray, examples: list[tuple[Forest, np.ndarray]], epochs: int, step: float = 0.3, penalty: float = 0.05
-) -> np.ndarray:
-    """The weights after some passes of AdaGrad over labelled forests, with an L2 penalty."""
-    weights, squares = weights.copy(), np.ones(WEIGHTS_SHAPE)
-    for _ in range(epochs):
+def improved(weights: np.ndarray, examples: list[tuple[Forest, np.ndarray]], epochs: int) -> np.ndarray:
+    """The weights after some passes of AdaGrad over labelled forests, averaged over the later half of the steps."""
+    weights, squares, mean = weights.copy(), np.ones(WEIGHTS_SHAPE), np.zeros(WEIGHTS_SHAPE)
+    for epoch in range(epochs):
         for forest, states in examples:
-            gradient = likelihood_gradient(forest, states, weights) - penalty * weights
+            gradient = likelihood_gradient(forest, states, weights) - L2_PENALTY * weights
+            # One misjudged subtree can have thousands of nodes, and must not outweigh all other steps.
+            gradient = gradient.clip(-MAX_GRADIENT, MAX_GRADIENT)
             squares += gradient**2
-            weights += step * gradient / np.sqrt(squares)
-    return weights
+            weights += STEP_SIZE * gradient / np.sqrt(squares)
+            if epoch >= epochs // 2:
+                mean += weights / (len(examples) * (epochs - epochs // 2))
+    return mean
