@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsift.llm.arrays import count_leading, let
-from signalsift.llm.frames import computed_once, named, text_of, unused_name, with_results
+from signalsift.llm.frames import computed_once, named, text_of, with_results
 from signalsift.llm.spans import Rule, find_spans, holds_any, no_spans, of_kind, replace_spans
+from signalsift.operators.joins import unused_name
 
 REACH = 300
 MARK = "[REDACTED]"

@@ -19,10 +19,11 @@ from pyspark.sql.types import DataType
 
 from signalsift.cluster import checkpointed
 from signalsift.llm.arrays import let, running, total
-from signalsift.llm.frames import computed_once, named, text_of, unused_name, with_results
+from signalsift.llm.frames import computed_once, named, text_of, with_results
 from signalsift.llm.spans import replace_spans
 from signalsift.llm.suffix_automaton import SuffixAutomaton
 from signalsift.llm.words import Words, split_words, text_function
+from signalsift.operators.joins import unused_name
 
 # The ellipsis counts as a word, so the two sides of a cut cannot join into a new match.
 MARK = "[…]"

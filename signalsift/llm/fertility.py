@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed
-from signalsift.llm.frames import computed_once, lookup, named, text_of
+from signalsift.llm.frames import computed_once, named, text_of
 from signalsift.llm.vocabularies import PIECE_BPE, Tokeniser, tokeniser_loader
 from signalsift.llm.words import Words, split_words, text_function
+from signalsift.operators.joins import lookup
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -149,7 +150,7 @@ def _fails_base_rules() -> Column:
 
 
 def _groups() -> dict[str, Column]:
-    """A document's groups, from the narrowest to the widest. Token counts in a class of length differ at most twofold."""
+    """A document's groups, from the narrowest on. Token counts in a class of length differ at most twofold."""
 
     def group(language: Column, length: Column) -> Column:
         return F.struct("script", language.cast("string").alias("language"), length.cast("int").alias("length"))

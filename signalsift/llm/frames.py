@@ -1,17 +1,12 @@
-"""Adding columns to a caller's table without disturbing it, and joins that survive a hot key."""
+"""Reading and adding columns of a caller's table, whatever else it holds."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed, shuffle_width
 from signalsift.functions.literals import quoted
 
-# A table is broadcast only if it measures at most this much as JSON. The result is the same either way.
-MAX_BROADCAST_BYTES = 8 << 20
-_SALTS_PER_PARTITION = 8
-
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots."""
@@ -28,15 +23,6 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` that none of the table's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{name}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value: later filters and projections cannot copy the expression."""
     return rows.withColumn(name, F.explode(F.array(value)))
@@ -46,28 +32,3 @@ def with_results(worked: DataFrame, original: DataFrame, results: Mapping[str, C
     """The original's columns and then the results, from a table that holds both. A result replaces its namesake."""
     kept = [named(column) for column in original.columns if column.lower() not in results]
     return worked.select(*kept, *(value.alias(name) for name, value in results.items()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table, and tell whether it may be sent to every executor."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column | None = None, how: str = "left") -> DataFrame:
-    """Join rows to a table with few rows per key, which is computed now.
-
-    A table that is small enough is broadcast. Otherwise each key's rows are salted by ``spread``, a value that
-    varies among them, and a table row is copied only to the salts at which its key occurs. Keys that cannot be
-    hot need no ``spread``.
-    """
-    table = checkpointed(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    if spread is None:
-        return rows.join(table.hint("merge"), key, how)
-    salt = unused_name(rows, "salt")
-    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(salts)))
-    copies = salted.select(key, salt).distinct().join(table.hint("merge"), key)
-    return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from signalsift.cluster import checkpointed
 from signalsift.functions.literals import constant
 from signalsift.llm.arrays import let, total
-from signalsift.llm.frames import computed_once, lookup, named, text_of, unused_name, with_results
+from signalsift.llm.frames import computed_once, named, text_of, with_results
 from signalsift.llm.language_model import UNKNOWN, TextModel, fit_text_model, text_evidence
+from signalsift.operators.joins import lookup, unused_name
 
 # Votes that the level above is worth in each prior.
 PARENT_VOTES = 2.0
@@ -85,30 +86,31 @@ def _summed(rows: DataFrame, keys: list[str], votes: Column, width: int) -> Data
 
 
 def _smoothed(votes: Column, own: Column, parent: Column) -> Column:
-    """A member's prior from the votes of its group and the prior above. Its own vote is left out, or would count twice."""
+    """A member's prior from its group's votes and the prior above. Its own vote would count twice, and is left out."""
     others = F.zip_with(votes, own, lambda whole, part: F.greatest(whole - part, F.lit(0.0)))
     return _shares(F.zip_with(others, parent, lambda vote, share: vote + PARENT_VOTES * share))
 
 
 def _host_priors(tally: DataFrame, languages: list[str], overall: list[float]) -> DataFrame:
-    """``host, votes, parent``. A host has one vote in its domain and a domain one in its suffix, whatever their size."""
+    """``host, votes, parent``. A host has one vote in its domain and a domain one in its suffix, however large."""
     width = len(languages)
     hosts = _summed(tally, ["host"], F.col("votes"), width).withColumn("domain", _domain(F.col("host")))
     domains = _summed(hosts, ["domain"], _shares(F.col("votes")), width)
     domains = checkpointed(domains.withColumn("suffix", F.regexp_extract("domain", r"\.([a-z][^.]*)$", 1)))
-    suffixes = _summed(domains, ["suffix"], _shares(F.col("votes")), width).toDF("suffix", "above")
+    suffixes = _summed(domains, ["suffix"], _shares(F.col("votes")), width).toDF("suffix", "suffix_votes")
 
     expected = {
         suffix: [share + EXPECTED_VOTES / PARENT_VOTES * (name == usual) for name, share in zip(languages, overall)]
         for usual, country_suffixes in COUNTRY_SUFFIXES.items()
         for suffix in country_suffixes
     }
-    top = F.coalesce(constant(expected, "map<string,array<double>>")[F.col("suffix")], constant(overall, "array<double>"))
+    of_country = constant(expected, "map<string,array<double>>")[F.col("suffix")]
+    top, own_vote = F.coalesce(of_country, constant(overall, "array<double>")), _shares(F.col("votes"))
     domains = lookup(domains, suffixes, "suffix", F.col("domain")).select(
-        "domain", F.col("votes").alias("above"), _smoothed(F.col("above"), _shares(F.col("votes")), top).alias("parent")
+        "domain", F.col("votes").alias("domain_votes"), _smoothed(F.col("suffix_votes"), own_vote, top).alias("prior")
     )
     return lookup(hosts, domains, "domain", F.col("host")).select(
-        "host", "votes", _smoothed(F.col("above"), _shares(F.col("votes")), F.col("parent")).alias("parent")
+        "host", "votes", _smoothed(F.col("domain_votes"), own_vote, F.col("prior")).alias("parent")
     )
 
 
@@ -155,7 +157,8 @@ def identify_languages(
         return computed_once(rows, evidence, text_evidence(docs.sparkSession, model, text))
 
     has_letters = F.col(evidence)["n_letters"] > 0
-    voters = with_evidence(located).where(has_letters).select(host, F.when(declared.isin(languages), declared), evidence)
+    known_tag = F.when(declared.isin(languages), declared)
+    voters = with_evidence(located).where(has_letters).select(host, known_tag, evidence)
     voters = voters.toDF("host", "declared", "evidence")
     tally = checkpointed(_summed(voters, ["host", "declared"], _text_votes(F.col("evidence")), width))
     by_declared = dict(_summed(tally, ["declared"], F.col("votes"), width).collect())
@@ -163,9 +166,9 @@ def identify_languages(
     overall = [vote / sum(votes) for vote in votes]
 
     sites = _host_priors(tally, languages, overall).select("host", F.struct("votes", "parent")).toDF(host, site)
-    # The text is left out of the salt, so that a salted join need not read it twice.
-    others = [named(name) for name in docs.columns if name != text_col]
-    placed = with_evidence(lookup(located, sites, host, F.to_json(F.struct(*others)) if others else text))
+    # Numbers such as ids make the salt where there are any, so that a salted join need not read the text twice.
+    numbers = [named(name) for name, kind in docs.dtypes if kind in ("int", "bigint")]
+    placed = with_evidence(lookup(located, sites, host, F.struct(address, *numbers) if numbers else text))
     from_text = _text_votes(F.col(evidence))
     from_host = _smoothed(F.col(site)["votes"], from_text, F.col(site)["parent"])
     declarations = constant(_declaration_chances(by_declared, languages), "map<string,array<double>>")

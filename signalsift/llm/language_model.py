@@ -15,6 +15,8 @@ from signalsift.llm.words import limit_batches, text_function
 UNKNOWN = "und"
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
+# A longer text is read whole but weighs only as much as one of this size, so that no single text defines a language.
+FULL_WEIGHT_LETTERS = 2_000
 _DRAWS = 1 << 40
 
 
@@ -46,9 +48,11 @@ def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         letters = _letter_table() if letters is None else letters
         features, bounds = _trigrams(letters, batch["text"].cast(pa.large_binary()).to_pylist())
-        offsets = np.repeat(batch["number"].to_numpy() * FEATURES, np.diff(bounds))
-        cells, counts = np.unique(offsets + features, return_counts=True)
-        yield pa.record_batch({"cell": cells, "count": counts})
+        sizes = np.diff(bounds)
+        offsets = np.repeat(batch["number"].to_numpy() * FEATURES, sizes)
+        cells, places = np.unique(offsets + features, return_inverse=True)
+        weights = np.repeat(FULL_WEIGHT_LETTERS / np.maximum(sizes, FULL_WEIGHT_LETTERS), sizes)
+        yield pa.record_batch({"cell": cells, "count": np.bincount(places, weights).astype(float)})
 
 
 def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000, max_languages: int = 200) -> TextModel:
@@ -71,7 +75,7 @@ def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000, max_lang
     seen = (
         sample.select(plan["number"].alias("number"), "text")
         .distinct()
-        .mapInArrow(_trigram_counts, "cell long, count long")
+        .mapInArrow(_trigram_counts, "cell long, count double")
         .groupBy("cell")
         .agg(F.sum("count").alias("count"))
         .toArrow()

@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from signalsift.cluster import checkpointed
 from signalsift.functions.literals import constant
 from signalsift.llm.arrays import let
-from signalsift.llm.frames import computed_once, lookup, named, text_of
+from signalsift.llm.frames import computed_once, named, text_of
 from signalsift.llm.licence_templates import PROPRIETARY, built_in_templates
+from signalsift.operators.joins import lookup
 
 # The licence under a licence file that resembles no template.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)^(?:un)?(?:licen[cs]e|copying|copyright)(?:-[\w.-]*|\.(?:txt|md|rst|lesser|lib))?$"
 # A passage is a notice if it has one of these, in lower case.
-NOTICE_WORDS = r"licen[cs]|copyright|rights reserved|public domain|redistribut|released under|creative commons|cc[ -]by|gpl"
+NOTICE_WORDS = (
+    r"licen[cs]|copyright|redistribut|gpl|cc[ -]by|cc0"
+    r"|rights\W++reserved|public\W++domain|released\W++under|creative\W++commons"
+)
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
@@ -39,7 +43,8 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
         wholes = F.array(together, F.when(is_licence_file, text).otherwise(together))
         return F.array_distinct(F.concat(paragraphs, wholes, F.filter(F.split(together, "\n"), about_licensing)))
 
-    return F.when(about_licensing(text), let(F.filter(F.split(text, _PARAGRAPH_BREAK), about_licensing), with_lines))
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), about_licensing)
+    return F.when(is_licence_file | about_licensing(text), let(paragraphs, with_lines))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -63,7 +68,8 @@ def _idf(licences: int, licences_with_term: Column) -> Column:
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], licences: int) -> DataFrame:
     """``term, idf, postings``: the templates that have each term, with its weight in their unit vectors."""
-    listed = constant([{"licence": name, "text": text} for name, text in templates], "array<struct<licence string, text string>>")
+    entries = [{"licence": name, "text": text} for name, text in templates]
+    listed = constant(entries, "array<struct<licence string, text string>>")
     rows = spark.range(1).select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
     weight = F.col("tf") * F.col("idf")
     return (
@@ -143,7 +149,8 @@ def scan_licences(
     """
     narrow = files.select(named(id_col), named(path_col).cast("string"), text_of(text_col)).toDF("id", "path", "text")
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    narrow = narrow.withColumn("is_licence_file", F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False)))
+    file_name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
+    narrow = narrow.withColumn("is_licence_file", file_name.rlike(_LICENCE_FILE))
     scanned = checkpointed(
         computed_once(narrow, "notices", _notices(F.col("text"), F.col("is_licence_file")))
         .withColumn("directory", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))

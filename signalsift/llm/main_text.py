@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed
-from signalsift.llm.frames import computed_once, text_of, unused_name, with_results
+from signalsift.llm.frames import computed_once, text_of, with_results
 from signalsift.llm.page_features import page_forest
 from signalsift.llm.page_layouts import layout_pages
 from signalsift.llm.page_trees import Node, page_tree
 from signalsift.llm.tree_model import WEIGHTS_SHAPE, improved, pair_marginals
 from signalsift.llm.words import text_function
+from signalsift.operators.joins import unused_name
 
 OUTSIDE, WRAPPER, CONTENT = range(3)
-PAGES_PER_TASK = 300
+PAGES_PER_TASK = 400
 PAGES_PER_STEP = 20
 
 

@@ -71,9 +71,8 @@ def _sequences(docs: DataFrame, vocabulary: str, max_length: int, id_col: str, t
     count = text_function(docs.sparkSession, "long", lambda: partial(_token_counts, load()))
     counted = checkpointed(docs.select(named(id_col).alias("id"), (count(text_of(text_col)) + 1).alias("tokens")))
     starts = F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(max_length))
-    return counted.select("id", "tokens", F.posexplode(starts).alias("piece", "token_start")).select(
-        "id", "piece", "token_start", F.least(F.col("tokens") - F.col("token_start"), F.lit(max_length)).alias("n_tokens")
-    )
+    pieces = counted.select("id", "tokens", F.posexplode(starts).alias("piece", "token_start"))
+    return pieces.withColumn("n_tokens", F.least(F.expr("tokens - token_start"), F.lit(max_length))).drop("tokens")
 
 
 def pack_batches(

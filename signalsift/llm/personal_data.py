@@ -14,17 +14,9 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed
 from signalsift.llm.arrays import count_leading, let, running, total
-from signalsift.llm.frames import (
-    computed_once,
-    fits_broadcast,
-    lookup,
-    named,
-    row_key,
-    text_of,
-    unused_name,
-    with_results,
-)
+from signalsift.llm.frames import computed_once, named, row_key, text_of, with_results
 from signalsift.llm.spans import Rule, byte_range, find_spans, no_spans, replace_spans
+from signalsift.operators.joins import fits_broadcast, lookup, unused_name
 
 MARK = "[PERSONAL]"
 CONTEXT_BYTES = 96
@@ -100,7 +92,8 @@ def _patterns(data: Column, span: Column) -> Column:
         phrase = F.array_join(F.slice(words, -size if side == "before" else 1, size), " ")
         return F.when(F.size(words) >= size, F.struct(F.lit(side).alias("side"), phrase.alias("phrase")))
 
-    patterns = let(sides, lambda s: F.array(*(pattern(s[side], side, n) for side in ("before", "after") for n in (1, 2))))
+    kinds = [(side, size) for side in ("before", "after") for size in (1, 2)]
+    patterns = let(sides, lambda words: F.array(*(pattern(words[side], side, size) for side, size in kinds)))
     return F.filter(patterns, lambda found: found.isNotNull())
 
 
@@ -125,11 +118,12 @@ def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def mention(data: Column, span: Column) -> Column:
         instance = F.xxhash64(F.lower(byte_range(data, span["byte_start"], span["byte_end"])))
         is_seed = span["kind"] != CANDIDATE_RULE.kind
-        patterns = _patterns(data, span)
-        return F.struct(span.alias("span"), instance.alias("instance"), is_seed.alias("seed"), patterns.alias("patterns"))
+        fields = {"span": span, "instance": instance, "seed": is_seed, "patterns": _patterns(data, span)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def mentions(text: Column) -> Column:
-        return let(text.cast("binary"), lambda data: F.transform(_seeds_and_candidates(text), lambda s: mention(data, s)))
+        spans = _seeds_and_candidates(text)
+        return let(text.cast("binary"), lambda data: F.transform(spans, lambda span: mention(data, span)))
 
     found = F.struct(row_key(id_col, text_col).alias("row"), let(text_of(text_col), mentions).alias("mentions"))
     return checkpointed(docs.select(F.inline(F.array(found))).select("row", F.inline("mentions")))
@@ -210,7 +204,8 @@ def _with_spans(docs: DataFrame, name: str, settings: Bootstrap, id_col: str, te
     )
     seeds = let(text_of(text_col), lambda text: find_spans(text, SEED_RULES))
     joined = lookup(docs.withColumn(key, row_key(id_col, text_col)), revealed, key)
-    return computed_once(joined, name, F.sort_array(F.concat(seeds, F.coalesce(learned, no_spans())))).drop(key, learned)
+    spans = F.sort_array(F.concat(seeds, F.coalesce(learned, no_spans())))
+    return computed_once(joined, name, spans).drop(key, learned)
 
 
 def find_personal_data(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from signalsift.cluster import checkpointed, shuffle_width
 from signalsift.functions.literals import constant
 from signalsift.llm.arrays import count_leading
-from signalsift.llm.frames import computed_once, unused_name
+from signalsift.llm.frames import computed_once
+from signalsift.operators.joins import unused_name
 
 # Bits of a hash that follow a sort key, so that the rows of one key can be shared by many tasks.
 SCATTER_BITS = 20

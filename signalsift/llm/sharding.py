@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from signalsift.cluster import map_concurrently
 from signalsift.functions.literals import constant
 from signalsift.llm.arrays import count_leading, let
-from signalsift.llm.frames import computed_once, named, unused_name, with_results
+from signalsift.llm.frames import computed_once, named, with_results
 from signalsift.llm.ranks import SCATTER_BITS, equal_count_cuts, with_rank
+from signalsift.operators.joins import unused_name
 
 MAX_DIMENSIONS = 6
 MAX_BITS = 12

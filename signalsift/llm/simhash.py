@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from signalsift.cluster import checkpointed
 from signalsift.functions.literals import constant
 from signalsift.llm.components import connected_components
-from signalsift.llm.frames import lookup, named, row_key, text_of, unused_name
+from signalsift.llm.frames import named, row_key, text_of
 from signalsift.llm.words import split_words, text_function
+from signalsift.operators.joins import lookup, unused_name
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -49,7 +50,8 @@ def _fingerprints(size: int, texts: list[bytes]) -> pa.Array:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(shingles))
     # Counting the values of each of the eight bytes takes fewer passes than counting 64 bits.
     cells, hash_bytes = text_no * 256, hashes.view(np.uint8).reshape(-1, 8).T
-    votes = [np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE for byte in hash_bytes]
+    tallies = (np.bincount(cells + byte, minlength=256 * len(texts)) for byte in hash_bytes)
+    votes = [tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies]
     majority = 2 * np.hstack(votes) > np.bincount(text_no, minlength=len(texts))[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
@@ -73,10 +75,10 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
     limit = max(bucket_size, 1 << radius)
     crowded, masks, levels = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = constant({str(mask): covering_masks(radius, mask) for mask in masks}, "map<string,array<long>>")
-        entries = crowded.select("fingerprint", F.explode(finer[F.col("mask").cast("string")]).alias("mask")).withColumn(
-            "bucket", F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
-        )
+        finer = {str(mask): sorted(set(covering_masks(radius, mask))) for mask in masks}
+        of_row = constant(finer, "map<string,array<long>>")[F.col("mask").cast("string")]
+        bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
+        entries = crowded.withColumn("mask", F.explode(of_row)).withColumn("bucket", bucket)
         too_full = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > limit))
         masks = [row.mask for row in too_full.select("bucket.mask").distinct().collect()]
         if masks:
@@ -133,7 +135,8 @@ def _classified(docs: DataFrame, shingle_words: int, radius: int, id_col: str, t
         docs.select(row_key(id_col, text_col).alias("key"), fingerprint(text_of(text_col)).alias("fingerprint"))
     )
     nulls_last = F.struct(F.col("key.id").isNull(), "key")
-    distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("best"), F.count("*").alias("rows")))
+    copies = F.min(nulls_last).alias("best"), F.count("*").alias("rows")
+    distinct = checkpointed(rows.groupBy("fingerprint").agg(*copies))
     members = (
         lookup(distinct, fingerprint_classes(distinct, radius), "fingerprint")
         .where(F.col("leader").isNotNull() | (F.col("rows") > 1))
