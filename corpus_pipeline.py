@@ -24,7 +24,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or without a clear language, and put the language found into ``lang``."""
-    rows = docs.select("text", "lang", "source", F.struct(*map(named, docs.columns)).alias("document"))
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct(*map(named, docs.columns)).alias("document"))
     kept = identify_languages(rows).where("kept")
     return kept.select(F.col("document").withField("lang", F.col("language")).alias("document")).select("document.*")
 
