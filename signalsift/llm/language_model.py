@@ -17,6 +17,8 @@ FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 # A longer text is read whole but weighs only as much as one of this size, so that no single text defines a language.
 FULL_WEIGHT_LETTERS = 2_000
+# The share of any text's trigrams that may be anything at all: names, loan words, code or an unseen subject.
+FOREIGN_SHARE = 0.2
 _DRAWS = 1 << 40
 
 
@@ -84,7 +86,7 @@ def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000, max_lang
     counts.flat[seen["cell"].to_numpy()] = seen["count"].to_numpy()
     novelty = np.count_nonzero(counts, axis=1, keepdims=True) + 1
     chances = (counts + novelty / FEATURES) / (counts.sum(axis=1, keepdims=True) + novelty)
-    return TextModel([*plans, UNKNOWN], np.log(chances))
+    return TextModel([*plans, UNKNOWN], np.log((1 - FOREIGN_SHARE) * chances + FOREIGN_SHARE / FEATURES))
 
 
 def _score(letters: np.ndarray, log_chances: np.ndarray, texts: list[bytes]) -> pa.Array:
