@@ -159,15 +159,17 @@ def decontaminate(
     """The same columns, with the matches of ``find_contamination`` cut out of the texts and marked.
 
     A document goes altogether if more than ``max_hit_share`` of its words match, since little would be left, or if
-    it holds more than ``max_item_share`` of one item's windows, since the answer is then likely to stand nearby.
-    With both at 1, every row stays. Rows without a match, null texts included, are never changed.
+    it has a match of full length and more than ``max_item_share`` of one item's windows, since the answer is then
+    likely to stand nearby. With both at 1, every row stays. Rows without a match, null texts included, are never
+    changed.
     """
     name = unused_name(docs, "matches")
     matches = F.col(name)
     mostly_own = _words_inside(matches["spans"]) <= max_hit_share * matches["n_words"]
+    quotes_item = (matches["longest_match"] >= limits.words) & (matches["item_share"] > max_item_share)
     return (
         _with_matches(docs, name, benchmark, limits, text_col)
-        .where(mostly_own & (matches["item_share"] <= max_item_share))
+        .where(mostly_own & ~quotes_item)
         .withColumn(text_col, replace_spans(named(text_col), matches["spans"], MARK))
         .drop(name)
     )

@@ -82,9 +82,9 @@ def test_matches_and_cuts_are_the_same_in_any_number_of_passes(spark, bytes_per_
 
 def test_a_passage_is_cut_out_but_a_document_with_most_of_an_item_or_little_else_goes(spark):
     passage = QUESTION[: QUESTION.index(" q12")]
-    docs = texts_table(spark, [PROSE, f"{PROSE} ({passage.upper()}) é", passage, f"{PROSE * 5} {QUESTION}"])
-    kept = decontaminate(docs, benchmark_of(spark, [(1, QUESTION)]))
-    assert [row.text for row in kept.collect()] == [PROSE, f"{PROSE} ({MARK}) é"]
+    docs = texts_table(spark, [PROSE, f"{PROSE} ({passage.upper()}) é", passage, f"{PROSE * 5} {QUESTION}", "A b c"])
+    kept = decontaminate(docs, benchmark_of(spark, [(1, QUESTION), (2, "B?")]))
+    assert [row.text for row in kept.collect()] == [PROSE, f"{PROSE} ({MARK}) é", f"A {MARK} c"]
 
 
 def test_the_report_on_the_stored_documents(spark, medium_data, stored_rows):
