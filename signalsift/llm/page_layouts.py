@@ -75,7 +75,10 @@ class _Page(Random):
     def block(self, tag: str, fewest: int, most: int) -> str:
         text, linked = self.words(fewest, most) + ".", self.maybe(0.15, " " + self.words(1, 4))
         self.blocks.append(text + linked)
-        return f'<{tag}>{text}<a href="/">{linked}</a></{tag}>'
+        html = f'{text}<a href="/">{linked}</a>'
+        if tag == "br":
+            return f"{html}<br>"
+        return f"<{tag}>{html}{'<br>' + self.block('br', 1, most) if self.random() < 0.03 else ''}</{tag}>"
 
     def passage(self, paragraph: str, longest: int) -> str:
         draw = self.random()
@@ -99,7 +102,7 @@ class _Page(Random):
             title = f"<header>{title}{self.maybe(0.5, f'<p class=byline>{self.words(2, 6)}</p>')}</header>"
         if self.random() < 0.05:
             return title + self.block("span", 10, 150)
-        paragraph, longest = self.choice(("p", "p", "p", "p", "div")), self.choice((25, 60, 120))
+        paragraph, longest = self.choice(("p",) * 6 + ("div", "br")), self.choice((25, 60, 120))
         around = self.choice(("{}", "{}", "{}", "<div>{}</div>", "<section>{}</section>", '<div class="text">{}</div>'))
         size, is_regular, body = self.choice((1, 2, 3)), self.random() < 0.15, ""
         for _ in range(self.choice((2, 3, 6) if is_regular else (1, 1, 2, 3))):

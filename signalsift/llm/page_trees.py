@@ -77,9 +77,7 @@ class _TreeBuilder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in CONTROLS:
             self.nodes[self.open[-1][1]].controls += 1
-        if tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        if tag in ("br", "hr"):
             self.end_block()
         if tag in VOID or (tag in UNREAD and attributes.endswith("/")):
             return
@@ -115,7 +113,7 @@ class _TreeBuilder:
 def page_tree(html: str) -> list[Node]:
     """The nodes of a page, without scripts, styles, comments, controls and hidden elements.
 
-    Character references are decoded and each run of white space in a block, or ``<br>``, becomes one space. Missing
+    Entities are decoded, each run of white space in a block becomes one space, and ``<br>`` ends a block. Missing
     end tags are supplied and stray ones ignored.
     """
     builder, read = _TreeBuilder(), 0

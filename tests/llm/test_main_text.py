@@ -36,6 +36,7 @@ LAYOUTS = {
     f'<form><p>{NOTICE}</p><input></form><section class="comments"><article><p>{OPINION}</article></section></article>',
     "wrapped": f'<form><div class="page has-sidebar"><nav>{MENU}</nav><div class="entry tag-ads">{STORY}</div></form>',
     "bare": f"<body>{MENU}{STORY}<footer>{NOTICE}</footer>",
+    "line breaks": f"<div>{MENU}</div><div>{'<br>'.join(TEXT.splitlines())}</div><div class=foot>{NOTICE}</div>",
     "alone": STORY,
 }
 
@@ -72,7 +73,7 @@ def test_marginals_and_gradient_equal_sums_over_all_states():
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a&amp;lt; &#x1F600;&eacute;\n\t <b>b</b>c<br>d</p>", ["a&lt; 😀é bc d"]),
+        ("<p>a&amp;lt; &#x1F600;&eacute;\n\t <b>b</b>c<br>d</p>", ["a&lt; 😀é bc", "d"]),
         ('<title>t</title><script>x="</p><p>"</script><STYLE>p{}</STYLE><!-- <p>no -->yes', ["yes"]),
         ("<p><b>1<br><p>2</b></i></div><ul><li>3<li>4</ul>5<hr>6", list("123456")),
         ('<p title="a > b">1 < 2 <3</p><svg/><p hidden>no<p>on<i style="display: none">no</i>', ["1 < 2 <3", "on"]),
