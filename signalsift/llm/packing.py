@@ -1,7 +1,7 @@
 """Training batches from length buckets whose boundaries minimise the padding of the whole corpus.
 
-Only token counts are shuffled. Their histogram has at most one row per possible length, which is all that the
-driver needs in order to find the best boundaries exactly.
+Only token counts are shuffled. Their histogram has at most one row per possible length, and is all that has to be
+collected in order to find the best boundaries exactly.
 """
 
 from collections import deque

@@ -29,7 +29,7 @@ def equal_count_cuts(rows: DataFrame, value: Column, parts: int) -> tuple[list[C
     """Cut the non-null values, of any sortable type, into parts of about equal counts; also count them.
 
     A value belongs to the part in which its middle row falls, so parts beside a frequent value stay empty and get
-    no cut. The driver receives one row per part and one per shuffle partition.
+    no cut. Only one row per part and one per shuffle partition are collected.
     """
     counts = rows.groupBy(value.alias("value")).count().where(F.col("value").isNotNull())
     ranged = checkpointed(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))

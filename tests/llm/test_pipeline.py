@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from signalsift.llm.__main__ import main
 from tests.llm.corpus import ODD_ROWS, document, with_clashing_columns
 
 
@@ -47,3 +48,8 @@ def test_each_stage_acts_on_what_is_planted_for_it_and_leaves_clean_documents_al
 
 def test_an_empty_corpus_gives_empty_stages(spark, small_data, tmp_path):
     assert all(kept.empty for kept in run_on(spark, [], small_data, tmp_path).values())
+
+
+def test_a_plan_runs_from_the_command_line(spark, small_data, tmp_path):
+    main(["benchmark_contamination", small_data, str(tmp_path / "result")])
+    assert len(pd.read_parquet(tmp_path / "result")) == 200
