@@ -1,7 +1,7 @@
 """Listing and reading files on the executors, for what Spark's own file sources cannot do.
 
 Those sources pass over empty files and names that begin with ``_`` or ``.``, cannot open a name with a colon, and
-take their files as a list on the driver. Here a listing is a DataFrame. Files are reached through Arrow's file
+take their files as a list in the plan. Here a listing is a DataFrame. Files are reached through Arrow's file
 systems, which know local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
