@@ -40,6 +40,7 @@ from signalsift.streaming.sinks import StreamOutput
 Arguments = argparse.Namespace
 
 ROWS_SHOWN = 40
+INBOX_CHECK_SECONDS = 600
 
 # Every plan that needs nothing but a data folder.
 QUERIES = {
@@ -51,6 +52,10 @@ QUERIES = {
     and "data_dir" in inspect.signature(plan).parameters
 }
 
+_FILE_STREAMS = {
+    "ingest": (jobs.ingest_lines, watch_deliveries),
+    "best-runs": (jobs.track_best_runs, watch_metric_folder),
+}
 _TRACKERS = {
     "class-balance": (jobs.track_class_balance, schema.COLLISION_SCHEMA),
     "f1": (jobs.track_f1, schema.PREDICTION_SCHEMA),
@@ -149,10 +154,12 @@ def _query(args: Arguments) -> DataFrame:
 def _stream(args: Arguments) -> None:
     """Follow a folder of arriving files, resuming from saved progress."""
     spark, output = _connect(args), StreamOutput(args.root, args.interval)
-    if args.name == "ingest":
-        query = jobs.ingest_lines(watch_deliveries(spark, args.inbox, args.files_per_batch), output)
-    elif args.name == "best-runs":
-        query = jobs.track_best_runs(watch_metric_folder(spark, args.inbox, args.files_per_batch), output)
+    job, watch = _FILE_STREAMS.get(args.name, (None, None))
+    if job:
+        query = job(watch(spark, args.inbox, args.files_per_batch), output)
+        # Watching anew raises if a file has arrived meanwhile that the stream cannot take.
+        while not query.awaitTermination(INBOX_CHECK_SECONDS):
+            watch(spark, args.inbox)
     elif args.name == "score":
         if not args.linear_models:
             raise SystemExit("the score stream needs --linear-models")
@@ -230,7 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("query", _query, "data_dir", names=sorted(QUERIES))
     sub.add_argument("--save", help="also write the whole result to this new Parquet folder")
 
-    sub = command("stream", _stream, "inbox", "root", names=["ingest", "score", "best-runs", *_TRACKERS])
+    sub = command("stream", _stream, "inbox", "root", names=[*_FILE_STREAMS, "score", *_TRACKERS])
     sub.add_argument("--interval", help="such as '1 minute'; without it, work off what has arrived and end")
     sub.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     sub.add_argument("--linear-models", help="the linear model table of the score stream")

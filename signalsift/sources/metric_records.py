@@ -42,14 +42,20 @@ def write_metrics(records: DataFrame, path: str) -> DataFrame:
 
 
 def as_metric_files(text: DataFrame, folder: str) -> DataFrame:
-    """A batch or streaming text scan of a folder as ``file_path, written_at, body``, without awkward names."""
-    return text.where(~is_awkward(unescaped(F.col("_metadata.file_name")))).select(
+    """A batch or streaming text scan of a folder as ``file_path, written_at, body``."""
+    return text.select(
         relative_path("_metadata.file_path", files.depth(text.sparkSession, folder)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
 
 
+def _scanned(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
+    """The JSON files that Spark's own text source can read, each as one row or as a row per line."""
+    text = spark.read.text(folder, wholetext=whole_files, **JSON_FILES)
+    return as_metric_files(text.where(~is_awkward(unescaped(F.col("_metadata.file_name")))), folder)
+
+
 def list_metric_files(spark: SparkSession, folder: str) -> DataFrame:
     """A listing, with ``file_name``, of the ``*.json`` files under a folder."""
     listing = list_files(spark, folder).withColumn("file_name", last_step("file_path"))
@@ -60,8 +66,7 @@ def read_metric_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path, written_at, body`` of all ``*.json`` files under a folder, with paths relative to it."""
     # Spark does not scan empty files either, and a crash leaves just such files behind.
     passed_over = list_metric_files(spark, folder).where(is_awkward(F.col("file_name")) | (F.col("size") == 0))
-    scanned = as_metric_files(spark.read.text(folder, wholetext=True, **JSON_FILES), folder)
-    return scanned.union(read_listed_bodies(passed_over))
+    return _scanned(spark, folder, whole_files=True).union(read_listed_bodies(passed_over))
 
 
 def parse_metric_files(metric_files: DataFrame) -> DataFrame:
@@ -97,4 +102,4 @@ def read_metrics(spark: SparkSession, folder: str, multiline: bool = True) -> Da
         return parse_metric_files(read_metric_folder(spark, folder))
     awkward = read_listed_bodies(list_metric_files(spark, folder).where(is_awkward(F.col("file_name"))))
     lines = awkward.withColumn("body", F.explode(F.regexp_extract_all("body", F.lit(r"[^\r\n]+"), 0)))
-    return parse_metric_files(as_metric_files(spark.read.text(folder, **JSON_FILES), folder).union(lines))
+    return parse_metric_files(_scanned(spark, folder, whole_files=False).union(lines))
