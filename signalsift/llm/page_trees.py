@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# No character has such a number, and Python refuses to parse thousands of digits.
+_HUGE_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDDEN = re.compile(
     r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none|visibility:\s*hidden""",
     re.IGNORECASE,
@@ -62,7 +64,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         _, _, unread, in_link = self.open[-1]
         if not unread:
-            self.pieces.append(unescape(text))
+            self.pieces.append(unescape(_HUGE_NUMBER.sub("\ufffd", text)) if "&" in text else text)
             if in_link:
                 self.link_chars += len(self.pieces[-1].strip())
 

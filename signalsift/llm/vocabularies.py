@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 
@@ -22,6 +23,8 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 
 # How byte-level vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokeniser's own matcher overflows its stack on about a million blanks in a row.
+_SAFE_RUN = 500_000
 
 
 class Tokeniser(NamedTuple):
@@ -65,7 +68,14 @@ def _from_ranks(content: bytes) -> Tokeniser:
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     is_broken = np.zeros(max(ranks.values()) + 1, bool)
     is_broken[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-    return Tokeniser(encoding.encode_ordinary, b"", is_broken)
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _SAFE_RUN:
+            return encoding.encode_ordinary(text)
+        unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in unsplit.encode_ordinary(piece)]
+
+    return Tokeniser(encode, b"", is_broken)
 
 
 def tokeniser_loader(vocabulary: str) -> Callable[[], Tokeniser]:

@@ -79,8 +79,9 @@ def test_marginals_and_gradient_equal_sums_over_all_states():
         ('<p title="a > b">1 < 2 <3</p><svg/><p hidden>no<p>on<i style="display: none">no</i>', ["1 < 2 <3", "on"]),
         ('<p title="the hidden valley">seen <button><div>no</div></button>too<script>cut off', ["seen too"]),
         ("<div>" * 20_000 + "deep<a href='", ["deep"]),
+        (f"&#{'9' * 5_000};", ["\ufffd"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_markup_becomes_text_blocks(markup, blocks):
     assert [node.text for node in page_tree(markup) if node.text] == blocks

@@ -36,6 +36,12 @@ def test_counting_by_pieces_equals_encoding_whole_texts(stored_rows, vocabulary)
     assert list(tokeniser.count([text.encode() for text in texts])) == whole
 
 
+def test_huge_texts_are_cut_by_the_same_pattern_even_if_they_are_all_blanks():
+    tokeniser = tokeniser_loader(BYTE_BPE)()
+    assert tokeniser.encode(" it's  42é" * 60_000) == tokeniser.encode(" it's  42é") * 60_000
+    assert list(tokeniser.count([b"\n" * 2_000_000])) == [1_000_000]
+
+
 def test_every_token_is_packed_once_into_full_batches_of_optimal_buckets(spark, medium_data, stored_rows):
     packed = plans.pack_documents(spark, medium_data).toPandas().sort_values(["batch_id", "slot"])
     encode = tokeniser_loader(BYTE_BPE)().encode
