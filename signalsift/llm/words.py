@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Working arrays take some twenty times the bytes of their texts.
-BATCH_BYTES = 4 << 20
+# Working arrays take some fifty times the bytes of their texts.
+BATCH_BYTES = 1 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session has chosen a limit of its own."""
+    """Have Spark send Python about a megabyte at a time, unless the session has chosen a limit of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
