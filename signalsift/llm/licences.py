@@ -15,10 +15,12 @@ from signalsift.functions.literals import constant
 from signalsift.llm.arrays import let
 from signalsift.llm.frames import computed_once, named, text_of
 from signalsift.llm.licence_templates import PROPRIETARY, built_in_templates
-from signalsift.operators.joins import lookup
+from signalsift.operators.joins import fits_broadcast, lookup
 
 # The licence under a licence file that resembles no template.
 UNRECOGNISED = "NOASSERTION"
+# The templates' index, which does not grow with the files, is broadcast up to this size as JSON.
+MAX_INDEX_BYTES = 128 << 20
 
 _LICENCE_FILE = r"(?i)^(?:un)?(?:licen[cs]e|copying|copyright)(?:-[\w.-]*|\.(?:txt|md|rst|lesser|lib))?$"
 # A passage is a notice if it has one of these, in lower case.
@@ -70,7 +72,9 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], l
     """``term, idf, postings``: the templates that have each term, with its weight in their unit vectors."""
     entries = [{"licence": name, "text": text} for name, text in templates]
     listed = constant(entries, "array<struct<licence string, text string>>")
-    rows = spark.range(1).select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
+    # The templates are a parameter that the caller holds in memory, and not worth a shuffle.
+    one_task = spark.range(1).coalesce(1)
+    rows = one_task.select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
     weight = F.col("tf") * F.col("idf")
     return (
         _term_frequencies(rows, "template", "licence")
@@ -85,8 +89,8 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     """``notice, match`` for the rows of ``notice, text`` that resemble a template. A better match sorts higher."""
     licences = len({licence for licence, _ in templates})
     distinct = notices.dropDuplicates(["notice"])
-    # The index is as large as the templates, which the caller holds in memory; it does not grow with the files.
-    index = F.broadcast(checkpointed(_template_index(notices.sparkSession, templates, licences)))
+    index = checkpointed(_template_index(notices.sparkSession, templates, licences))
+    index = F.broadcast(index) if fits_broadcast(index, MAX_INDEX_BYTES) else index
     weight = F.col("tf") * F.coalesce("idf", _idf(licences, F.lit(1)))
     known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
     vectors = (
