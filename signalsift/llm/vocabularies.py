@@ -16,8 +16,6 @@ import regex
 import sentencepiece
 import tiktoken
 
-from signalsift.llm.words import end_to_end, pieces_of
-
 PIECE_BPE = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.tiktoken"
 
@@ -40,19 +38,8 @@ class Tokeniser(NamedTuple):
         return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        """Each text's exact number of tokens.
-
-        No token reaches across the start of a lone space, so texts are cut there and equal pieces encoded once.
-        """
-        data, offsets = end_to_end([text and self.lead + text for text in texts])
-        values = np.frombuffer(data, np.uint8)
-        spaces = np.flatnonzero(values == ord(" "))
-        before, after = values[spaces - 1], values[spaces + 1]
-        lone = spaces[(before > 32) & (before < 127) & (after > 32)]
-        edges = np.sort(np.concatenate([lone, offsets - 1, offsets]))
-        pieces = pieces_of(data, edges).dictionary_encode()
-        so_far = np.concatenate([[0], self.encode_all(pieces.dictionary)[1][pieces.indices.to_numpy()].cumsum()])
-        return so_far[np.searchsorted(edges, offsets[1:] - 1)] - so_far[np.searchsorted(edges, offsets[:-1])]
+        """Each whole text's number of tokens."""
+        return np.array([len(self.encode((self.lead + text).decode())) for text in texts], np.int64)
 
 
 def _from_pieces(content: bytes) -> Tokeniser:

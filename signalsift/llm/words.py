@@ -37,12 +37,12 @@ def text_function(
     return over_texts
 
 
-def end_to_end(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+def _end_to_end(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
     """The texts with a line break around each, and the offset at which each begins, followed by the total length."""
     return b"\n".join([b"", *texts, b""]), np.cumsum([1, *(len(text) + 1 for text in texts)])
 
 
-def pieces_of(data: bytes, edges: np.ndarray) -> pa.Array:
+def _pieces_of(data: bytes, edges: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive offsets, without a copy."""
     offsets = edges.astype(np.int64) if len(edges) else np.zeros(1, np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -59,10 +59,10 @@ class Words(NamedTuple):
 
 def split_words(texts: list[bytes], separators: bytes = WHITE_SPACE) -> Words:
     """The runs of bytes other than the ASCII ``separators``, with each run's text and its offset there."""
-    data, offsets = end_to_end(texts)
+    data, offsets = _end_to_end(texts)
     in_word = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     bounds = np.searchsorted(edges[::2], offsets)
     text_no = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    values = pieces_of(data, edges).take(np.arange(0, len(edges), 2))
+    values = _pieces_of(data, edges).take(np.arange(0, len(edges), 2))
     return Words(values, bounds, text_no, edges[::2] - offsets[text_no])

@@ -1,8 +1,11 @@
+import os
 import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
+import sentencepiece
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,13 +30,19 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
 
 
 @pytest.mark.parametrize("vocabulary", [BYTE_BPE, PIECE_BPE])
-def test_counting_by_pieces_equals_encoding_whole_texts(stored_rows, vocabulary):
+def test_counts_equal_those_of_the_plain_tokenisers(stored_rows, vocabulary):
     rng, tokeniser = random.Random(5), tokeniser_loader(vocabulary)()
     parts = [" ", " ", "  ", "\n", "\t", " ", " ", "the", "'s", "42", "é", "😀", "!", "▁", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5_000)]
     texts += [row["text"] or "" for row in ODD_ROWS + stored_rows[:100]]
-    whole = [len(tokeniser.encode(tokeniser.lead.decode() + text)) for text in texts]
-    assert list(tokeniser.count([text.encode() for text in texts])) == whole
+    folder = os.environ["TOKENIZER_DIR"]
+    if vocabulary == PIECE_BPE:
+        encoded = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{vocabulary}").encode(texts)
+    else:
+        plain = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+        plain.encode_special_tokens = True
+        encoded = [plain.encode(text, add_special_tokens=False) for text in texts]
+    assert list(tokeniser.count([text.encode() for text in texts])) == list(map(len, encoded))
 
 
 def test_huge_texts_are_cut_by_the_same_pattern_even_if_they_are_all_blanks():
