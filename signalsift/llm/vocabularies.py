@@ -26,15 +26,19 @@ _SAFE_RUN = 500_000
 
 
 class Tokeniser(NamedTuple):
-    """``encode`` takes a text with ``lead`` put before it. ``is_fallback`` marks the tokens that are raw bytes."""
+    """Texts are encoded with ``lead`` put before them. ``is_fallback`` marks the tokens that are raw bytes."""
 
-    encode: Callable[[str], list[int]]
+    encode_batch: Callable[[list[str]], list[list[int]]]
     lead: bytes
     is_fallback: np.ndarray
 
+    def encode(self, text: str) -> list[int]:
+        """The tokens of one text."""
+        return self.encode_batch([text])[0]
+
     def encode_all(self, pieces: pa.Array, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all the UTF-8 pieces in a row, and how many belong to each."""
-        encoded = [self.encode(prefix + piece.decode()) for piece in pieces.to_numpy(zero_copy_only=False)]
+        encoded = self.encode_batch([prefix + piece.decode() for piece in pieces.to_numpy(zero_copy_only=False)])
         return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
 
     def count(self, texts: list[bytes]) -> np.ndarray:
@@ -46,7 +50,7 @@ def _from_pieces(content: bytes) -> Tokeniser:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     is_byte = np.array([model.is_byte(token) for token in range(model.vocab_size())])
     # The model puts a space before whatever it is given.
-    return Tokeniser(lambda text: model.encode(text[1:]), b" ", is_byte)
+    return Tokeniser(lambda texts: model.encode([text[1:] for text in texts], num_threads=1), b" ", is_byte)
 
 
 def _from_ranks(content: bytes) -> Tokeniser:
@@ -62,7 +66,7 @@ def _from_ranks(content: bytes) -> Tokeniser:
         unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in unsplit.encode_ordinary(piece)]
 
-    return Tokeniser(encode, b"", is_broken)
+    return Tokeniser(lambda texts: list(map(encode, texts)), b"", is_broken)
 
 
 def tokeniser_loader(vocabulary: str) -> Callable[[], Tokeniser]:
