@@ -1,19 +1,20 @@
 """Training batches from length buckets whose boundaries minimise the padding of the whole corpus.
 
-Only token counts are shuffled. Their histogram has at most one row per possible length, and is all that has to be
-collected in order to find the best boundaries exactly.
+The histogram of lengths has at most one row per possible length, and is all that has to be collected in order to find
+the best boundaries exactly. ``pack_batches`` lays the batches out and shuffles only token counts. ``write_batches``
+fills the same layout with the tokens themselves.
 """
 
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed
+from signalsift.cluster import checkpointed, staged
 from signalsift.functions.literals import constant
 from signalsift.llm.arrays import count_leading
 from signalsift.llm.frames import computed_once, named, text_of
@@ -21,6 +22,10 @@ from signalsift.llm.ranks import with_rank
 from signalsift.llm.vocabularies import BYTE_BPE, Tokeniser, tokeniser_loader
 from signalsift.llm.words import text_function
 
+BUCKETS = 16
+MAX_LENGTH = 8192
+TOKEN_BUDGET = 65536
+
 
 def _with_one_more_bucket(lengths: list[int], below: list[int], cost: list[int]) -> tuple[list[int], list[int]]:
     """For each prefix of the lengths, its least cost with one more bucket, and the prefix that this bucket follows.
@@ -66,35 +71,23 @@ def _token_counts(tokeniser: Tokeniser, texts: list[bytes]) -> pa.Array:
     return pa.array(tokeniser.count(texts))
 
 
-def _sequences(docs: DataFrame, vocabulary: str, max_length: int, id_col: str, text_col: str) -> DataFrame:
-    load = tokeniser_loader(vocabulary)
-    count = text_function(docs.sparkSession, "long", lambda: partial(_token_counts, load()))
-    counted = checkpointed(docs.select(named(id_col).alias("id"), (count(text_of(text_col)) + 1).alias("tokens")))
-    starts = F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(max_length))
-    pieces = counted.select("id", "tokens", F.posexplode(starts).alias("piece", "token_start"))
-    return pieces.withColumn("n_tokens", F.least(F.expr("tokens - token_start"), F.lit(max_length))).drop("tokens")
+def _check_sizes(buckets: int, max_length: int, token_budget: int) -> None:
+    if buckets < 1 or not 1 <= max_length <= token_budget:
+        raise ValueError("give at least one bucket, and a token budget that holds the longest sequence")
 
 
-def pack_batches(
-    docs: DataFrame,
-    vocabulary: str = BYTE_BPE,
-    buckets: int = 16,
-    max_length: int = 8192,
-    token_budget: int = 65536,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """One row per training sequence: the id, ``piece, token_start, n_tokens, bucket, padded_length, batch_id, slot``.
+def _pieces(length: Column, max_length: int) -> Column:
+    """``piece, token_start, n_tokens`` of each sequence of a document with that many tokens."""
 
-    A document is its tokens and one end-of-text token, so a null or empty text is a sequence of one. Nothing is cut
-    off: a longer document gives several pieces of at most ``max_length``. A batch holds sequences of one bucket, as
-    many as fit ``token_budget`` once padded, and only a bucket's last batch may be short. Batches and slots are
-    numbered from 0 without gaps. A hash of the id shuffles each bucket, whatever the table's partitions. Repeated
-    rows and rows without an id are each packed, other columns are not read, and an empty table gives no rows.
-    """
-    if buckets < 1 or not 1 <= max_length <= token_budget:
-        raise ValueError("give at least one bucket, and a token budget that holds the longest sequence")
-    sequences = _sequences(docs, vocabulary, max_length, id_col, text_col)
+    def piece(start: Column, number: Column) -> Column:
+        n_tokens = F.least(length - start, F.lit(max_length))
+        return F.struct(number.alias("piece"), start.alias("token_start"), n_tokens.alias("n_tokens"))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), length - 1, F.lit(max_length)), piece)
+
+
+def _laid_out(sequences: DataFrame, buckets: int, token_budget: int, content: Sequence[Column] = ()) -> DataFrame:
+    """Add ``bucket, padded_length, batch_id, slot``. ``content`` orders sequences that are otherwise alike."""
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     layout, first_rank, first_batch = [], 0, 0
     for padded in optimal_boundaries(histogram, buckets):
@@ -105,16 +98,79 @@ def pack_batches(
 
     table = constant(layout, "array<struct<padded long, capacity long, first_rank long, first_batch long>>")
     bucketed = computed_once(sequences, "bucket", count_leading(table, lambda row: row["padded"] < F.col("n_tokens")))
-    ranked, _ = with_rank(bucketed, "rank", F.col("bucket"), [F.col("id"), F.col("piece"), F.col("n_tokens")])
+    ranked, _ = with_rank(bucketed, "rank", F.col("bucket"), [F.col("id"), F.col("piece"), F.col("n_tokens")], content)
     bucket = F.get(table, "bucket")
     place = F.col("rank") - bucket["first_rank"]
     return ranked.select(
-        F.col("id").alias(id_col),
-        "piece",
-        "token_start",
-        "n_tokens",
-        "bucket",
+        *bucketed.columns,
         bucket["padded"].alias("padded_length"),
         (bucket["first_batch"] + F.call_function("div", place, bucket["capacity"])).alias("batch_id"),
         (place % bucket["capacity"]).alias("slot"),
     )
+
+
+def pack_batches(
+    docs: DataFrame,
+    vocabulary: str = BYTE_BPE,
+    buckets: int = BUCKETS,
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row per training sequence: the id, ``piece, token_start, n_tokens, bucket, padded_length, batch_id, slot``.
+
+    A document is its tokens and one end-of-text token, so a null or empty text is a sequence of one. Nothing is cut
+    off: a longer document gives several pieces of at most ``max_length``. A batch holds sequences of one bucket, as
+    many as fit ``token_budget`` once padded, and only a bucket's last batch may be short. Batches and slots are
+    numbered from 0 without gaps. A hash of the id shuffles each bucket, whatever the table's partitions. Repeated
+    rows and rows without an id are each packed, other columns are not read, and an empty table gives no rows.
+    """
+    _check_sizes(buckets, max_length, token_budget)
+    load = tokeniser_loader(vocabulary)
+    count = text_function(docs.sparkSession, "long", lambda: partial(_token_counts, load()))
+    counted = checkpointed(docs.select(named(id_col).alias("id"), (count(text_of(text_col)) + 1).alias("length")))
+    sequences = counted.select("id", F.inline(_pieces(F.col("length"), max_length)))
+    return _laid_out(sequences, buckets, token_budget).withColumnRenamed("id", id_col)
+
+
+def write_batches(
+    docs: DataFrame,
+    path: str,
+    vocabulary: str = BYTE_BPE,
+    buckets: int = BUCKETS,
+    max_length: int = MAX_LENGTH,
+    token_budget: int = TOKEN_BUDGET,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> None:
+    """Write the batches of ``pack_batches`` to a new Parquet folder, one row each, ready for a training loop.
+
+    A row has ``batch_id, bucket, padded_length``, the rectangle ``input_ids`` with one line per slot, padded with the
+    end-of-text token, and ``sequences``: for each line its ``id, piece, token_start, n_tokens``, the last of which
+    gives the attention mask. Texts are tokenised once, and no group holds more than ``token_budget`` tokens. Odd
+    rows are treated as by ``pack_batches``; sequences of one id and length are ordered by their tokens.
+    """
+    _check_sizes(buckets, max_length, token_budget)
+    load, tokens = tokeniser_loader(vocabulary), F.col("tokens")
+    encode = text_function(docs.sparkSession, "array<int>", lambda: load().documents)
+    texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
+
+    def filled(piece: Column) -> Column:
+        start, size = (piece[name].cast("int") for name in ("token_start", "n_tokens"))
+        return piece.withField("tokens", F.slice(tokens, start + 1, size))
+
+    pieces = F.inline(F.transform(_pieces(F.size(tokens), max_length), filled))
+    padding = F.array_repeat(F.lit(load().end_of_text), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    origin = F.struct("id", "piece", "token_start", "n_tokens")
+    line = F.struct("slot", origin.alias("origin"), F.concat(tokens, padding).alias("padded"))
+    # In Parquet, the passes that only count the sequences need not read their tokens.
+    with staged(computed_once(texts, "tokens", encode("text")).select("id", pieces)) as sequences:
+        (
+            _laid_out(sequences, buckets, token_budget, [tokens])
+            .groupBy("batch_id", "bucket", "padded_length")
+            .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+            .withColumns({"input_ids": F.col("lines.padded"), "sequences": F.col("lines.origin")})
+            .drop("lines")
+            .write.parquet(path)
+        )

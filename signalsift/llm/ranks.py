@@ -46,11 +46,14 @@ def equal_count_cuts(rows: DataFrame, value: Column, parts: int) -> tuple[list[C
     return sorted(Cut(*row) for row in cuts.collect()), count
 
 
-def with_rank(rows: DataFrame, name: str, key: Column, ties: Sequence[Column]) -> tuple[DataFrame, int]:
+def with_rank(
+    rows: DataFrame, name: str, key: Column, ties: Sequence[Column], last_resort: Sequence[Column] = ()
+) -> tuple[DataFrame, int]:
     """Number the rows from 0 in order of a non-negative key below 2**43; also count them.
 
-    Rows of one key are ordered by a hash of ``ties`` and then by ``ties``. The table is shuffled once, into ranges
-    of equal size whose first numbers are known, and the numbers do not depend on its partitions.
+    Rows of one key are ordered by a hash of ``ties``, then by ``ties``, and then by ``last_resort``, which may be
+    bulky because it is not read for the counts. The table is shuffled once, into ranges of equal size whose first
+    numbers are known, and the numbers do not depend on its partitions.
     """
     position, part = unused_name(rows, "position"), unused_name(rows, "part")
     scatter = F.pmod(F.xxhash64(*ties), F.lit(1 << SCATTER_BITS))
@@ -58,7 +61,7 @@ def with_rank(rows: DataFrame, name: str, key: Column, ties: Sequence[Column]) -
     cuts, count = equal_count_cuts(placed, F.col(position), shuffle_width(rows.sparkSession))
     edges = constant([cut.first_value for cut in cuts[1:]], "array<long>")
     offsets = constant([cut.rows_before for cut in cuts], "array<long>")
-    within = F.row_number().over(Window.partitionBy(part).orderBy(position, *ties)) - 1
+    within = F.row_number().over(Window.partitionBy(part).orderBy(position, *ties, *last_resort)) - 1
     ranked = (
         placed.withColumn(part, count_leading(edges, lambda edge: edge <= F.col(position)))
         .repartitionById(max(len(cuts), 1), F.col(part))

@@ -31,6 +31,7 @@ class Tokeniser(NamedTuple):
     encode_batch: Callable[[list[str]], list[list[int]]]
     lead: bytes
     is_fallback: np.ndarray
+    end_of_text: int
 
     def encode(self, text: str) -> list[int]:
         """The tokens of one text."""
@@ -45,12 +46,21 @@ class Tokeniser(NamedTuple):
         """Each whole text's number of tokens."""
         return np.array([len(self.encode((self.lead + text).decode())) for text in texts], np.int64)
 
+    def documents(self, texts: list[bytes]) -> pa.Array:
+        """Each whole text's tokens, followed by the end-of-text token."""
+        tokens = ([*self.encode((self.lead + text).decode()), self.end_of_text] for text in texts)
+        return pa.array(tokens, pa.list_(pa.int32()))
+
 
 def _from_pieces(content: bytes) -> Tokeniser:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     is_byte = np.array([model.is_byte(token) for token in range(model.vocab_size())])
-    # The model puts a space before whatever it is given.
-    return Tokeniser(lambda texts: model.encode([text[1:] for text in texts], num_threads=1), b" ", is_byte)
+
+    def encode_batch(texts: list[str]) -> list[list[int]]:
+        # The model puts a space before whatever it is given.
+        return model.encode([text[1:] for text in texts], num_threads=1)
+
+    return Tokeniser(encode_batch, b" ", is_byte, model.eos_id() if model.eos_id() >= 0 else model.vocab_size())
 
 
 def _from_ranks(content: bytes) -> Tokeniser:
@@ -66,7 +76,8 @@ def _from_ranks(content: bytes) -> Tokeniser:
         unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         return [token for piece in regex.findall(SPLIT_PATTERN, text) for token in unsplit.encode_ordinary(piece)]
 
-    return Tokeniser(lambda texts: list(map(encode, texts)), b"", is_broken)
+    # Rank files have no special tokens, so the first free number ends a text.
+    return Tokeniser(lambda texts: list(map(encode, texts)), b"", is_broken, len(is_broken))
 
 
 def tokeniser_loader(vocabulary: str) -> Callable[[], Tokeniser]:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
@@ -10,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from signalsift.llm import plans
-from signalsift.llm.packing import optimal_boundaries, pack_batches
+from signalsift.llm.packing import optimal_boundaries, pack_batches, write_batches
 from signalsift.llm.vocabularies import BYTE_BPE, PIECE_BPE, tokeniser_loader
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, document, table
 
 
 def padded_tokens(histogram, boundaries):
@@ -78,3 +79,33 @@ def test_odd_rows_are_all_packed_alike_on_any_layout(odd_documents, no_documents
     assert pack_batches(no_documents).collect() == []
     with pytest.raises(ValueError, match="token budget"):
         pack_batches(odd_documents, max_length=16, token_budget=8)
+
+
+def written(docs, folder, **settings):
+    write_batches(docs, str(folder), **settings)
+    return pq.read_table(folder).sort_by("batch_id").to_pylist()
+
+
+@pytest.mark.parametrize(("vocabulary", "end_of_text"), [(BYTE_BPE, 50_256), (PIECE_BPE, 2)])
+def test_written_batches_follow_the_layout_and_hold_every_token(odd_documents, tmp_path, vocabulary, end_of_text):
+    settings = {"vocabulary": vocabulary, "buckets": 2, "max_length": 500, "token_budget": 2_000}
+    layout, found, expected = Counter(), Counter(), Counter()
+    for batch in written(odd_documents, tmp_path / "batches", **settings):
+        for slot, (origin, line) in enumerate(zip(batch["sequences"], batch["input_ids"], strict=True)):
+            assert line[origin["n_tokens"] :] == [end_of_text] * (batch["padded_length"] - origin["n_tokens"])
+            layout[*origin.values(), batch["bucket"], batch["padded_length"], batch["batch_id"], slot] += 1
+            found[origin["id"], origin["token_start"], *line[: origin["n_tokens"]]] += 1
+    assert layout == Counter(map(tuple, pack_batches(odd_documents, **settings).collect()))
+
+    tokeniser = tokeniser_loader(vocabulary)()
+    for row in ODD_ROWS:
+        tokens = [*tokeniser.encode(tokeniser.lead.decode() + (row["text"] or "")), end_of_text]
+        expected.update((row["doc_id"], start, *tokens[start : start + 500]) for start in range(0, len(tokens), 500))
+    assert found == expected
+
+
+def test_sequences_of_one_id_and_length_are_written_alike_in_any_order(spark, no_documents, tmp_path):
+    rows, settings = [document(None, letter) for letter in "abcdefgh"], {"max_length": 2, "token_budget": 6}
+    forward = written(table(spark, rows), tmp_path / "forward", **settings)
+    assert forward == written(table(spark, rows[::-1]), tmp_path / "backward", **settings) and len(forward) == 3
+    assert written(no_documents, tmp_path / "empty") == []
