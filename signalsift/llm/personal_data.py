@@ -203,8 +203,9 @@ def _with_spans(docs: DataFrame, name: str, settings: Bootstrap, id_col: str, te
         .agg(F.collect_set("span").alias(learned))
     )
     seeds = let(text_of(text_col), lambda text: find_spans(text, SEED_RULES))
-    joined = lookup(docs.withColumn(key, row_key(id_col, text_col)), revealed, key)
-    spans = F.sort_array(F.concat(seeds, F.coalesce(learned, no_spans())))
+    # The seeds are found ahead of the join, so that it moves no texts unless the caller goes on to use them.
+    joined = lookup(docs.withColumns({key: row_key(id_col, text_col), name: seeds}), revealed, key)
+    spans = F.sort_array(F.concat(name, F.coalesce(learned, no_spans())))
     return computed_once(joined, name, spans).drop(key, learned)
 
 

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 from pyspark.sql import functions as F
 
@@ -62,6 +64,13 @@ def assert_stays_in_the_jvm(result):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", executed_plan(result))
 
 
+def assert_shuffles_no_text(result):
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def matches(text, rules):
     """``kind:start:end`` of the accepted matches of plain regular expressions, by start and then by rule."""
     found = sorted(

@@ -8,7 +8,14 @@ import pytest
 
 from signalsift.llm import plans
 from signalsift.llm.personal_data import MARK, Bootstrap, find_personal_data, learn_patterns, redact_personal_data
-from tests.llm.corpus import assert_rows_carried, assert_stays_in_the_jvm, matches, spelt_out, texts_table
+from tests.llm.corpus import (
+    assert_rows_carried,
+    assert_shuffles_no_text,
+    assert_stays_in_the_jvm,
+    matches,
+    spelt_out,
+    texts_table,
+)
 
 
 def digits(match):
@@ -81,6 +88,11 @@ def test_the_report_counts_and_digests_the_seeds_and_leaves_clean_documents_alon
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [expected.count(kind) for kind, _, _ in SEEDS]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_report_moves_no_text_however_much_is_revealed(spark, small_data):
+    assert_shuffles_no_text(plans.scan_personal_data(spark, small_data))
+
+
 def test_odd_rows_have_no_personal_data(odd_documents, no_documents):
     assert not any(row.spans for row in assert_rows_carried(find_personal_data(odd_documents), ["spans"]))
     assert find_personal_data(no_documents).collect() == []
