@@ -2,12 +2,13 @@
 
 The automaton tracks the longest stretch ending at each word that some item also has. A stretch counts once it
 reaches the length limit, or the coverage limit of an item too short for that. Case of A to Z, white space and ASCII
-punctuation are ignored. The automaton travels to the documents, which are neither shuffled nor joined.
+punctuation are ignored. The automaton travels to the documents, which are neither shuffled nor joined. A benchmark
+too large for one automaton takes further passes, of which only the matches are stored and joined back.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql.types import DataType
 
 from signalsift.cluster import checkpointed
 from signalsift.llm.arrays import let, running, total
-from signalsift.llm.frames import computed_once, named, text_of, with_results
+from signalsift.llm.frames import computed_once, named, row_salt, text_of, with_results
 from signalsift.llm.spans import replace_spans
 from signalsift.llm.suffix_automaton import SuffixAutomaton
 from signalsift.llm.words import Words, split_words, text_function
-from signalsift.operators.joins import unused_name
+from signalsift.operators.joins import lookup, unused_name
 
 # The ellipsis counts as a word, so the two sides of a cut cannot join into a new match.
 MARK = "[…]"
@@ -93,34 +94,68 @@ def _matches(docs: DataFrame, text_col: str, items: list[Row], limits: Limits) -
     return text_function(docs.sparkSession, _MATCHES, lambda: match)(text_of(text_col))
 
 
+def _united(spans: Column) -> Column:
+    """Sorted spans with those that overlap or touch made one, as a single automaton would report them."""
+
+    def runs(ordered: Column, reach: Column) -> Column:
+        def after_gap(number: Column) -> Column:
+            return F.coalesce(F.get(ordered, number)["word_start"] > F.get(reach, number - 1)["word_end"], F.lit(True))
+
+        def run(first: Column, last: Column) -> Column:
+            return reduce(lambda span, end: span.withField(end, last[end]), ("end", "word_end", "byte_end"), first)
+
+        firsts, lasts = F.filter(ordered, lambda _, i: after_gap(i)), F.filter(reach, lambda _, i: after_gap(i + 1))
+        return F.zip_with(firsts, lasts, run)
+
+    def farther(one: Column, other: Column) -> Column:
+        return F.when(one["end"] > other["end"], one).otherwise(other)
+
+    return let(F.sort_array(spans), lambda ordered: let(running(ordered, farther), partial(runs, ordered)))
+
+
 def _merged(earlier: Column, later: Column) -> Column:
     return F.struct(
         earlier["n_words"].alias("n_words"),
         *(F.greatest(earlier[name], later[name]).alias(name) for name in ("longest_match", "item_share")),
         F.sort_array(F.array_union(earlier["item_ids"], later["item_ids"])).alias("item_ids"),
-        F.sort_array(F.concat(earlier["spans"], later["spans"])).alias("spans"),
+        _united(F.concat(earlier["spans"], later["spans"])).alias("spans"),
     )
 
 
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits, text_col: str) -> DataFrame:
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(text_of(text_col), 256))
+
+
+def _stored_matches(docs: DataFrame, text_col: str, items: list[Row], limits: Limits, only_hits: bool) -> DataFrame:
+    """``digest, matches`` of one pass, once for each different text that shares a word or, if asked, a window."""
+    texts, matches = docs.select(text_of(text_col).alias("text")), F.col("matches")
+    matched = computed_once(texts, "matches", _matches(texts, "text", items, limits))
+    telling = matched.where(F.size(matches["spans"]) > 0 if only_hits else matches["longest_match"] > 0)
+    return checkpointed(telling.select(_digest("text").alias("digest"), matches).distinct())
+
+
+def _with_matches(
+    docs: DataFrame, name: str, benchmark: DataFrame, limits: Limits, text_col: str, only_hits: bool = False
+) -> DataFrame:
+    """Add the matches of all passes. With ``only_hits``, a ``longest_match`` below the limits may be understated."""
     if limits.words < 1 or not 0 < limits.coverage <= 1:
         raise ValueError("a match needs at least one word, and a coverage above 0 and at most 1")
-    groups, latest = _item_groups(benchmark, limits.bytes_per_pass), unused_name(docs, "latest")
-    matched = computed_once(docs, name, _matches(docs, text_col, next(groups), limits))
-    for items in groups:
-        # Without a checkpoint between them, one task would be sent the automata of all passes.
-        matched = computed_once(checkpointed(matched), latest, _matches(docs, text_col, items, limits))
-        matched = matched.withColumn(name, _merged(F.col(name), F.col(latest))).drop(latest)
-    return matched
+    groups = _item_groups(benchmark, limits.bytes_per_pass)
+    first = _matches(docs, text_col, next(groups), limits)
+    # Each pass is a job of its own, so that no task is sent more than one automaton.
+    passes = [_stored_matches(docs, text_col, items, limits, only_hits) for items in groups]
+    if not passes:
+        return computed_once(docs, name, first)
+    digest, further = unused_name(docs, "digest"), unused_name(docs, "further")
+    by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("matches")).toDF(digest, further)
+    salt = row_salt(docs, text_col)
+    joined = lookup(docs.withColumns({digest: _digest(text_col), name: first}), by_text, digest, salt)
+    merged = F.coalesce(F.aggregate(further, F.col(name), _merged), name)
+    return computed_once(joined, name, merged).drop(digest, further)
 
 
 def _words_inside(spans: Column) -> Column:
-    """The number of words in sorted spans, which may overlap if they come from several passes."""
-
-    def new_words(reach: Column) -> Column:
-        return F.transform(spans, lambda span, i: F.get(reach, i) - F.greatest(span["word_start"], F.get(reach, i - 1)))
-
-    return total(let(running(spans["word_end"], F.greatest), new_words)).cast("long")
+    return total(F.transform(spans, lambda span: span["word_end"] - span["word_start"])).cast("long")
 
 
 def find_contamination(
@@ -168,7 +203,7 @@ def decontaminate(
     mostly_own = _words_inside(matches["spans"]) <= max_hit_share * matches["n_words"]
     quotes_item = (matches["longest_match"] >= limits.words) & (matches["item_share"] > max_item_share)
     return (
-        _with_matches(docs, name, benchmark, limits, text_col)
+        _with_matches(docs, name, benchmark, limits, text_col, only_hits=True)
         .where(mostly_own & ~quotes_item)
         .withColumn(text_col, replace_spans(named(text_col), matches["spans"], MARK))
         .drop(name)

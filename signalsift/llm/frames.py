@@ -23,6 +23,13 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
 
 
+def row_salt(docs: DataFrame, text_col: str) -> Column | None:
+    """What tells the rows of a hot key apart without reading their texts: their other numbers and strings, if any."""
+    plain = (name for name, kind in docs.dtypes if kind in ("int", "bigint", "string"))
+    others = [named(name) for name in plain if name.lower() != text_col.lower()]
+    return F.struct(*others) if others else None
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value: later filters and projections cannot copy the expression."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -14,7 +14,7 @@ from signalsift.llm import plans
 from signalsift.llm.decontamination import MARK, Limits, decontaminate, find_contamination
 from signalsift.llm.suffix_automaton import SuffixAutomaton
 from signalsift.sources.tables import results_table
-from tests.llm.corpus import PROSE, assert_rows_carried, texts_table
+from tests.llm.corpus import PROSE, assert_rows_carried, assert_shuffles_no_text, texts_table
 
 QUESTION = " ".join(f"q{number}" for number in range(40))
 
@@ -105,3 +105,15 @@ def test_odd_rows_pass_an_empty_benchmark(spark, odd_documents, no_documents):
     assert not any(row.n_hit for row in rows)
     assert_rows_carried(decontaminate(odd_documents, benchmark_of(spark, [(1, QUESTION)])))
     assert decontaminate(no_documents, nothing).collect() == []
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_further_passes_give_odd_rows_the_same_results_and_move_no_text(spark, odd_documents, no_documents):
+    items = [PROSE[:60], PROSE[30:], "no number at all", "the very same word", QUESTION, "a null"]
+    benchmark, limits = benchmark_of(spark, enumerate(items)), Limits(bytes_per_pass=120)
+    in_passes = find_contamination(odd_documents, benchmark, limits)
+    assert_shuffles_no_text(in_passes.select("doc_id", "n_hit", "item_ids"))
+    at_once = find_contamination(odd_documents, benchmark).collect()
+    assert sorted(map(str, in_passes.collect())) == sorted(map(str, at_once))
+    assert sum(row.contaminated for row in at_once) == 4
+    assert decontaminate(no_documents, benchmark, limits).collect() == []
