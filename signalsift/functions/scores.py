@@ -25,3 +25,15 @@ def logistic_loss(margin: Column) -> Column:
 def hinge_loss(margin: Column) -> Column:
     """``max(0, 1 - margin)``."""
     return F.greatest(1.0 - margin, F.lit(0.0))
+
+
+def model_outputs(kind: Column, raw_score: Column, trees: Column | int = 1) -> list[Column]:
+    """``raw_score, probability, prediction`` of a saved model of any kind. A linear SVM has no probability."""
+    is_forest, vote_share = kind == "random_forest", raw_score / trees
+    probability = (
+        F.when(is_forest, vote_share)
+        .when(kind == "gbt", sigmoid(2 * raw_score))
+        .when(kind == "logreg", sigmoid(raw_score))
+    )
+    prediction = F.when(is_forest, vote_share > 0.5).otherwise(raw_score > 0).cast("double")
+    return [raw_score.alias("raw_score"), probability.alias("probability"), prediction.alias("prediction")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed
 from signalsift.functions.literals import constant
-from signalsift.functions.scores import sigmoid
+from signalsift.functions.scores import model_outputs
 from signalsift.functions.validity import all_finite
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import model_batches
@@ -122,18 +122,17 @@ def _as_single_leaves(nodes: DataFrame, chosen: Column) -> DataFrame:
     return nodes.where(~chosen | (F.col("node_no") == 0)).withColumns(changed)
 
 
-def score_trees(
+def with_tree_sums(
     rows: DataFrame,
     nodes: DataFrame,
     keep: Sequence[str],
     every: int | None = None,
     features: Sequence[str] = FEATURES,
     nodes_per_pass: int = NODES_PER_PASS,
-) -> DataFrame:
-    """``model_name, trees``, ``keep``, ``raw_score, probability, prediction`` per model and complete row.
+) -> tuple[DataFrame, list[dict]]:
+    """The complete rows with ``keep``, their features and the raw scores ``sums``, and what each sum stands for.
 
-    ``trees`` is the model's size. With ``every``, a row is scored after every that many trees instead.
-    Outputs are added in the order of the trees, so rows that reach the same leaves tie exactly.
+    A sum is described by ``model_name, kind, trees`` and, if ``every`` is given, whether it is ``wanted``.
     """
     no_sums = F.array().cast("array<double>").alias("sums")
     summed, stages = rows.where(all_finite(features)).select(*dict.fromkeys([*keep, *features]), no_sums), []
@@ -157,19 +156,27 @@ def score_trees(
             trees.append({**place, **_as_arrays(tree)})
         # Without a checkpoint between them, one task would be sent the trees of all passes.
         summed = (checkpointed(summed) if pass_no else summed).withColumn("sums", _tree_adder(trees)("sums", *inputs))
+    return summed, stages
 
-    raw_score, is_forest = F.col("raw_score"), F.col("stage.kind") == "random_forest"
-    vote_share = raw_score / F.col("stage.trees")
+
+def score_trees(
+    rows: DataFrame,
+    nodes: DataFrame,
+    keep: Sequence[str],
+    every: int | None = None,
+    features: Sequence[str] = FEATURES,
+    nodes_per_pass: int = NODES_PER_PASS,
+) -> DataFrame:
+    """``model_name, trees``, ``keep``, ``raw_score, probability, prediction`` per model and complete row.
+
+    ``trees`` is the model's size. With ``every``, a row is scored after every that many trees instead.
+    Outputs are added in the order of the trees, so rows that reach the same leaves tie exactly.
+    """
+    summed, stages = with_tree_sums(rows, nodes, keep, every, features, nodes_per_pass)
+    outputs = model_outputs(F.col("stage.kind"), F.col("raw_score"), F.col("stage.trees"))
     return (
         summed.select(*keep, F.posexplode_outer("sums").alias("stage_no", "raw_score"))
         .withColumn("stage", F.get(constant(stages, _STAGES), "stage_no"))
         .where("stage.wanted")
-        .select(
-            "stage.model_name",
-            "stage.trees",
-            *keep,
-            raw_score,
-            F.when(is_forest, vote_share).otherwise(sigmoid(2 * raw_score)).alias("probability"),
-            F.when(is_forest, vote_share > 0.5).otherwise(raw_score > 0).cast("double").alias("prediction"),
-        )
+        .select("stage.model_name", "stage.trees", *keep, *outputs)
     )

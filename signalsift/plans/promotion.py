@@ -11,9 +11,10 @@ from signalsift.functions.validity import is_usable
 from signalsift.operators import metrics
 from signalsift.operators.holdout import fit_partitions
 from signalsift.operators.learners import Learner, fit_gbt, score
+from signalsift.operators.model_scoring import score_models
 from signalsift.operators.sampling import materialized
 from signalsift.plans.inputs import collisions, saved_model_tables
-from signalsift.plans.scoring import model_names, score_model_tables
+from signalsift.plans.scoring import model_names
 from signalsift.schema import FEATURES, KEY, LABEL
 from signalsift.sources.metric_records import write_record
 from signalsift.sources.saved_models import save_model
@@ -54,7 +55,7 @@ def retrain_and_promote_model(
 
     saved, test = saved_model_tables(spark, data_dir), spread(test, KEY)
     entrants = model_names(*saved).select(F.lit("saved").alias("role"), "model_name")
-    scored = score_model_tables(test, *saved).select(F.lit("saved").alias("role"), "model_name", LABEL, "raw_score")
+    scored = score_models(test, *saved, [LABEL]).select(F.lit("saved").alias("role"), "model_name", LABEL, "raw_score")
     if 0 < counts.train_positives < counts.train_rows:
         with materialized(train, fit_partitions(spark, counts.train_rows), KEY) as rows:
             challenger = learner(rows, FEATURES)
