@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, Transformer
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from signalsift.schema import FEATURES
 
 VECTOR = "features"
 UNSCALED_VECTOR = "unscaled_features"
+ROTATED_VECTOR = "rotated_features"
 
 
 def assemble(rows: DataFrame, features: Sequence[str] = FEATURES, out: str = VECTOR) -> DataFrame:
@@ -56,7 +57,24 @@ def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES, ddof: int =
     return ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=UNSCALED_VECTOR, outputCol=VECTOR)
 
 
-def build_pipeline(classifier: Estimator, features: Sequence[str], scaler: Transformer | None = None) -> Pipeline:
-    """Assemble, scale if a scaler is given, and classify, so that a saved model needs only raw columns."""
+def fit_rotation(
+    train: DataFrame, features: Sequence[str], scaler: Transformer, min_variance: float
+) -> PCAModel | None:
+    """A stage that turns scaled vectors onto all their principal axes, along which they are uncorrelated.
+
+    There is none if an axis has less than ``min_variance``, as when one feature repeats another: a solver that
+    standardises its inputs would blow up the rounding errors along it. It takes at least two rows.
+    """
+    scaled = scaler.transform(assemble(train, features, UNSCALED_VECTOR))
+    rotation = PCA(k=len(features), inputCol=VECTOR, outputCol=ROTATED_VECTOR).fit(scaled)
+    return rotation if rotation.explainedVariance.toArray().min() * len(features) >= min_variance else None
+
+
+def build_pipeline(
+    classifier: Estimator, features: Sequence[str], scaler: Transformer | None = None, rotation: PCAModel | None = None
+) -> Pipeline:
+    """Assemble, scale and rotate if such stages are given, and classify, so that a model needs only raw columns."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=UNSCALED_VECTOR if scaler else VECTOR)
-    return Pipeline(stages=[assembler, *([scaler] if scaler else []), classifier])
+    if rotation:
+        classifier = classifier.copy({classifier.featuresCol: ROTATED_VECTOR})
+    return Pipeline(stages=[stage for stage in (assembler, scaler, rotation, classifier) if stage])

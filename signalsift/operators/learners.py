@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed, shared_folder
 from signalsift.operators.columns import positive_score, prediction_columns
-from signalsift.operators.features import build_pipeline, fit_scaler
+from signalsift.operators.features import build_pipeline, fit_rotation, fit_scaler
 from signalsift.schema import FEATURES, LABEL, SEED
 
 Learner = Callable[[DataFrame, Sequence[str]], PipelineModel]
@@ -22,6 +22,7 @@ Learner = Callable[[DataFrame, Sequence[str]], PipelineModel]
 LOGREG_L2 = 0.01
 SVM_L2 = 0.1
 TREE_BINS = 32
+_LEAST_VARIANCE = 1e-9
 
 # Declaring both classes spares MLlib a scan, and keeps scores two wide if the rows hold only one class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,10 +44,20 @@ def fit_logreg(
     reg: float = LOGREG_L2,
     elastic_net: float = 0.0,
     ddof: int = 1,
+    rotate: bool = False,
 ) -> PipelineModel:
-    """Logistic regression on scaled features, with a penalty on the weights but not the intercept."""
+    """Logistic regression on scaled features, with a penalty on the weights but not the intercept.
+
+    ``rotate`` fits along the features' principal axes, for two more passes. A rotation keeps the length of the
+    weights and so the optimum under an L2 penalty, but the solver needs far fewer steps on uncorrelated features.
+    """
+    if rotate and elastic_net:
+        raise ValueError("a rotation would change the optimum under an L1 penalty")
     classifier = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=elastic_net, standardization=False)
-    return _fit(classifier, train, features, fit_scaler(train, features, ddof))
+    scaler = fit_scaler(train, features, ddof)
+    rotation = fit_rotation(train, features, scaler, max(reg, _LEAST_VARIANCE)) if rotate else None
+    # If two classes were declared and only one seen, MLlib would take it for class 1.
+    return build_pipeline(classifier, features, scaler, rotation).fit(train.withMetadata(LABEL, {}))
 
 
 def fit_linear_svm(
@@ -104,7 +115,8 @@ def fit_gbt(
 
 def fit_baseline_logreg(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
     """Logistic regression that minimises the summed log loss plus half the squared weights."""
-    return fit_logreg(train, features, max_iter=200, reg=1 / train.count(), ddof=0)
+    rows = train.count()
+    return fit_logreg(train, features, max_iter=200, reg=1 / rows, ddof=0, rotate=rows > len(features))
 
 
 def fit_baseline_forest(train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:

@@ -73,12 +73,15 @@ def _divisors(scaler: ElementwiseProduct | StandardScalerModel) -> list[float]:
 
 
 def linear_model_row(model: PipelineModel) -> dict:
-    """A fitted assembler, scaler and linear classifier as a row of a linear model table, apart from the name."""
-    _, scaler, classifier = model.stages
+    """A fitted linear pipeline as a row of a linear model table, apart from the name. A rotation is undone."""
+    _, scaler, *rotations, classifier = model.stages
+    weights = classifier.coefficients.toArray()
+    for rotation in reversed(rotations):
+        weights = rotation.pc.toArray() @ weights
     return {
         "kind": LINEAR_KINDS[type(classifier)],
         "intercept": classifier.intercept,
-        "coefficients": classifier.coefficients.toArray().tolist(),
+        "coefficients": weights.tolist(),
         "feature_std": _divisors(scaler),
     }
 

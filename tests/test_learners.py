@@ -11,6 +11,7 @@ from signalsift.operators.holdout import training_table
 from signalsift.plans import training
 from signalsift.plans.inputs import collisions, usable_collisions
 from signalsift.schema import FEATURES, KEY
+from signalsift.sources.saved_models import linear_model_row, load_model, save_model
 from tests.support import QUICK_MODELS, pairwise_auc, within_chance
 
 
@@ -88,6 +89,32 @@ def test_the_logistic_baseline_is_the_optimum_of_its_objective(spark, medium_dat
     assert scored.probability.mean() == pytest.approx(labels.mean(), abs=0.001)
 
 
+def test_the_rotated_baseline_takes_few_steps_and_is_saved_with_the_weights_of_its_features(
+    spark, medium_data, usable, tmp_path
+):
+    model = learners.fit_baseline_logreg(usable_collisions(spark, medium_data))
+    assert model.stages[-1].summary.totalIterations <= 20
+    save_model(spark, model, str(tmp_path / "model"))
+    saved = linear_model_row(load_model(spark, str(tmp_path / "model")))
+    best = best_logistic_weights(design_matrix(usable, ddof=0), usable.label.to_numpy(), 1 / len(usable))
+    assert [*saved["coefficients"], saved["intercept"]] == pytest.approx(best, abs=0.001)
+
+
+@pytest.mark.parametrize("labels", [[0.0], [1.0], [0.0] * 30, [0.0, 1.0, 1.0]])
+def test_the_logistic_baseline_follows_the_labels_of_a_few_rows_or_of_one_class(spark, usable, labels):
+    rows = spark.createDataFrame(usable[list(FEATURES)].head(len(labels)).assign(label=labels)).coalesce(1)
+    scored = learners.score(learners.fit_baseline_logreg(rows), rows).toPandas()
+    assert scored.probability.mean() == pytest.approx(np.mean(labels), abs=0.001)
+
+
+def test_the_logistic_baseline_reaches_its_optimum_if_one_feature_repeats_another(spark, small_data):
+    rows = usable_collisions(spark, small_data).withColumn(FEATURES[0], F.col(FEATURES[3]))
+    scored = learners.score(learners.fit_baseline_logreg(rows), rows, FEATURES).toPandas()
+    design = design_matrix(scored, ddof=0)
+    best = sigmoid(design @ best_logistic_weights(design, scored.label.to_numpy(), 1 / len(scored)))
+    assert np.abs(scored.probability - best).mean() < 0.001
+
+
 def published(plan, spark, data_dir, usable):
     table = plan(spark, data_dir).toPandas()
     assert list(table.term) == [*FEATURES, "intercept"] and (table.row_count == len(usable)).all()
