@@ -1,9 +1,11 @@
 """A join that holds up if one key has a large share of the rows."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed, shuffle_width
+from signalsift.cluster import checkpointed, core_count, shuffle_width
 
 # A table is broadcast only if it measures at most this much as JSON. The result is the same either way.
 MAX_BROADCAST_BYTES = 8 << 20
@@ -25,22 +27,43 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return (size or 0) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
+class SizedTable(NamedTuple):
+    """A checkpointed table, and whether it may be broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def renamed(self, *names: str) -> Self:
+        """The same table with other column names."""
+        return self._replace(rows=self.rows.toDF(*names))
+
+
+def sized(table: DataFrame, max_bytes: int | None = None) -> SizedTable:
+    """Compute and measure a table once, for any number of lookups.
+
+    A checkpoint has as many parts as the shuffle before it, so a small one is read back by one task per core.
+    """
+    stored = checkpointed(table)
+    in_one_wave = stored.coalesce(core_count(table.sparkSession))
+    return SizedTable(in_one_wave, True) if fits_broadcast(in_one_wave, max_bytes) else SizedTable(stored, False)
+
+
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | SizedTable,
     key: str,
     spread: Column | None = None,
     how: str = "left",
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """Join rows to a table with few rows per key, which is computed now.
+    """Join rows to a table with few rows per key, which is computed now unless it has been ``sized``.
 
     A table that is small enough is broadcast. Otherwise each key's rows are salted by ``spread``, a value that
     varies among them, and a table row is copied only to the salts at which its key occurs. Keys that cannot be
     hot need no ``spread``.
     """
-    table = checkpointed(table)
-    if fits_broadcast(table, max_bytes):
+    table, is_small = table if isinstance(table, SizedTable) else sized(table, max_bytes)
+    if is_small:
         return rows.join(F.broadcast(table), key, how)
     if spread is None:
         return rows.join(table.hint("merge"), key, how)
