@@ -5,8 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed
-from signalsift.operators.joins import lookup
+from signalsift.operators.joins import SizedTable, lookup, sized
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -22,10 +21,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return two_steps.groupBy("node").agg(F.min("best")["leader"].alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: SizedTable) -> DataFrame:
     """The distinct edges between different leaders."""
     for end, other in ("ab", "ba"):
-        edges = lookup(edges, leaders.toDF(end, f"leader_{end}"), end, F.col(other), "inner")
+        edges = lookup(edges, leaders.renamed(end, f"leader_{end}"), end, F.col(other), "inner")
     ends = ("leader_a", "leader_b")
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a != b").distinct()
 
@@ -36,14 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into their leaders under a fresh hash. That shrinks every component by a constant factor
     on average, long chains included, so the passes are logarithmic in number and ever cheaper.
     """
-    edges, passes = checkpointed(edges.select("a", "b").distinct()), []
+    edges, passes = sized(edges.select("a", "b").distinct()).rows, []
     for seed in count():
-        passes.append(checkpointed(_leaders(edges, seed)))
-        edges = checkpointed(_contracted(edges, passes[-1]))
+        passes.append(sized(_leaders(edges, seed)))
+        edges = sized(_contracted(edges, passes[-1])).rows
         if edges.isEmpty():
             break
     leaders = passes.pop()
     for earlier in reversed(passes):
-        followed = lookup(earlier, leaders.toDF("leader", "final"), "leader", F.col("node"))
-        leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return leaders
+        followed = lookup(earlier.rows, leaders.renamed("leader", "final"), "leader", F.col("node"))
+        leaders = sized(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    return leaders.rows

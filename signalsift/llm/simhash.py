@@ -22,7 +22,7 @@ from signalsift.functions.literals import constant
 from signalsift.llm.components import connected_components
 from signalsift.llm.frames import named, row_key, text_of
 from signalsift.llm.words import split_words, text_function
-from signalsift.operators.joins import lookup, unused_name
+from signalsift.operators.joins import lookup, sized, unused_name
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -79,12 +79,12 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
         of_row = constant(finer, "map<string,array<long>>")[F.col("mask").cast("string")]
         bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
         entries = crowded.withColumn("mask", F.explode(of_row)).withColumn("bucket", bucket)
-        too_full = checkpointed(entries.groupBy("bucket").count().where(F.col("count") > limit))
-        masks = [row.mask for row in too_full.select("bucket.mask").distinct().collect()]
+        too_full = sized(entries.groupBy("bucket").count().where(F.col("count") > limit))
+        masks = too_full.rows.agg(F.collect_set("bucket.mask")).first()[0]
         if masks:
             marked = lookup(entries, too_full, "bucket", F.col("fingerprint"))
             entries = marked.where(F.col("count").isNull())
-            crowded = checkpointed(marked.where(F.col("count").isNotNull()).select("fingerprint", "mask").distinct())
+            crowded = sized(marked.where(F.col("count").isNotNull()).select("fingerprint", "mask").distinct()).rows
         levels.append(entries.groupBy("bucket").agg(F.collect_set("fingerprint").alias("members")))
     return reduce(DataFrame.union, levels).where(F.size("members") > 1).select("members")
 
@@ -180,7 +180,7 @@ def drop_near_duplicates(
     """
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
     # Only rows that go and first rows that come several times need a verdict.
-    verdicts = checkpointed(
+    verdicts = sized(
         _classified(docs, shingle_words, radius, id_col, text_col)
         .where(F.col("first").isNotNull())
         .groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias(stays))
@@ -190,7 +190,7 @@ def drop_near_duplicates(
     )
     judged = lookup(docs.withColumn(key, row_key(id_col, text_col)), verdicts, key)
     single = judged.where(F.col(stays).isNull()).drop(key, stays)
-    if verdicts.where(stays).isEmpty():
+    if verdicts.rows.where(stays).isEmpty():
         return single
     row = F.struct(*map(named, docs.columns))
     repeated = judged.where(stays).groupBy(key).agg(F.min_by(row, F.to_json(row)).alias("row"))
