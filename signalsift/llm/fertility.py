@@ -19,7 +19,7 @@ from signalsift.cluster import checkpointed
 from signalsift.llm.frames import computed_once, named, text_of
 from signalsift.llm.vocabularies import PIECE_BPE, Tokeniser, tokeniser_loader
 from signalsift.llm.words import Words, split_words, text_function
-from signalsift.operators.joins import lookup
+from signalsift.operators.joins import lookup, sized
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -204,9 +204,9 @@ def judge_fertility(
     is returned once, whatever its id, other columns are not read, and an empty table gives no rows.
     """
     measured = checkpointed(measure_fertility(docs, vocabulary, id_col, text_col, language_col))
-    bands, banded = checkpointed(fit_bands(measured, fence, min_documents)), measured
+    bands, banded = sized(fit_bands(measured, fence, min_documents)), measured
     for level, group in _groups().items():
-        banded = lookup(banded.withColumn("group", group), bands.toDF("group", level), "group", named(id_col))
+        banded = lookup(banded.withColumn("group", group), bands.renamed("group", level), "group", named(id_col))
 
     def if_outside(name: str, fixed: Band) -> Column:
         band = F.coalesce(*_groups())[name]

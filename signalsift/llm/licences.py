@@ -15,7 +15,7 @@ from signalsift.functions.literals import constant
 from signalsift.llm.arrays import let
 from signalsift.llm.frames import computed_once, named, text_of
 from signalsift.llm.licence_templates import PROPRIETARY, built_in_templates
-from signalsift.operators.joins import fits_broadcast, lookup
+from signalsift.operators.joins import lookup, sized
 
 # The licence under a licence file that resembles no template.
 UNRECOGNISED = "NOASSERTION"
@@ -89,8 +89,8 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     """``notice, match`` for the rows of ``notice, text`` that resemble a template. A better match sorts higher."""
     licences = len({licence for licence, _ in templates})
     distinct = notices.dropDuplicates(["notice"])
-    index = checkpointed(_template_index(notices.sparkSession, templates, licences))
-    index = F.broadcast(index) if fits_broadcast(index, MAX_INDEX_BYTES) else index
+    index, is_small = sized(_template_index(notices.sparkSession, templates, licences), MAX_INDEX_BYTES)
+    index = F.broadcast(index) if is_small else index
     weight = F.col("tf") * F.coalesce("idf", _idf(licences, F.lit(1)))
     known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
     vectors = (

@@ -16,7 +16,7 @@ from signalsift.cluster import checkpointed
 from signalsift.llm.arrays import count_leading, let, running, total
 from signalsift.llm.frames import computed_once, named, row_key, text_of, with_results
 from signalsift.llm.spans import Rule, byte_range, find_spans, no_spans, replace_spans
-from signalsift.operators.joins import fits_broadcast, lookup, unused_name
+from signalsift.operators.joins import SizedTable, fits_broadcast, lookup, sized, unused_name
 
 MARK = "[PERSONAL]"
 CONTEXT_BYTES = 96
@@ -151,7 +151,7 @@ def _graph(docs: DataFrame, text_col: str, mentions: DataFrame, min_support: int
     links = checkpointed(
         mentions.select("instance", F.explode("patterns").alias("pattern")).groupBy("pattern", "instance").count()
     )
-    patterns = checkpointed(
+    patterns, _ = sized(
         links.groupBy("pattern")
         .agg(F.count("*").alias("instances"), F.sum("count").alias("filled"))
         .where(F.col("instances") >= min_support)
@@ -163,25 +163,25 @@ def _graph(docs: DataFrame, text_col: str, mentions: DataFrame, min_support: int
     return lookup(links.drop("count"), counted, "pattern", F.col("instance"), "inner")
 
 
-def _bootstrap(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+def _bootstrap(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, SizedTable]:
     """The accepted patterns, and the instances with their ``belief``, after scoring each by the other in turns."""
     if settings.iterations < 1:
         raise ValueError("bootstrapping takes at least one iteration")
     seeds = mentions.where("seed").select("instance", F.lit(1.0).alias("belief"))
-    known = seeds.distinct()
+    known = sized(seeds.distinct())
     for _ in range(settings.iterations):
-        accepted = checkpointed(
+        accepted = sized(
             lookup(graph, known, "instance", F.col("pattern"), "inner")
             .groupBy("pattern")
             .agg(F.count("*").alias("support"), F.round(F.sum("belief") / (F.max("trials") + 1), 9).alias("confidence"))
             .where((F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence))
         )
-        if accepted.isEmpty():
+        if accepted.rows.isEmpty():
             break
         revealed = lookup(graph, accepted, "pattern", F.col("instance"), "inner")
         beliefs = seeds.union(revealed.select("instance", F.col("confidence") * settings.decay))
-        known = beliefs.groupBy("instance").agg(F.max("belief").alias("belief"))
-    return accepted, known
+        known = sized(beliefs.groupBy("instance").agg(F.max("belief").alias("belief")))
+    return accepted.rows, known
 
 
 def learn_patterns(
