@@ -4,7 +4,7 @@ import hashlib
 import random
 
 from signalsift.llm import plans
-from signalsift.llm.credentials import MARK, find_secrets, redact_secrets
+from signalsift.llm.credentials import COMPLEMENTS, MARK, find_secrets, redact_secrets
 from tests.llm.corpus import assert_rows_carried, assert_stays_in_the_jvm, matches, spelt_out, texts_table
 
 STRONG = [
@@ -58,6 +58,27 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark
     assert {row.text: spelt_out(row) for row in rows} == LINKING
 
 
+def test_linking_equals_comparing_every_part_with_every_other(spark):
+    rng, reach, texts, expected = random.Random(9), 25, [], []
+    spelt = {"account": "user=bob", "password": "pwd=abc", "endpoint": "host=db.test", "access": ACCESS, "key": KEY}
+    for _ in range(300):
+        text, parts = "", []
+        for kind in rng.choices(list(spelt), k=rng.randrange(8)):
+            parts.append((kind, len(text), len(text) + len(spelt[kind]), text.count("\n\n")))
+            text += spelt[kind] + rng.choice([" ", "\n", "\n\n", " " * reach, " " * (reach + 1)])
+        for weak, complements in COMPLEMENTS.items():
+            partners = [part[1:] for part in parts if part[0] in complements]
+            parts = [
+                (kind, start, end, scope)
+                for kind, start, end, scope in parts
+                if kind != weak or any(at == scope and max(start - b, a - end) <= reach for a, b, at in partners)
+            ]
+        texts.append(text)
+        expected.append([part[:3] for part in parts])
+    rows = find_secrets(texts_table(spark, texts), reach=reach).collect()
+    assert [[(span.kind, span.start, span.end) for span in row.spans] for row in rows] == expected
+
+
 def test_a_secret_is_linked_to_its_nearest_identifier_and_endpoint(spark):
     text = "user=far, user=near pwd=abc host=db.example.com, user=late"
     ((link,),) = find_secrets(texts_table(spark, [text])).select("credentials").first()

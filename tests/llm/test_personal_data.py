@@ -9,6 +9,7 @@ import pytest
 from signalsift.llm import plans
 from signalsift.llm.personal_data import MARK, Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tests.llm.corpus import (
+    PROSE,
     assert_rows_carried,
     assert_shuffles_no_text,
     assert_stays_in_the_jvm,
@@ -72,6 +73,19 @@ def test_one_turn_learns_only_from_seeds_and_copies_add_no_confidence(spark):
     assert learn_patterns(docs, Bootstrap(iterations=1)).collect() == [("before", "ring", 12, pytest.approx(12 / 17))]
 
 
+def test_held_out_formats_are_discovered_among_harmless_codes(spark):
+    rng, cues, texts, unseen = random.Random(4), ("write to", "dial", "Contact:"), [], set()
+    for number in range(600):
+        if number % 5:
+            identifier = rng.choice([f"person{number}@example.com", f"+1 202 555 {number:04}"])
+        else:
+            identifier = rng.choice([f"(202) 555-{number:04}", f"p{number} [at] example [dot] com", f"@name_{number}"])
+            unseen.add(identifier)
+        before, after, last = (" ".join(rng.choices(PROSE.split(), k=12)) for _ in range(3))
+        texts.append(f"{before} {rng.choice(cues)} {identifier} {after} part XK-{number:04} {last}")
+    assert revealed(find_personal_data(texts_table(spark, texts), Bootstrap(iterations=2)).collect()) == unseen
+
+
 def test_long_runs_and_crowded_texts_are_scanned_whole(spark):
     unchanged = ["1" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "a-" * 100_000 + "@", "+1" + "(" * 100_000]
     docs = texts_table(spark, [*unchanged, "é a@b.example " * 3_000, "a@b" + ".c" * 50_000])
