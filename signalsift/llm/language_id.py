@@ -7,7 +7,7 @@ domain's, that on its address suffix's, and that on the corpus's, so a small hos
 text decides for itself; a short or mixed one is decided by its surroundings.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +133,7 @@ def identify_languages(
     model: TextModel | None = None,
     wanted: Collection[str] | None = None,
     min_confidence: float = 0.5,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``language``, its posterior ``confidence``, ``text_language`` and ``kept``, replacing namesakes.
 
@@ -145,34 +146,45 @@ def identify_languages(
     letters, null included, is ``und`` with confidence 0 and goes. So does one unlike all known languages, unless no
     language is known at all. A tie goes to the first language in the alphabet. Ids play no part, repeated rows get
     equal results, and an empty table gives no rows.
+
+    The texts are scored twice, for the priors and for the verdicts, so that no copy of them is stored. If only the
+    few columns ``keep`` are wanted beside the results, these are stored with the scores instead: each text is then
+    scored once, and none is shuffled to meet its host's prior.
     """
     declared, address = ((named(name) if name else F.lit(None)).cast("string") for name in (declared_col, address_col))
     text, declared = text_of(text_col), _primary_tag(declared)
     model = model or fit_text_model(docs.select(text.alias("text"), declared.alias("language")))
     languages, width = model.languages, len(model.languages)
-    evidence, host, site, fused = (unused_name(docs, name) for name in ("evidence", "host", "site", "fused"))
-    located = docs.withColumn(host, _host(address))
+    names = ("evidence", "host", "tag", "site", "fused")
+    evidence, host, tag, site, fused = (unused_name(docs, name) for name in names)
+    located = docs.withColumns({host: _host(address), tag: F.when(declared.isin(languages), declared)})
 
     def with_evidence(rows: DataFrame) -> DataFrame:
+        if evidence in rows.columns:
+            return rows
         return computed_once(rows, evidence, text_evidence(docs.sparkSession, model, text))
 
+    if keep is None:
+        # Numbers such as ids make the salt where there are any, so that a salted join need not read the text twice.
+        numbers = [named(name) for name, kind in docs.dtypes if kind in ("int", "bigint")]
+        returned, salt = docs, F.struct(address, *numbers) if numbers else text
+    else:
+        returned, salt = docs.select(*map(named, keep)), F.to_json(F.struct(*map(named, keep), evidence))
+        located = checkpointed(with_evidence(located).select(*map(named, keep), host, tag, evidence))
+
     has_letters = F.col(evidence)["n_letters"] > 0
-    known_tag = F.when(declared.isin(languages), declared)
-    voters = with_evidence(located).where(has_letters).select(host, known_tag, evidence)
-    voters = voters.toDF("host", "declared", "evidence")
+    voters = with_evidence(located).where(has_letters).select(host, tag, evidence).toDF("host", "declared", "evidence")
     tally = checkpointed(_summed(voters, ["host", "declared"], _text_votes(F.col("evidence")), width))
     by_declared = dict(_summed(tally, ["declared"], F.col("votes"), width).collect())
     votes = [sum(column) for column in zip([1.0] * width, *by_declared.values())]
     overall = [vote / sum(votes) for vote in votes]
 
     sites = _host_priors(tally, languages, overall).select("host", F.struct("votes", "parent")).toDF(host, site)
-    # Numbers such as ids make the salt where there are any, so that a salted join need not read the text twice.
-    numbers = [named(name) for name, kind in docs.dtypes if kind in ("int", "bigint")]
-    placed = with_evidence(lookup(located, sites, host, F.struct(address, *numbers) if numbers else text))
+    placed = with_evidence(lookup(located, sites, host, salt))
     from_text = _text_votes(F.col(evidence))
     from_host = _smoothed(F.col(site)["votes"], from_text, F.col(site)["parent"])
     declarations = constant(_declaration_chances(by_declared, languages), "map<string,array<double>>")
-    from_declared = F.coalesce(declarations[declared], F.array_repeat(F.lit(1.0), width))
+    from_declared = F.coalesce(declarations[F.col(tag)], F.array_repeat(F.lit(1.0), width))
     surroundings = F.zip_with(from_host, from_declared, lambda a, b: (a + DOUBT / width) * (b + DOUBT / width))
     product = F.zip_with(from_text, surroundings, lambda likelihood, prior: likelihood * prior)
     judged = computed_once(placed, fused, F.when(has_letters, product))
@@ -190,4 +202,4 @@ def identify_languages(
         "text_language": best(F.col(evidence)["log_likelihoods"]),
         "kept": has_letters & language.isin(acceptable) & (confidence >= min_confidence),
     }
-    return with_results(judged, docs, results)
+    return with_results(judged, returned, results)

@@ -98,15 +98,14 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its language by its text, its declared ``lang`` and its source, and whether it would be kept."""
-    identified = identify_languages(load_table(spark, data_dir, "documents"))
-    return identified.select("doc_id", "language", "confidence", "text_language", "kept")
+    return identify_languages(load_table(spark, data_dir, "documents"), keep=["doc_id"])
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its language by its article, its markup, and the suffix, domain and host of its address."""
     pages = extract_main_text(load_table(spark, data_dir, "pages"))
     articles = checkpointed(pages.select("page_id", "url", "text", markup_language(F.col("html")).alias("declared")))
-    return identify_languages(articles, declared_col="declared", address_col="url").drop("text")
+    return identify_languages(articles, declared_col="declared", address_col="url", keep=["page_id", "url", "declared"])
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

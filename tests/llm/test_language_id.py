@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signalsift.llm import plans
 from signalsift.llm.language_id import identify_languages, markup_language
 from signalsift.llm.language_model import fit_text_model
-from tests.llm.corpus import PROSE, assert_rows_carried, document, table, texts_table
+from tests.llm.corpus import PROSE, assert_rows_carried, assert_shuffles_no_text, document, table, texts_table
 from tests.support import frame
 
 GERMAN = "Der schnelle braune Fuchs springt über den faulen Hund und läuft dann durch die Felder zum alten Fluss."
@@ -74,3 +74,11 @@ def test_odd_rows_stay_if_they_have_letters(odd_documents, no_documents):
         assert Counter(row.doc_id for row in rows if row.kept and row.doc_id != -6) == {1: 3, 5: 1, None: 1}
         assert {(row.language, row.confidence) for row in rows if row.doc_id in (2, 3, 4)} == {("und", 0)}
     assert identify_languages(no_documents).collect() == []
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_verdicts_without_their_texts_are_the_same_and_move_no_text(odd_documents):
+    narrow = identify_languages(odd_documents, keep=["doc_id", "a.b`c", "kept"])
+    assert_shuffles_no_text(narrow)
+    expected = (tuple(row[name] for name in narrow.columns) for row in identify_languages(odd_documents).collect())
+    assert Counter(map(tuple, narrow.collect())) == Counter(expected)
