@@ -123,7 +123,7 @@ def measure_fertility(
     text_col: str = "text",
     language_col: str | None = "lang",
 ) -> DataFrame:
-    """Per row, the id, ``language``, ``script``, the word counts in ``COUNTS`` and the token measures.
+    """Per row, the id, ``language``, ``text_hash``, ``script``, the word counts in ``COUNTS`` and the token measures.
 
     Words are runs between ASCII white space, and each is encoded as if one space came before it, so layout costs no
     tokens. The measures are ``n_tokens``, ``chars_per_token``, ``fallback_share`` (tokens that are raw bytes),
@@ -136,8 +136,8 @@ def measure_fertility(
     narrow = docs.select(named(id_col).alias("id"), language.alias("language"), text_of(text_col).alias("text"))
     most_entropy = F.log2(F.least("n_tokens", F.lit(ENTROPY_SATURATION_TOKENS)))
     return (
-        computed_once(narrow, "measured", measure("text"))
-        .select(F.col("id").alias(id_col), "language", "measured.*")
+        computed_once(narrow.withColumn("text_hash", F.xxhash64("text")), "measured", measure("text"))
+        .select(F.col("id").alias(id_col), "language", "text_hash", "measured.*")
         .withColumn("chars_per_token", F.try_divide("word_chars", "n_tokens"))
         .withColumn("fallback_share", F.try_divide("n_fallback", "n_tokens"))
         .withColumn("relative_entropy", F.try_divide("token_entropy", most_entropy))
@@ -163,7 +163,9 @@ def _groups() -> dict[str, Column]:
 
 
 def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 30) -> DataFrame:
-    """``group, bands`` for each script, language in it and class of length in that, given enough sound documents.
+    """``group, bands`` for each script, language in it and class of length in that, given enough sound texts.
+
+    A text has one vote in each of its groups however often it is copied, also towards ``min_documents``.
 
     A band reaches ``fence`` interquartile ranges beyond the quartiles, and at least as far as ``BANDS`` says. The
     quartiles are exact for values rounded to three decimals, which keeps a group's state small however large it is.
@@ -179,7 +181,8 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 30)
     groups = F.array_distinct(F.array(*_groups().values()))
     return (
         measured.where(~_fails_base_rules())
-        .withColumn("group", F.explode(groups))
+        .select(F.explode(groups).alias("group"), "text_hash", *BANDS)
+        .distinct()
         .groupBy("group")
         .agg(F.count("*").alias("documents"), *(F.percentile(F.round(n, 3), [0.25, 0.5, 0.75]).alias(n) for n in BANDS))
         .where(F.col("documents") >= min_documents)

@@ -69,6 +69,15 @@ def test_each_language_and_script_has_its_own_bands(spark):
     assert "fallback_share" in rows[101].out_of_band and "relative_entropy" in rows[104].out_of_band
 
 
+def test_copies_of_a_junk_text_do_not_loosen_the_bands(spark):
+    rng = random.Random(5)
+    usual = [" ".join(rng.sample(PROSE.split(), 18)) for _ in range(60)]
+    # Made-up keyword stuffing, in the same class of length as the prose.
+    junk = [" ".join(f"{key} {key} {word}" for word in PROSE.split()[:7]) for key in ("buy", "cheap")]
+    rows = sorted(judge_fertility(texts_table(spark, usual + junk + junk[:1] * 30)).collect())
+    assert [row.kept for row in rows] == [True] * 60 + [False] * 32
+
+
 def test_the_verdict_agrees_with_the_quality_labels(spark, medium_data):
     found = plans.fertility_quality(spark, medium_data).toPandas()
     assert list(found.base_failed) == list((found.n_words < 10) | (5 * found.n_repeat_words > found.n_words))
