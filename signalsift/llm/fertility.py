@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed
+from signalsift.functions.literals import constant
 from signalsift.llm.frames import computed_once, named, text_of
+from signalsift.llm.script_samples import SAMPLES
 from signalsift.llm.vocabularies import PIECE_BPE, Tokeniser, tokeniser_loader
 from signalsift.llm.words import Words, split_words, text_function
 from signalsift.operators.joins import lookup, sized
@@ -27,6 +29,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # Entropy grows with the logarithm of a text's length up to about so many tokens, and little beyond.
 ENTROPY_SATURATION_TOKENS = 256
+# The script of a text without letters.
+NO_SCRIPT = "None"
+# How far a text may fall short of the worst sample of its script, if there are too few texts to fit bands.
+SAMPLE_MARGIN = 0.25
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED = (
@@ -36,7 +42,7 @@ _MEASURED = (
 
 class Band(NamedTuple):
     """A band reaches at least ``below`` and ``above`` from its group's median, as shares of ``scale`` or, if that
-    is ``None``, of the median. ``low`` to ``high`` is the band of a document whose groups are all too small."""
+    is ``None``, of the median. ``low`` to ``high`` is the band of a rare script that has no samples either."""
 
     below: float
     above: float
@@ -85,7 +91,7 @@ def _scripts(distinct: pa.Array, codes: np.ndarray, chars: np.ndarray, words: Wo
     cells = words.text_no * len(names) + numbers[initials.indices.to_numpy()][codes]
     weights = np.bincount(cells, chars, (len(words.bounds) - 1) * len(names)).reshape(-1, len(names))
     weights[:, numbers[-1]] = 0
-    return pa.array(np.where(weights.any(axis=1), names[weights.argmax(axis=1)], "None"), pa.string())
+    return pa.array(np.where(weights.any(axis=1), names[weights.argmax(axis=1)], NO_SCRIPT), pa.string())
 
 
 def _measure(tokeniser: Tokeniser, texts: list[bytes]) -> pa.Array:
@@ -180,7 +186,7 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 30)
 
     groups = F.array_distinct(F.array(*_groups().values()))
     return (
-        measured.where(~_fails_base_rules())
+        measured.where(~_fails_base_rules() & (F.col("script") != NO_SCRIPT))
         .select(F.explode(groups).alias("group"), "text_hash", *BANDS)
         .distinct()
         .groupBy("group")
@@ -190,6 +196,23 @@ def fit_bands(measured: DataFrame, fence: float = 3.0, min_documents: int = 30)
     )
 
 
+def _sample_bands(tokeniser: Tokeniser) -> dict[str, dict[str, dict[str, float]]]:
+    """For each script with samples, bands around what this vocabulary makes of them."""
+
+    def bands(samples: tuple[str, ...]) -> dict[str, dict[str, float]]:
+        measured = _measure(tokeniser, [sample.encode() for sample in samples])
+        names = ("n_tokens", "word_chars", "n_fallback", "token_entropy")
+        tokens, chars, fallbacks, entropy = (measured.field(name).to_numpy() for name in names)
+        most_entropy = np.log2(np.minimum(tokens, ENTROPY_SATURATION_TOKENS))
+        limits = {name: {"low": fixed.low, "high": fixed.high} for name, fixed in BANDS.items()}
+        limits["chars_per_token"]["low"] = (1 - SAMPLE_MARGIN) * min(chars / tokens)
+        limits["fallback_share"]["high"] = SAMPLE_MARGIN + max(fallbacks / tokens)
+        limits["relative_entropy"]["low"] = (1 - SAMPLE_MARGIN) * min(entropy / most_entropy)
+        return limits
+
+    return {script: bands(samples) for script, samples in SAMPLES.items()}
+
+
 def judge_fertility(
     docs: DataFrame,
     vocabulary: str = PIECE_BPE,
@@ -202,21 +225,25 @@ def judge_fertility(
     """The columns of ``measure_fertility``, with ``base_failed``, ``out_of_band`` (names of measures) and ``kept``.
 
     The base rules fail a text of under ten words, a null one included, or with over a fifth of its words in repeated
-    five-word windows. The rest is held against the bands of its narrowest group that is large enough, or else the
-    fixed ones; with a null language, the groups go by script and length. A value on a band's edge passes. Every row
-    is returned once, whatever its id, other columns are not read, and an empty table gives no rows.
+    five-word windows. The rest is held against the bands of its narrowest group that is large enough, or else
+    those of its script's samples, or else the fixed ones; with a null language, the groups go by script and length.
+    A value on a band's edge passes. A text with words but no letters is out of band by its ``script``. Every row is
+    returned once, whatever its id, other columns are not read, and an empty table gives no rows.
     """
     measured = checkpointed(measure_fertility(docs, vocabulary, id_col, text_col, language_col))
     bands, banded = sized(fit_bands(measured, fence, min_documents)), measured
     for level, group in _groups().items():
         banded = lookup(banded.withColumn("group", group), bands.renamed("group", level), "group", named(id_col))
+    limits = ", ".join(f"{name} struct<low double, high double>" for name in BANDS)
+    of_samples = constant(_sample_bands(tokeniser_loader(vocabulary)()), f"map<string,struct<{limits}>>")
 
     def if_outside(name: str, fixed: Band) -> Column:
-        band = F.coalesce(*_groups())[name]
+        band = F.coalesce(*_groups(), of_samples[F.col("script")])[name]
         low, high = F.coalesce(band["low"], F.lit(fixed.low)), F.coalesce(band["high"], F.lit(fixed.high))
         return F.when(~F.col(name).between(low, high), name)
 
-    outside = F.array_compact(F.array(*(if_outside(name, fixed) for name, fixed in BANDS.items())))
+    letterless = F.when((F.col("script") == NO_SCRIPT) & (F.col("n_words") > 0), "script")
+    outside = F.array_compact(F.array(letterless, *(if_outside(name, fixed) for name, fixed in BANDS.items())))
     return banded.select(
         *map(named, measured.columns), _fails_base_rules().alias("base_failed"), outside.alias("out_of_band")
     ).withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))

@@ -14,6 +14,8 @@ from signalsift.llm.vocabularies import PIECE_BPE, tokeniser_loader
 from tests.llm.corpus import ODD_ROWS, PROSE, document, table, texts_table
 
 GREEK = "το γρήγορο καφέ ζώο πηδά πάνω από τον σκύλο και μετά τρέχει μέσα στα χωράφια προς παλιό ποτάμι μας τώρα"
+SOUP = "#*$%&|<>@!"
+BOXES = "".join(map(chr, range(0x2500, 0x2580)))
 
 
 def plain_measures(text, tokeniser):
@@ -78,6 +80,29 @@ def test_copies_of_a_junk_text_do_not_loosen_the_bands(spark):
     assert [row.kept for row in rows] == [True] * 60 + [False] * 32
 
 
+def made_up_junk(rng, characters):
+    return " ".join("".join(rng.choices(characters, k=5)) for _ in range(80))
+
+
+@pytest.mark.parametrize("count", [1, 40])
+def test_texts_without_letters_are_rejected_however_many_there_are(spark, count):
+    rng = random.Random(6)
+    junk = [made_up_junk(rng, characters) for characters in (SOUP, BOXES) * count]
+    prose, *rows = sorted(judge_fertility(texts_table(spark, [PROSE, *junk])).collect())
+    assert prose.kept and all("script" in row.out_of_band and not (row.kept or row.base_failed) for row in rows)
+
+
+@pytest.mark.parametrize("vocabulary", [PIECE_BPE, "byte_bpe_multi_50k.tiktoken"])
+def test_junk_is_rejected_in_a_script_with_too_few_texts_for_bands(spark, vocabulary):
+    rng = random.Random(7)
+    russian = "Быстрая бурая лиса прыгает через ленивую собаку, а потом бежит через поля к старой реке."
+    # Made-up mojibake: UTF-8 read in three older encodings.
+    mojibake = [russian.encode().decode(encoding, "replace") for encoding in ("cp1252", "cp437", "cp866")]
+    junk = [*mojibake, *(made_up_junk(rng, characters) for characters in (SOUP + "a", BOXES + "a", "qxzjkvw"))]
+    rows = sorted(judge_fertility(texts_table(spark, [PROSE, GREEK, russian, *junk]), vocabulary).collect())
+    assert [row.kept for row in rows] == [True] * 3 + [False] * 6 and not any(row.base_failed for row in rows)
+
+
 def test_the_verdict_agrees_with_the_quality_labels(spark, medium_data):
     found = plans.fertility_quality(spark, medium_data).toPandas()
     assert list(found.base_failed) == list((found.n_words < 10) | (5 * found.n_repeat_words > found.n_words))
