@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers are the seeds. The one or two words before or after them are
 lexical patterns. Patterns and the identifier-shaped strings beside them form a graph, which is scored in turns: a
-pattern is as good as the share of its uses, in the whole corpus, that introduce a known identifier, and a string is
-as good as the best pattern that introduces it. So "call me on" can reveal a number in a format that no seed has,
-and that number can reveal another phrase.
+pattern is as good as the share of its different uses, in the whole corpus, that introduce a known identifier, and a
+string is as good as the best pattern that introduces it. So "call me on" can reveal a number in a format that no
+seed has, and that number can reveal another phrase.
 """
 
 from typing import NamedTuple
@@ -16,11 +16,12 @@ from signalsift.cluster import checkpointed
 from signalsift.llm.arrays import count_leading, let, running, total
 from signalsift.llm.frames import computed_once, named, row_key, text_of, with_results
 from signalsift.llm.spans import Rule, byte_range, find_spans, no_spans, replace_spans
-from signalsift.operators.joins import SizedTable, fits_broadcast, lookup, sized, unused_name
+from signalsift.operators.joins import SizedTable, lookup, sized, unused_name
 
 MARK = "[PERSONAL]"
 CONTEXT_BYTES = 96
 _NOT_LETTERS = r"\P{L}+"
+_PATTERN_KINDS = [(side, size) for side in ("before", "after") for size in (1, 2)]
 
 
 def _digits(match: Column) -> Column:
@@ -92,11 +93,42 @@ def _patterns(data: Column, span: Column) -> Column:
         phrase = F.array_join(F.slice(words, -size if side == "before" else 1, size), " ")
         return F.when(F.size(words) >= size, F.struct(F.lit(side).alias("side"), phrase.alias("phrase")))
 
-    kinds = [(side, size) for side in ("before", "after") for size in (1, 2)]
-    patterns = let(sides, lambda words: F.array(*(pattern(words[side], side, size) for side, size in kinds)))
+    patterns = let(sides, lambda words: F.array(*(pattern(words[side], side, size) for side, size in _PATTERN_KINDS)))
     return F.filter(patterns, lambda found: found.isNotNull())
 
 
+def _context(words: Column, side: str, gap: Column) -> Column:
+    """A hash of the two words that a phrase on this side faces, across the gap that has ``gap`` words before it."""
+    return F.xxhash64(*(F.get(words, gap + step) for step in ((0, 1) if side == "before" else (-1, -2))))
+
+
+def _word_index(data: Column, spans: Column) -> Column:
+    """A text's ``words``, the sorted byte offsets ``cuts`` of its spans' ends, and the ``counts`` of words to each."""
+
+    def index(cuts: Column) -> Column:
+        def words_up_to(cut: Column, number: Column) -> Column:
+            return _words(byte_range(data, F.coalesce(F.get(cuts, number - 1), F.lit(0)), cut))
+
+        def joined(pieces: Column) -> Column:
+            counts = running(F.transform(pieces, lambda piece: F.size(piece)), lambda a, b: a + b)
+            return F.struct(F.flatten(pieces).alias("words"), cuts.alias("cuts"), counts.alias("counts"))
+
+        return let(F.transform(cuts, words_up_to), joined)
+
+    offsets = F.concat(spans["byte_start"], spans["byte_end"], F.array(F.length(data)))
+    return F.when(F.size(spans) > 0, let(F.sort_array(offsets), index))
+
+
+def _contexts(index: Column, span: Column) -> Column:
+    """The contexts of the phrases ``before`` and ``after`` a span."""
+
+    def context(side: str, offset: Column) -> Column:
+        gap = F.get(index["counts"], count_leading(index["cuts"], lambda cut: cut < offset))
+        return let(gap, lambda place: _context(index["words"], side, place)).alias(side)
+
+    return F.struct(context("before", span["byte_start"]), context("after", span["byte_end"]))
+
+
 def _seeds_and_candidates(text: Column) -> Column:
     """The seeds of a text, and the candidates that overlap none of them."""
 
@@ -115,52 +147,95 @@ def _seeds_and_candidates(text: Column) -> Column:
 def _mentions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per seed or candidate. The string is kept only as a hash, so checkpoints do not list identifiers."""
 
-    def mention(data: Column, span: Column) -> Column:
+    def mention(data: Column, index: Column, span: Column) -> Column:
         instance = F.xxhash64(F.lower(byte_range(data, span["byte_start"], span["byte_end"])))
         is_seed = span["kind"] != CANDIDATE_RULE.kind
         fields = {"span": span, "instance": instance, "seed": is_seed, "patterns": _patterns(data, span)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(*(value.alias(name) for name, value in fields.items()), _contexts(index, span).alias("faced"))
 
     def mentions(text: Column) -> Column:
+        def of_spans(data: Column, spans: Column) -> Column:
+            return let(_word_index(data, spans), lambda index: F.transform(spans, lambda s: mention(data, index, s)))
+
         spans = _seeds_and_candidates(text)
-        return let(text.cast("binary"), lambda data: F.transform(spans, lambda span: mention(data, span)))
+        return let(text.cast("binary"), lambda data: let(spans, lambda found: of_spans(data, found)))
 
     found = F.struct(row_key(id_col, text_col).alias("row"), let(text_of(text_col), mentions).alias("mentions"))
     return checkpointed(docs.select(F.inline(F.array(found))).select("row", F.inline("mentions")))
 
 
-def _phrase_uses(docs: DataFrame, text_col: str, phrases: DataFrame) -> DataFrame:
-    """``phrase, uses``: how often each of the phrases occurs anywhere in the corpus."""
+def _uses(docs: DataFrame, text_col: str) -> DataFrame:
+    """``key, context`` for each side of each phrase of one or two words in the corpus. The key hashes the pattern."""
+
+    def use(side: str, size: int) -> Column:
+        place = F.col("place")
+        phrase = F.col("word") if size == 1 else F.concat("word", F.lit(" "), F.get("words", place + 1))
+        context = _context(F.col("words"), side, place + size if side == "before" else place)
+        return F.struct(F.xxhash64(F.lit(side), phrase).alias("key"), context.alias("context"))
+
     words = computed_once(docs.select(text_of(text_col).alias("text")), "words", _words(F.col("text")))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("place") + 1))
-    seen = words.select("words", F.posexplode("words").alias("place", "word")).select(
-        F.explode(F.array("word", pair)).alias("phrase")
-    )
-    uses = F.count("*").alias("uses")
-    if fits_broadcast(phrases):
-        return seen.join(F.broadcast(phrases), "phrase").groupBy("phrase").agg(uses)
-    return seen.groupBy("phrase").agg(uses).join(phrases.hint("merge"), "phrase")
+    placed = words.select("words", F.posexplode("words").alias("place", "word"))
+    return placed.select(F.inline(F.array(*(use(side, size) for side, size in _PATTERN_KINDS))))
+
+
+def _within_reach(patterns: DataFrame, uses: DataFrame, min_confidence: float) -> DataFrame:
+    """The patterns less those that provably have too many contexts to be accepted, whatever their instances are.
 
+    Each context sets one bit in its pattern's bitmap, so there are at least as many contexts as set bits. This rules
+    out the common words without shuffling their contexts, and changes no result.
+    """
+    bits = F.bit_or(F.expr("shiftleft(1L, int(shiftrightunsigned(context, 58)))")).alias("bits")
+    least_misses = F.greatest(F.col("least_contexts") - F.col("filled"), F.lit(0))
+    best_confidence = F.round(F.col("instances") / (F.col("instances") + least_misses + 1), 9)
+
+    def remaining(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        counted = bitmaps.groupBy("key").agg(F.sum(F.bit_count("bits")).alias("least_contexts"))
+        judged = rows.join(counted.hint("merge"), "key")
+        return checkpointed(judged.where(best_confidence >= min_confidence).drop("least_contexts"))
+
+    def bitmap_sizes(rows: DataFrame) -> SizedTable:
+        return sized(rows.select("key", F.ceil((F.col("instances") + F.col("filled")) / 8).alias("longs")))
 
-def _graph(docs: DataFrame, text_col: str, mentions: DataFrame, min_support: int) -> DataFrame:
-    """``pattern, instance, trials`` for the patterns that have enough instances to be accepted at all.
+    sizes = bitmap_sizes(patterns)
+    if not sizes.is_small:
+        # One long for every phrase needs no join, and is enough for the many patterns with few instances.
+        patterns = remaining(patterns, uses.groupBy("key").agg(bits))
+        sizes = bitmap_sizes(patterns)
+    placed = lookup(uses, sizes, "key", F.col("context"), "inner")
+    return remaining(patterns, placed.groupBy("key", F.pmod("context", "longs")).agg(bits))
 
-    A pattern's trials are its different instances plus its uses beside ordinary words. Copies of one document thus
-    never make a pattern look better.
+
+def _graph(docs: DataFrame, text_col: str, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+    """``pattern, instance, trials`` for the patterns that can be accepted at all.
+
+    A pattern's trials are its different instances plus its misses: the different contexts in which it never stands
+    beside one. Copies of a document or a passage thus make a pattern look neither better nor worse.
     """
+    side, phrase = F.col("pattern.side"), F.col("pattern.phrase")
+    context = F.when(side == "before", F.col("faced.before")).otherwise(F.col("faced.after"))
     links = checkpointed(
-        mentions.select("instance", F.explode("patterns").alias("pattern")).groupBy("pattern", "instance").count()
+        mentions.select("instance", "faced", F.explode("patterns").alias("pattern"))
+        .select(F.xxhash64(side, phrase).alias("key"), "pattern", "instance", context.alias("context"))
+        .distinct()
+    )
+    patterns = checkpointed(
+        links.groupBy("key")
+        .agg(F.count_distinct("instance").alias("instances"), F.count_distinct("context").alias("filled"))
+        .where(F.col("instances") >= settings.min_support)
     )
-    patterns, _ = sized(
-        links.groupBy("pattern")
-        .agg(F.count("*").alias("instances"), F.sum("count").alias("filled"))
-        .where(F.col("instances") >= min_support)
-        .withColumn("phrase", F.col("pattern.phrase"))
+    uses = _uses(docs, text_col)
+    patterns = _within_reach(patterns, uses, settings.min_confidence)
+    misses = (
+        lookup(uses, patterns.select("key"), "key", F.col("context"), "inner")
+        .select("key", "context", F.lit(True).alias("missed"))
+        .union(links.select("key", "context", F.lit(False)))
+        .groupBy("key", "context")
+        .agg(F.every("missed").alias("missed"))
+        .groupBy("key")
+        .agg(F.count_if("missed").alias("misses"))
     )
-    uses = _phrase_uses(docs, text_col, patterns.select("phrase").distinct())
-    trials = F.col("instances") + F.greatest(F.col("uses") - F.col("filled"), F.lit(0))
-    counted = patterns.join(uses, "phrase").select("pattern", trials.alias("trials"))
-    return lookup(links.drop("count"), counted, "pattern", F.col("instance"), "inner")
+    counted = patterns.join(misses, "key").select("key", (F.col("instances") + F.col("misses")).alias("trials"))
+    return lookup(links.drop("context").distinct(), counted, "key", F.col("instance"), "inner").drop("key")
 
 
 def _bootstrap(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, SizedTable]:
@@ -189,13 +264,13 @@ def learn_patterns(
 ) -> DataFrame:
     """``side, phrase, support, confidence`` of the patterns that ``find_personal_data`` relies on."""
     mentions = _mentions(docs, id_col, text_col)
-    accepted, _ = _bootstrap(_graph(docs, text_col, mentions, settings.min_support), mentions, settings)
+    accepted, _ = _bootstrap(_graph(docs, text_col, mentions, settings), mentions, settings)
     return accepted.select("pattern.*", "support", "confidence")
 
 
 def _with_spans(docs: DataFrame, name: str, settings: Bootstrap, id_col: str, text_col: str) -> DataFrame:
     mentions = _mentions(docs, id_col, text_col)
-    _, known = _bootstrap(_graph(docs, text_col, mentions, settings.min_support), mentions, settings)
+    _, known = _bootstrap(_graph(docs, text_col, mentions, settings), mentions, settings)
     key, learned = unused_name(docs, "key"), unused_name(docs, "learned")
     revealed = (
         lookup(mentions.where(~F.col("seed")), known, "instance", F.col("row"), "inner")

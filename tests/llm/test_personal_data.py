@@ -73,6 +73,20 @@ def test_one_turn_learns_only_from_seeds_and_copies_add_no_confidence(spark):
     assert learn_patterns(docs, Bootstrap(iterations=1)).collect() == [("before", "ring", 12, pytest.approx(12 / 17))]
 
 
+def test_copies_of_any_document_leave_the_spans_unchanged(spark):
+    texts = [*CHAIN, "ring the bell"]
+    once, copied = (find_personal_data(texts_table(spark, texts * times)).collect() for times in (1, 14))
+    assert revealed(copied) == {*LOCAL_NUMBERS, "px-77412"}
+    assert {(row.text, *row.spans) for row in copied} == {(row.text, *row.spans) for row in once}
+
+
+def test_a_shared_passage_is_one_miss_and_a_use_beside_an_identifier_is_none(spark):
+    shared = [f"{word} said: ring the bell, {word}" for word in PROSE.split()]
+    far_apart = f"Ring +1 202 555 0100,{' ' * 200}at noon"
+    docs = texts_table(spark, [*CHAIN, *shared, far_apart, "a ring of gold"])
+    assert learn_patterns(docs, Bootstrap(iterations=1)).collect() == [("before", "ring", 12, pytest.approx(12 / 19))]
+
+
 def test_held_out_formats_are_discovered_among_harmless_codes(spark):
     rng, cues, texts, unseen = random.Random(4), ("write to", "dial", "Contact:"), [], set()
     for number in range(600):
