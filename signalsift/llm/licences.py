@@ -1,12 +1,15 @@
 """The licence of each file in a tree: what its own notice says, or else the licence file of its nearest ancestor.
 
 Notices are compared with templates by the cosine of sparse TF-IDF vectors over words and word pairs. Each distinct
-notice is scored once, by a join on its terms, however many files carry it. Inheritance joins each distinct
-directory's ancestors to the directories that hold a licence file.
+notice is scored once, by a join on its terms, however many files carry it. Sentences and template-length windows of
+words find a notice inside a longer line. Inheritance joins each distinct directory's ancestors to the directories
+that hold a licence file.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,31 +31,71 @@ NOTICE_WORDS = (
     r"licen[cs]|copyright|redistribut|gpl|cc[ -]by|cc0"
     r"|rights\W++reserved|public\W++domain|released\W++under|creative\W++commons"
 )
+# One word of each of those, by which a template is laid over a passage.
+_ANCHOR = r"license|copyright|redistribut|gpl|^(?:licensing|licensor|cc|reserved|domain|released|commons)$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_BREAK = r"[.!?;]\s++(?![0-9])"
+_WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
+
+
+def _about_licensing(passage: Column) -> Column:
+    return F.lower(passage).rlike(NOTICE_WORDS)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(_WORD), 0)
 
 
 def _notices(text: Column, is_licence_file: Column) -> Column:
-    """The lines and paragraphs that speak of licensing, anywhere in the text, and these paragraphs together.
+    """The ``paragraphs`` that speak of licensing, anywhere in the text, and as ``others`` such lines and all together.
 
     A licence file also counts as a whole. A line of comment marks alone ends a paragraph.
     """
 
-    def about_licensing(passage: Column) -> Column:
-        return F.lower(passage).rlike(NOTICE_WORDS)
-
     def with_lines(paragraphs: Column) -> Column:
         together = F.array_join(paragraphs, "\n")
         wholes = F.array(together, F.when(is_licence_file, text).otherwise(together))
-        return F.array_distinct(F.concat(paragraphs, wholes, F.filter(F.split(together, "\n"), about_licensing)))
+        others = F.array_except(F.concat(wholes, F.filter(F.split(together, "\n"), _about_licensing)), paragraphs)
+        return F.struct(F.array_distinct(paragraphs).alias("paragraphs"), others.alias("others"))
+
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), _about_licensing)
+    return F.when(is_licence_file | _about_licensing(text), let(paragraphs, with_lines))
 
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), about_licensing)
-    return F.when(is_licence_file | about_licensing(text), let(paragraphs, with_lines))
+
+def _window_shapes(templates: Sequence[tuple[str, str]]) -> Column:
+    """For each licensing word, how many words the templates have ``before`` and ``after`` their first use of it."""
+    shapes = defaultdict(set)
+    for _, text in templates:
+        words = regex.findall(_WORD, text.lower().replace("licence", "license"))
+        for word in filter(regex.compile(_ANCHOR).search, dict.fromkeys(words)):
+            shapes[word].add((words.index(word), len(words) - words.index(word) - 1))
+    listed = {word: [{"before": b, "after": a} for b, a in sorted(pairs)] for word, pairs in shapes.items()}
+    return constant(listed, "map<string,array<struct<before int, after int>>>")
+
+
+def _passages(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """``wording, text, is_whole, length``: the notices as they stand, and their paragraphs' sentences and windows.
+
+    A window is what a template of ``length`` words would cover if it shared a licensing word with the paragraph.
+    """
+    wholes = wordings.select("wording", F.explode(F.concat("notices.paragraphs", "notices.others")).alias("text"))
+    paragraphs = wordings.select("wording", F.explode("notices.paragraphs").alias("text"))
+    sentences = paragraphs.withColumn("text", F.explode(F.filter(F.split("text", _SENTENCE_BREAK), _about_licensing)))
+    first, last = F.greatest(F.col("place") - F.col("before"), F.lit(0)), F.col("place") + F.col("after")
+    length = (F.col("before") + 1 + F.col("after")).alias("length")
+    windows = (
+        computed_once(paragraphs, "words", _words(F.col("text")))
+        .select("wording", "words", F.posexplode("words").alias("place", "word"))
+        .select("wording", "words", "place", F.inline(_window_shapes(templates)[F.col("word")]))
+        .select("wording", F.array_join(F.slice("words", first + 1, last - first + 1), " ").alias("text"), length)
+    )
+    excerpts = sentences.unionByName(windows, allowMissingColumns=True).withColumn("is_whole", F.lit(False))
+    return wholes.withColumn("is_whole", F.lit(True)).unionByName(excerpts, allowMissingColumns=True)
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The keys, a hashed ``term`` and its damped frequency ``tf``, for the words and word pairs of each ``text``."""
-    spelt = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = computed_once(passages, "words", F.regexp_extract_all(spelt, F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"), 0))
+    words = computed_once(passages, "words", _words(F.col("text")))
     following = F.get("words", F.col("place") + 1)
     terms = F.array(F.xxhash64("word"), F.when(following.isNotNull(), F.xxhash64("word", following)))
     return (
@@ -77,16 +120,19 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], l
     rows = one_task.select(F.posexplode(listed).alias("template", "entry")).select("template", "entry.*")
     weight = F.col("tf") * F.col("idf")
     return (
-        _term_frequencies(rows, "template", "licence")
+        _term_frequencies(rows.withColumn("n_words", F.size(_words(F.col("text")))), "template", "licence", "n_words")
         .withColumn("idf", _idf(licences, F.size(F.collect_set("licence").over(Window.partitionBy("term")))))
         .withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "licence", "unit")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "licence", "n_words", "unit")).alias("postings"))
     )
 
 
 def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """``notice, match`` for the rows of ``notice, text`` that resemble a template. A better match sorts higher."""
+    """``notice, match`` for the rows of ``notice, text, length`` that resemble a template.
+
+    A window meets only the templates of its ``length``, or it could match by leaving out another licence's name.
+    """
     licences = len({licence for licence, _ in templates})
     distinct = notices.dropDuplicates(["notice"])
     index, is_small = sized(_template_index(notices.sparkSession, templates, licences), MAX_INDEX_BYTES)
@@ -94,9 +140,9 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     weight = F.col("tf") * F.coalesce("idf", _idf(licences, F.lit(1)))
     known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
     vectors = (
-        _term_frequencies(distinct, "notice")
+        _term_frequencies(distinct, "notice", "length")
         .join(index.drop("postings"), "term", "left")
-        .groupBy("notice")
+        .groupBy("notice", "length")
         .agg(
             F.sqrt(F.sum(weight * weight)).alias("norm"),
             F.sqrt(F.sum(known["weight"] * known["weight"])).alias("known_norm"),
@@ -107,9 +153,10 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     return (
         # No cosine can exceed the share of a vector's length that lies on the templates' terms.
         vectors.where(F.round(F.col("known_norm") / F.col("norm"), 6) >= min_similarity)
-        .select("notice", "norm", F.inline("terms"))
+        .select("notice", "length", "norm", F.inline("terms"))
         .join(index, "term")
-        .select("notice", "norm", "weight", F.inline("postings"))
+        .select("notice", "length", "norm", "weight", F.inline("postings"))
+        .where(F.col("length").isNull() | (F.col("length") == F.col("n_words")))
         .groupBy("notice", "template", "licence")
         .agg(similarity)
         .where(F.col("similarity") >= min_similarity)
@@ -118,6 +165,20 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     )
 
 
+def _own_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """``wording, match`` for the rows of ``wording, notices`` that name a licence. A better match sorts higher."""
+    passages = _passages(wordings, templates).withColumn("notice", F.xxhash64("text", "length"))
+    matches = _best_matches(passages.select("notice", "text", "length"), templates, min_similarity)
+    return (
+        lookup(passages.drop("text", "length"), matches, "notice", F.col("wording"), "inner")
+        .select("wording", "is_whole", "match.*")
+        .groupBy("wording", "grants", "licence")
+        .agg(F.max("similarity").alias("best"), F.max(F.when(F.col("is_whole"), F.col("similarity"))).alias("whole"))
+        .groupBy("wording")
+        .agg(F.max(F.struct("grants", "best", "whole", "licence")).alias("match"))
+    )
+
+
 def _inherited(files: DataFrame) -> DataFrame:
     """``directory, inherited`` for the directories at or below one with a licence file."""
     licensed = (
@@ -145,7 +206,8 @@ def scan_licences(
     a file named like LICENSE or COPYING, ``header`` for another file with a notice of its own, ``inherited``, or
     ``none``, where the other results are null. A licence file that matches nothing is ``NOASSERTION``, which is
     inherited too. Of several notices, or licence files in one directory, a grant beats "all rights reserved", then
-    the closer match wins, then the later name.
+    the closer match wins, then the closer whole line or paragraph, then the later name. ``similarity`` is that of the
+    licence's best whole passage or, if none reaches ``min_similarity``, that of its best sentence or window.
 
     Paths are split at slashes, and empty and ``.`` steps are ignored. A file with a null path inherits nothing, and a
     null or empty text has no notice. Every row is returned once, also a repeated one; other columns are not read,
@@ -161,13 +223,8 @@ def scan_licences(
         .withColumn("wording", F.xxhash64("notices"))
         .drop("text")
     )
-    notices = scanned.select("wording", F.explode("notices").alias("text")).withColumn("notice", F.xxhash64("text"))
-    matches = _best_matches(notices.drop("wording"), templates or built_in_templates(), min_similarity)
-    of_wording = (
-        lookup(notices.drop("text").distinct(), matches, "notice", F.col("wording"), "inner")
-        .groupBy("wording")
-        .agg(F.max("match").alias("match"))
-    )
+    wordings = scanned.where(F.col("notices").isNotNull()).select("wording", "notices").dropDuplicates(["wording"])
+    of_wording = _own_matches(wordings, templates or built_in_templates(), min_similarity)
     file_key = F.struct("id", "path")
     matched = lookup(scanned.drop("notices"), of_wording, "wording", file_key)
     is_own = F.col("is_licence_file") | F.col("match").isNotNull()
@@ -182,7 +239,7 @@ def scan_licences(
         F.col("id").alias(id_col),
         "path",
         F.when(deciding.isNotNull(), F.coalesce(deciding["match"]["licence"], F.lit(UNRECOGNISED))).alias("licence"),
-        deciding["match"]["similarity"].alias("similarity"),
+        F.coalesce(deciding["match"]["whole"], deciding["match"]["best"]).alias("similarity"),
         origin.alias("origin"),
         deciding["path"].alias("licence_path"),
     )

@@ -54,6 +54,27 @@ def test_notices_get_the_cosine_of_their_closest_template(spark):
         assert row.similarity == (licence and pytest.approx(similarity, abs=1e-6))
 
 
+def test_notices_are_found_inside_longer_lines(spark):
+    notices = {
+        "Copyright 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "This source code is licensed under the MIT license found in the LICENSE file in the root directory": "MIT",
+        "Copyright (c) Acme Corporation. All rights reserved.\n"
+        "Licensed under the MIT License. See License.txt in the project root for license information.": "MIT",
+        "Last edited on 3 May. Text is available under the Creative Commons Attribution-ShareAlike License 4.0; "
+        "additional terms may apply. By using this site, you agree to the Terms of Use.": "CC-BY-SA-4.0",
+        "Home | About | Photos by Jane Doe, CC BY-NC-SA 4.0 | Contact | Imprint": "CC-BY-NC-SA-4.0",
+        f"# {PROSE} under the GNU Lesser General\n# Public Licence, version 3 {PROSE}": "LGPL-3.0",
+        f"{LONG_TEXT} released under the ISC License {LONG_TEXT}": "ISC",
+        "This project is released under the ISC licence\n\nIts logo is from a set with an MIT License, we hear": "ISC",
+        f"{PROSE} This work is licensed under the Frobnicator License, Version 2.0 {PROSE}": None,
+        f"{PROSE} They lost their driving licence, and a book on copyright and the public domain {PROSE}": None,
+        **{f"{PROSE[:-1]} {text.rstrip('.')} {PROSE * 200}": licence for licence, text in WORDINGS},
+    }
+    rows = sorted(scan_licences(files_of(spark, [("a.txt", text) for text in notices])).collect())
+    assert [row.licence for row in rows] == list(notices.values())
+    assert {row.similarity for row in rows[-len(WORDINGS) :]} == {1.0}
+
+
 def test_standard_headers_are_recognised_when_wrapped_in_comments_or_after_a_long_text(spark):
     def commented(wording):
         header = textwrap.fill(wording, 72, initial_indent=" * ", subsequent_indent=" * ")
