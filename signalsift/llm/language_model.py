@@ -57,16 +57,16 @@ def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"cell": cells, "count": np.bincount(places, weights).astype(float)})
 
 
-def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000, max_languages: int = 200) -> TextModel:
+def fit_text_model(labelled: DataFrame, texts_per_language: int = 2000) -> TextModel:
     """Learn from a table of non-null ``text`` and a ``language`` that may be null or now and then wrong.
 
-    The model is fitted on a sample: for each of the ``max_languages`` most frequent languages, a hash draws about
-    ``texts_per_language`` different whole texts, or all if there are fewer. Chances are smoothed after Witten and
-    Bell, so a language with few examples expects more surprises.
+    The model is fitted on a sample: for every language, however rare, a hash draws about ``texts_per_language``
+    different whole texts, or all if there are fewer. Chances are smoothed after Witten and Bell, so a language with
+    few examples expects more surprises. The model takes half a megabyte per language.
     """
     rows = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = rows.groupBy("language").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
-    chosen = sorted(sizes.orderBy(F.desc("texts"), "language").limit(max_languages).collect())
+    chosen = sorted(sizes.collect())
     plans = {
         language: {"number": number, "draws": _DRAWS * texts_per_language // max(texts, texts_per_language)}
         for number, (language, texts) in enumerate(chosen)

@@ -1,6 +1,9 @@
 """The web addresses here are made up for the tests."""
 
+import random
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -52,6 +55,16 @@ def test_surroundings_decide_an_unclear_text_but_not_a_clear_one(spark):
     assert [row.kept for row in rows] == [language == "de" for language in probes.values()]
 
 
+def test_every_declared_language_is_modelled_however_many_there_are(spark):
+    rng = random.Random(8)
+    # Made-up languages, each with one text of its own words.
+    tags = ["q" + "".join(letters) for letters in product(ascii_lowercase, repeat=2)][:210]
+    texts = [" ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(30)) for _ in tags]
+    docs = table(spark, [document(number, *row) for number, row in enumerate(zip(texts, tags))])
+    rows = sorted(identify_languages(docs).collect())
+    assert [(row.language, row.kept) for row in rows] == [(tag, True) for tag in tags]
+
+
 def test_markup_declares_a_language_in_two_ways(spark):
     pages = {
         "<!doctype html><HTML class=a\nLANG='de-AT'>": "de-AT",
