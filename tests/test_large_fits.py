@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from signalsift.operators import learners
+from signalsift.cluster import core_count
+from signalsift.operators import holdout, learners
 from signalsift.schema import FEATURES, KEY
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
 from tests.support import frame, pairwise_auc
@@ -38,3 +39,8 @@ def test_a_forest_on_many_rows_is_grown_in_parts_and_is_one_whole_model(spark, r
     assert scored.equals(learners.score(load_model(spark, path), rows).toPandas())
     assert np.allclose(scored.probability, scored.raw_score / 41, rtol=0, atol=1e-12)
     assert pairwise_auc(scored.label, scored.raw_score) > 0.85
+
+
+def test_fits_take_turns_once_their_cached_rows_would_crowd_each_other_out(spark):
+    sizes = (0, 50_000, 400_000, 900_000, 10**9)
+    assert [holdout.concurrent_fits(spark, size * core_count(spark)) for size in sizes] == [12, 4, 2, 1, 1]
