@@ -77,4 +77,4 @@ def test_a_stored_table_without_a_key_splits_alike_however_it_is_scanned(spark,
 def test_fit_partitions_grow_with_the_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [fit_partitions(spark, rows) for rows in (0, 100, 100_000 * cores)] == [1, 1, cores]
-    assert fit_partitions(spark, 10**12) == pytest.approx(500_000, abs=cores)
+    assert fit_partitions(spark, 10**12) == pytest.approx(2_500_000, abs=cores)

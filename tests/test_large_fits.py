@@ -44,3 +44,9 @@ def test_a_forest_on_many_rows_is_grown_in_parts_and_is_one_whole_model(spark, r
 def test_fits_take_turns_once_their_cached_rows_would_crowd_each_other_out(spark):
     sizes = (0, 50_000, 400_000, 900_000, 10**9)
     assert [holdout.concurrent_fits(spark, size * core_count(spark)) for size in sizes] == [12, 4, 2, 1, 1]
+
+
+@pytest.mark.parametrize("rows_per_core", [1_000_000, 6_000_000, 10**9])
+def test_the_rows_of_one_task_do_not_grow_with_the_table(spark, rows_per_core):
+    size = rows_per_core * core_count(spark)
+    assert 200_000 < size / holdout.fit_partitions(spark, size) <= 400_000
