@@ -8,12 +8,13 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed_for_now, map_concurrently
 from signalsift.operators.features import VECTOR
-from signalsift.operators.learners import Learner, fit_gbt, score_for_metrics
+from signalsift.operators.learners import Learner, first_trees, fit_gbt, score_for_metrics
 from signalsift.operators.metrics import auc_roc
 from signalsift.schema import LABEL
 
@@ -121,10 +122,11 @@ def staged_scores(model: PipelineModel, rows: DataFrame, lengths: Sequence[int])
     """``label, max_iter, score``: the margin of a boosted model's first trees, for each of the lengths."""
     *preparation, boosted = model.stages
     rows = PipelineModel(preparation).transform(rows).select(LABEL, VECTOR)
-    for number, tree in enumerate(boosted.trees):
-        rows = tree.transform(rows, {tree.predictionCol: f"tree_{number}"})
-    terms = [f"{weight!r}d * tree_{number}" for number, weight in enumerate(boosted.treeWeights)]
-    margins = ", ".join(f"{length}, {' + '.join(terms[:length])}" for length in lengths)
+    for length in dict.fromkeys(lengths):
+        shorter, margin = first_trees(rows.sparkSession, boosted, length), f"margin_{length}"
+        rows = shorter.setRawPredictionCol(margin).setProbabilityCol("").setPredictionCol("").transform(rows)
+        rows = rows.withColumn(margin, vector_to_array(F.col(margin))[1])
+    margins = ", ".join(f"{length}, margin_{length}" for length in lengths)
     return rows.selectExpr(LABEL, f"stack({len(lengths)}, {margins}) AS (max_iter, score)")
 
 

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 
 from signalsift.cluster import core_count
-from signalsift.operators import holdout, learners
+from signalsift.operators import holdout, learners, tuning
 from signalsift.schema import FEATURES, KEY
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
-from tests.support import frame, pairwise_auc
+from tests.support import executed_plan, frame, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,10 @@ def test_fits_take_turns_once_their_cached_rows_would_crowd_each_other_out(spark
 def test_the_rows_of_one_task_do_not_grow_with_the_table(spark, rows_per_core):
     size = rows_per_core * core_count(spark)
     assert 200_000 < size / holdout.fit_partitions(spark, size) <= 400_000
+
+
+def test_a_boosted_model_is_validated_with_one_call_per_length_and_not_per_tree(rows):
+    model = learners.fit_gbt(rows, max_iter=6, max_depth=1)
+    short, long = (tuning.staged_scores(model, rows, lengths) for lengths in ([1, 2], [5, 6]))
+    assert executed_plan(short).count("UDF(") == executed_plan(long).count("UDF(")
+    assert list(long.where("max_iter = 6").toPandas().score) == list(learners.score(model, rows).toPandas().raw_score)
