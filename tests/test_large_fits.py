@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from signalsift.cluster import core_count
-from signalsift.operators import holdout, learners, tuning
+from signalsift.operators import holdout, learners, sampling, tuning
 from signalsift.schema import FEATURES, KEY
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
 from tests.support import executed_plan, frame, pairwise_auc
@@ -41,6 +41,18 @@ def test_a_forest_on_many_rows_is_grown_in_parts_and_is_one_whole_model(spark, r
     assert pairwise_auc(scored.label, scored.raw_score) > 0.85
 
 
+def test_the_shuffle_that_deals_the_training_rows_is_freed_before_the_fit(spark, rows):
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keySet().mkString(" ").split())
+
+    before = shuffles()
+    with sampling.materialized(rows, 3, KEY) as held:
+        assert shuffles() <= before
+        assert sorted(row[KEY] for row in held.collect()) == list(range(1_000))
+
+
 def test_fits_take_turns_once_their_cached_rows_would_crowd_each_other_out(spark):
     sizes = (0, 50_000, 400_000, 900_000, 10**9)
     assert [holdout.concurrent_fits(spark, size * core_count(spark)) for size in sizes] == [12, 4, 2, 1, 1]
