@@ -43,7 +43,7 @@ def run_trial(table: TrainingTable, run_id: str, trial: Trial, trees: int = TRIA
     spark, partitions = table.spark, trial.shuffle_partitions
     with holdout(table, trial.sample_fraction, partitions=partitions) as data, shuffle_width_of(spark, partitions):
         started = time.perf_counter()
-        model = fit_gbt(data.train, data.features, max_iter=trees)
+        model = fit_gbt(data.train, data.features, max_iter=trees, keep_partitions=True)
         fitted = time.perf_counter()
         auc_roc = holdout_auc(model, data.test)
         evaluated = time.perf_counter()

@@ -1,10 +1,13 @@
 """Tree models grown on packed rows, held against MLlib's own. All rows are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from signalsift.cluster import shared_folder
 from signalsift.operators import binned_rows, learners, tree_growing
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
@@ -81,3 +84,23 @@ def test_a_packed_forest_of_one_class_predicts_it(rows, monkeypatch):
     pack_all_fits(monkeypatch)
     model = learners.fit_random_forest(rows.withColumn("label", F.lit(1.0)), trees=2, max_depth=2)
     assert set(scores(model, rows).probability) == {1.0}
+
+
+@pytest.mark.parametrize("label", ["label", f"double({FEATURES[1]} > 0)", "0d"])
+def test_packed_boosting_gives_the_scores_of_mllib(rows, label, monkeypatch):
+    train = rows.withColumn("label", F.expr(label))
+    expected = scores(learners.fit_gbt(train, max_iter=3, max_depth=3), rows)
+    pack_all_fits(monkeypatch)
+    assert np.allclose(scores(learners.fit_gbt(train, max_iter=3, max_depth=3), rows), expected, rtol=0, atol=1e-10)
+
+
+def test_packed_boosting_leaves_no_cache_or_checkpoint_behind(spark, rows, monkeypatch):
+    def stored():
+        kept = {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+        return kept | set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    pack_all_fits(monkeypatch)
+    before = stored()
+    model = learners.fit_gbt(rows, max_iter=5, max_depth=1, checkpoint_interval=2)
+    assert stored() <= before
+    assert model.stages[-1].treeWeights == [1.0, 0.1, 0.1, 0.1, 0.1]
