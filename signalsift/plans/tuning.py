@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpoints_in
 from signalsift.operators.columns import tag_run
-from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_fits, holdout, lasting_partitions
+from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_boosted_fits, holdout, lasting_partitions
 from signalsift.operators.learners import fit_gbt
 from signalsift.operators.sampling import assign_folds
 from signalsift.operators.tuning import (
@@ -74,7 +74,8 @@ def run_pending_fits(data: Holdout, workspace: Workspace, search: Search, max_fi
     now = pending[:max_fits]
     log.info("%s: %d fits are stored, running %d more", workspace.named(search.name), len(done), len(now))
     folded = assign_folds(data.train, search.num_folds, key=data.key)
-    cross_validate_grid(folded, data.features, now, store, concurrent_fits(spark, data.train_rows))
+    parallelism = concurrent_boosted_fits(spark, data.train_rows, search.num_folds)
+    cross_validate_grid(folded, data.features, now, store, parallelism)
     return len(pending) - len(now)
 
 

@@ -69,3 +69,9 @@ def test_a_boosted_model_is_validated_with_one_call_per_length_and_not_per_tree(
     short, long = (tuning.staged_scores(model, rows, lengths) for lengths in ([1, 2], [5, 6]))
     assert executed_plan(short).count("UDF(") == executed_plan(long).count("UDF(")
     assert list(long.where("max_iter = 6").toPandas().score) == list(learners.score(model, rows).toPandas().raw_score)
+
+
+def test_more_boosted_fits_run_side_by_side_once_their_rows_are_packed(spark):
+    sizes = (400_000, 900_000, 10**9)
+    assert [holdout.concurrent_boosted_fits(spark, size * core_count(spark), 2) for size in sizes] == [7, 3, 1]
+    assert holdout.concurrent_boosted_fits(spark, 300_000, 2) == holdout.concurrent_fits(spark, 300_000)
