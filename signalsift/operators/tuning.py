@@ -98,9 +98,9 @@ def _fold_sets(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(~held_out), folded.where(held_out)
 
 
-def _validation_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _validation_auc(scored: DataFrame, groups: Sequence[str], packed: bool = False) -> DataFrame:
     validation_rows = F.col("positives") + F.col("negatives")
-    return auc_roc(scored, groups).select(*groups, validation_rows.alias("validation_rows"), "auc_roc")
+    return auc_roc(scored, groups, packed=packed).select(*groups, validation_rows.alias("validation_rows"), "auc_roc")
 
 
 def cross_validate(
@@ -115,7 +115,7 @@ def cross_validate(
         return score_for_metrics(name, learners[name](train, features), validation).withColumn("fold", F.lit(fold))
 
     scored = map_concurrently(spark, validate, product(learners, range(folds)), parallelism)
-    return _validation_auc(reduce(DataFrame.union, scored), ["model", "fold"])
+    return _validation_auc(reduce(DataFrame.union, scored), ["model", "fold"], packed=True)
 
 
 def staged_scores(model: PipelineModel, rows: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Single fits on the whole table, their weights, and their way through a save."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -151,8 +152,7 @@ def cross_validate_models(
 ) -> DataFrame:
     """Each model's ROC AUC on each fold and its mean, so that their ranking does not rest on one split."""
     table = training_collisions(spark, data_dir)
-    with whole_table(table) as rows:
-        folded = assign_folds(rows, folds, key=table.key)
+    with whole_table(replace(table, rows=assign_folds(table.rows, folds, key=table.key))) as folded:
         results = cross_validate(folded, table.features, models, folds, concurrent_fits(spark, table.usable_rows))
     return results.select(
         "model",

@@ -6,8 +6,10 @@ import pytest
 
 from signalsift.cluster import core_count
 from signalsift.operators import holdout, learners, sampling, tuning
+from signalsift.plans import training
 from signalsift.schema import FEATURES, KEY
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
+from signalsift.sources.tables import table_path
 from tests.support import executed_plan, frame, pairwise_auc
 
 
@@ -75,3 +77,16 @@ def test_more_boosted_fits_run_side_by_side_once_their_rows_are_packed(spark):
     sizes = (400_000, 900_000, 10**9)
     assert [holdout.concurrent_boosted_fits(spark, size * core_count(spark), 2) for size in sizes] == [7, 3, 1]
     assert holdout.concurrent_boosted_fits(spark, 300_000, 2) == holdout.concurrent_fits(spark, 300_000)
+
+
+def test_folds_are_drawn_once_and_not_in_every_pass_of_every_fit(spark, rows, tmp_path):
+    plans = []
+
+    def watched(train, features):
+        plans.append(executed_plan(train))
+        return learners.fit_logreg(train, features, max_iter=2)
+
+    rows.write.parquet(table_path(tmp_path, "collisions"))
+    found = training.cross_validate_models(spark, str(tmp_path), 2, {"watched": watched}).toPandas()
+    assert found.validation_rows.sum() == 1_000
+    assert ["md5" in plan for plan in plans] == [False, False]
