@@ -1,9 +1,10 @@
 """Parameter grids and cross-validation."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -14,11 +15,21 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import checkpointed_for_now, map_concurrently
 from signalsift.operators.features import VECTOR
-from signalsift.operators.learners import Learner, first_trees, fit_gbt, score_for_metrics
+from signalsift.operators.learners import (
+    Learner,
+    first_trees,
+    fit_gbt,
+    fit_gbts_together,
+    score_for_metrics,
+    tree_sums,
+    worth_packing,
+)
 from signalsift.operators.metrics import auc_roc
 from signalsift.schema import LABEL
 
 DEFAULT_STEP_SIZE = 0.1
+# Fits that share their passes over a fold. More would save little, cache more and lose more if the search is stopped.
+FITS_PER_PASS = 4
 
 
 class GridPoint(NamedTuple):
@@ -130,6 +141,22 @@ def staged_scores(model: PipelineModel, rows: DataFrame, lengths: Sequence[int])
     return rows.selectExpr(LABEL, f"stack({len(lengths)}, {margins}) AS (max_iter, score)")
 
 
+def _staged_areas(models: Mapping[GridPoint, PipelineModel], rows: DataFrame, points: Sequence[GridPoint]) -> dict:
+    """The validation rows and ROC AUC by point, from one pass over the rows; empty if there are none.
+
+    Each point is the beginning of the one of the ``models`` that has its depth and step size.
+    """
+    named = {f"{longest.max_depth} {longest.step_size}": model for longest, model in models.items()}
+    settings, columns = dict(zip(named, models)), {}
+    summed, stages = tree_sums(named, rows, [LABEL], every=math.gcd(*(point.max_iter for point in points)))
+    for number, stage in enumerate(stages):
+        columns[settings[stage["model_name"]]._replace(max_iter=stage["trees"])] = F.get("sums", number)
+    wanted = {f"score_{number}": point for number, point in enumerate(points)}
+    scored = summed.select(LABEL, *(columns[point].alias(name) for name, point in wanted.items()))
+    areas = auc_roc(scored, ["model_name"], packed=True, models={name: name for name in wanted}).collect()
+    return {wanted[row.model_name]: (row.positives + row.negatives, row.auc_roc) for row in areas}
+
+
 def cross_validate_grid(
     folded: DataFrame,
     features: Sequence[str],
@@ -140,7 +167,8 @@ def cross_validate_grid(
     """Score boosted-tree settings on folds, and hand over each score as soon as it is known.
 
     Boosting only ever adds trees, so a shorter model is the beginning of a longer one. Settings that
-    differ in ``max_iter`` alone share one fit.
+    differ in ``max_iter`` alone share one fit. On many rows, the fits of a fold also share their packed
+    rows, their passes over them and one pass over the validation rows.
     """
     lengths = defaultdict(list)
     for point, fold in fits:
@@ -155,4 +183,22 @@ def cross_validate_grid(
         for max_iter in lengths[shared]:
             on_score(FoldScore(GridPoint(max_depth, max_iter, step_size), fold, *results.get(max_iter, (0, None))))
 
-    map_concurrently(folded.sparkSession, validate, lengths, parallelism)
+    def validate_together(fold: int, rows: int, longest: Sequence[GridPoint]) -> None:
+        train, validation = _fold_sets(folded, fold)
+        models = dict(zip(longest, fit_gbts_together(train, features, rows, longest)))
+        points = [GridPoint(depth, length, step) for depth, _, step in longest for length in lengths[depth, step, fold]]
+        results = _staged_areas(models, validation, points)
+        for point in points:
+            on_score(FoldScore(point, fold, *results.get(point, (0, None))))
+
+    fold_rows = dict(folded.select("fold").dropna().groupBy("fold").count().collect()) if lengths else {}
+    jobs, packed = [], defaultdict(list)
+    for (max_depth, step_size, fold), wanted in lengths.items():
+        if worth_packing(rows := sum(fold_rows.values()) - fold_rows.get(fold, 0), max_depth):
+            packed[fold, rows].append(GridPoint(max_depth, max(wanted), step_size))
+        else:
+            jobs.append(partial(validate, (max_depth, step_size, fold)))
+    for (fold, rows), longest in packed.items():
+        for first in range(0, len(longest), FITS_PER_PASS):
+            jobs.append(partial(validate_together, fold, rows, longest[first : first + FITS_PER_PASS]))
+    map_concurrently(folded.sparkSession, lambda job: job(), jobs, parallelism)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalsift.cluster import shared_folder
-from signalsift.operators import binned_rows, learners, tree_growing
+from signalsift.operators import binned_rows, learners, tree_growing, tuning
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
 from tests.support import executed_plan, frame, pairwise_auc
@@ -104,3 +104,38 @@ def test_packed_boosting_leaves_no_cache_or_checkpoint_behind(spark, rows, monke
     model = learners.fit_gbt(rows, max_iter=5, max_depth=1, checkpoint_interval=2)
     assert stored() <= before
     assert model.stages[-1].treeWeights == [1.0, 0.1, 0.1, 0.1, 0.1]
+
+
+def test_deep_packed_boosting_on_an_odd_number_of_features_gives_the_scores_of_mllib(rows, monkeypatch):
+    settings = {"features": FEATURES[:5], "max_iter": 2, "max_depth": 7, "bins": 64}
+    expected = scores(learners.fit_gbt(rows, **settings), rows)
+    pack_all_fits(monkeypatch)
+    assert np.allclose(scores(learners.fit_gbt(rows, **settings), rows), expected, rtol=0, atol=1e-10)
+
+
+def fold_scores(rows, fits):
+    found, folded = [], rows.withColumn("fold", (F.col(FEATURES[-1]) > 0.5).cast("int"))
+    tuning.cross_validate_grid(folded, FEATURES, fits, found.append)
+    return sorted(found)
+
+
+def test_the_settings_of_a_fold_share_their_packed_rows_and_score_as_mllib_does(rows, monkeypatch):
+    fits = [(point, 1) for point in tuning.param_grid((1, 2), (2, 3), (0.05, 0.1))[:-1]]
+    expected, packings = fold_scores(rows, fits), []
+
+    def watched(train, features, size, *arguments):
+        packings.append(size)
+        return binned_rows.binned_blocks(train, features, size, *arguments)
+
+    pack_all_fits(monkeypatch)
+    monkeypatch.setattr(learners, "binned_blocks", watched)
+    found = fold_scores(rows, fits)
+    assert packings == [SIZE - expected[0].validation_rows]
+    assert [score[:3] for score in found] == [score[:3] for score in expected] and len(found) == 7
+    assert [score.auc_roc for score in found] == pytest.approx([score.auc_roc for score in expected], abs=1e-12)
+
+
+def test_every_setting_of_a_long_grid_is_reported_for_a_fold_without_rows(rows, monkeypatch):
+    pack_all_fits(monkeypatch)
+    grid = tuning.param_grid([1], [1], (0.1, 0.2, 0.3, 0.4, 0.5))
+    assert fold_scores(rows, [(point, 2) for point in grid]) == [(point, 2, 0, None) for point in grid]
