@@ -183,9 +183,9 @@ def cross_validate_grid(
         for max_iter in lengths[shared]:
             on_score(FoldScore(GridPoint(max_depth, max_iter, step_size), fold, *results.get(max_iter, (0, None))))
 
-    def validate_together(fold: int, rows: int, longest: Sequence[GridPoint]) -> None:
+    def validate_together(fold: int, rows: int, longest: Sequence[GridPoint], side_by_side: int) -> None:
         train, validation = _fold_sets(folded, fold)
-        models = dict(zip(longest, fit_gbts_together(train, features, rows, longest)))
+        models = dict(zip(longest, fit_gbts_together(train, features, rows, longest, side_by_side=side_by_side)))
         points = [GridPoint(depth, length, step) for depth, _, step in longest for length in lengths[depth, step, fold]]
         results = _staged_areas(models, validation, points)
         for point in points:
@@ -198,7 +198,12 @@ def cross_validate_grid(
             packed[fold, rows].append(GridPoint(max_depth, max(wanted), step_size))
         else:
             jobs.append(partial(validate, (max_depth, step_size, fold)))
-    for (fold, rows), longest in packed.items():
-        for first in range(0, len(longest), FITS_PER_PASS):
-            jobs.append(partial(validate_together, fold, rows, longest[first : first + FITS_PER_PASS]))
+    batches = [
+        (fold, rows, longest[first : first + FITS_PER_PASS])
+        for (fold, rows), longest in packed.items()
+        for first in range(0, len(longest), FITS_PER_PASS)
+    ]
+    for first in range(0, len(batches), parallelism):
+        wave = batches[first : first + parallelism]
+        jobs += [partial(validate_together, *batch, len(wave)) for batch in wave]
     map_concurrently(folded.sparkSession, lambda job: job(), jobs, parallelism)

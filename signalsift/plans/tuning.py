@@ -11,7 +11,6 @@ from signalsift.cluster import checkpoints_in
 from signalsift.operators.columns import tag_run
 from signalsift.operators.holdout import Holdout, TrainingTable, concurrent_boosted_fits, holdout, lasting_partitions
 from signalsift.operators.learners import fit_gbt
-from signalsift.operators.sampling import assign_folds
 from signalsift.operators.tuning import (
     PRESETS,
     FoldScore,
@@ -37,7 +36,7 @@ def search_holdout(
 ) -> AbstractContextManager[Holdout]:
     """The training and test rows of a search, cached inside a ``with`` block on the partitions it began with."""
     partitions = lasting_partitions(table, search.sample_fraction, workspace.layout(search.name), partitions)
-    return holdout(table, search.sample_fraction, partitions=partitions)
+    return holdout(table, search.sample_fraction, partitions=partitions, folds=search.num_folds)
 
 
 def _stored_scores(data: Holdout, workspace: Workspace, search: Search) -> list[dict]:
@@ -73,9 +72,8 @@ def run_pending_fits(data: Holdout, workspace: Workspace, search: Search, max_fi
 
     now = pending[:max_fits]
     log.info("%s: %d fits are stored, running %d more", workspace.named(search.name), len(done), len(now))
-    folded = assign_folds(data.train, search.num_folds, key=data.key)
     parallelism = concurrent_boosted_fits(spark, data.train_rows, search.num_folds)
-    cross_validate_grid(folded, data.features, now, store, parallelism)
+    cross_validate_grid(data.folded(search.num_folds), data.features, now, store, parallelism)
     return len(pending) - len(now)
 
 

@@ -7,9 +7,11 @@ import pytest
 from signalsift.cluster import core_count
 from signalsift.operators import holdout, learners, sampling, tuning
 from signalsift.plans import training
+from signalsift.plans import tuning as searches
 from signalsift.schema import FEATURES, KEY
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
 from signalsift.sources.tables import table_path
+from signalsift.sources.workspace import Workspace
 from tests.support import executed_plan, frame, pairwise_auc
 
 
@@ -90,3 +92,16 @@ def test_folds_are_drawn_once_and_not_in_every_pass_of_every_fit(spark, rows, tm
     found = training.cross_validate_models(spark, str(tmp_path), 2, {"watched": watched}).toPandas()
     assert found.validation_rows.sum() == 1_000
     assert ["md5" in plan for plan in plans] == [False, False]
+
+
+def test_a_search_draws_its_folds_once_and_keeps_its_fingerprint(rows, tmp_path, monkeypatch):
+    table, workspace, search = holdout.training_table(rows), Workspace(str(tmp_path), "r1"), tuning.PRESETS["full"]
+    given = []
+    monkeypatch.setattr(searches, "cross_validate_grid", lambda folded, *_: given.append(folded.select(KEY, "fold")))
+    with holdout.holdout(table, search.sample_fraction) as plain:
+        expected = sampling.assign_folds(plain.train, 3, key=KEY).select(KEY, "fold").collect()
+        assert plain.folded(3).select(KEY, "fold").collect() == expected
+    with searches.search_holdout(table, workspace, search) as data:
+        searches.run_pending_fits(data, workspace, search)
+        assert "md5" not in executed_plan(given[0])
+        assert given[0].collect() == expected and data.fingerprint == plain.fingerprint

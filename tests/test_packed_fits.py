@@ -139,3 +139,22 @@ def test_every_setting_of_a_long_grid_is_reported_for_a_fold_without_rows(rows,
     pack_all_fits(monkeypatch)
     grid = tuning.param_grid([1], [1], (0.1, 0.2, 0.3, 0.4, 0.5))
     assert fold_scores(rows, [(point, 2) for point in grid]) == [(point, 2, 0, None) for point in grid]
+
+
+@pytest.mark.parametrize(("parallelism", "expected"), [(3, [2, 2, 2]), (2, [3, 3, 6])])
+def test_folds_that_are_fitted_side_by_side_share_out_the_cores(rows, parallelism, expected, monkeypatch):
+    grow, tasks, found = tree_growing.grow_boosted, [], []
+
+    def watched(spark, blocks, *arguments, **settings):
+        tasks.append(blocks.getNumPartitions())
+        return grow(spark, blocks, *arguments, **settings)
+
+    pack_all_fits(monkeypatch)
+    monkeypatch.setattr(learners, "MIN_BOOSTED_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(binned_rows, "core_count", lambda _: 6)
+    monkeypatch.setattr(tree_growing, "grow_boosted", watched)
+    folded = rows.withColumn("fold", F.pmod(F.hash(FEATURES[-1]), F.lit(3)))
+    fits = [(tuning.GridPoint(1, 1, 0.1), fold) for fold in range(3)]
+    tuning.cross_validate_grid(folded, FEATURES, fits, found.append, parallelism)
+    assert sorted(tasks) == expected
+    assert sum(score.validation_rows for score in found) == SIZE
