@@ -1,5 +1,7 @@
 """What keeps fits on many rows within a cluster's memory and disk. All rows are made up."""
 
+from threading import Barrier
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -105,3 +107,18 @@ def test_a_search_draws_its_folds_once_and_keeps_its_fingerprint(rows, tmp_path,
         searches.run_pending_fits(data, workspace, search)
         assert "md5" not in executed_plan(given[0])
         assert given[0].collect() == expected and data.fingerprint == plain.fingerprint
+
+
+def test_packed_fits_run_beside_the_others_which_still_take_turns(spark):
+    together, finished = Barrier(3, timeout=30), []
+
+    def fit(name):
+        if name == "linear_svm":
+            assert "logreg" in finished
+        else:
+            together.wait()
+        finished.append(name)
+        return name
+
+    assert holdout.map_fits(spark, fit, learners.CLASSIFIERS, 10**12) == list(learners.CLASSIFIERS)
+    assert holdout.map_fits(spark, fit, {}, 10**12) == []
