@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from signalsift.cluster import shared_folder
 from signalsift.operators import binned_rows, learners, tree_growing, tuning
+from signalsift.operators.holdout import training_table
+from signalsift.plans.comparison import compare_models
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
-from tests.support import executed_plan, frame, pairwise_auc
+from signalsift.sources.workspace import Workspace
+from tests.support import QUICK_MODELS, executed_plan, frame, pairwise_auc
 
 SIZE = 12_000
+TREE_MODELS = {name: QUICK_MODELS[name] for name in ("random_forest", "gbt")}
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +162,15 @@ def test_folds_that_are_fitted_side_by_side_share_out_the_cores(rows, parallelis
     tuning.cross_validate_grid(folded, FEATURES, fits, found.append, parallelism)
     assert sorted(tasks) == expected
     assert sum(score.validation_rows for score in found) == SIZE
+
+
+def test_a_comparison_packs_its_tree_fits_and_resumes_from_their_saves(rows, tmp_path, monkeypatch):
+    table, workspace = training_table(rows), Workspace(str(tmp_path), "r1")
+    pack_all_fits(monkeypatch)
+    first = compare_models(table, workspace, TREE_MODELS).toPandas()
+    # A made-up crash while a record was being written.
+    Path(workspace.record("gbt")).write_text('{"run_id": "r1", "mod')
+    monkeypatch.setattr(learners, "_fit_packed", lambda *_: pytest.fail("nothing is left to fit"))
+    resumed = compare_models(table, workspace, TREE_MODELS).toPandas()
+    assert list(resumed.attempt) == [1, 2]
+    pd.testing.assert_frame_equal(resumed.drop(columns="attempt"), first.drop(columns="attempt"), rtol=0, atol=1e-12)
