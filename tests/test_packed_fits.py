@@ -11,8 +11,10 @@ from signalsift.cluster import shared_folder
 from signalsift.operators import binned_rows, learners, tree_growing, tuning
 from signalsift.operators.holdout import training_table
 from signalsift.plans.comparison import compare_models
+from signalsift.plans.publishing import train_and_publish_models
 from signalsift.schema import FEATURES
 from signalsift.sources.saved_models import load_model, save_model, tree_node_table
+from signalsift.sources.tables import table_path
 from signalsift.sources.workspace import Workspace
 from tests.support import QUICK_MODELS, executed_plan, frame, pairwise_auc
 
@@ -174,3 +176,16 @@ def test_a_comparison_packs_its_tree_fits_and_resumes_from_their_saves(rows, tmp
     resumed = compare_models(table, workspace, TREE_MODELS).toPandas()
     assert list(resumed.attempt) == [1, 2]
     pd.testing.assert_frame_equal(resumed.drop(columns="attempt"), first.drop(columns="attempt"), rtol=0, atol=1e-12)
+
+
+def test_published_trees_are_grown_on_packed_rows_and_tested_on_all_rows(spark, rows, tmp_path, monkeypatch):
+    rows.write.parquet(table_path(tmp_path, "collisions"))
+    workspace = Workspace(str(tmp_path / "run"), "r1")
+    pack_all_fits(monkeypatch)
+    published = train_and_publish_models(spark, str(tmp_path), workspace.root, "r1", TREE_MODELS)
+    found = {row.model_name: row for row in published.collect()}
+    monkeypatch.undo()
+    for name in TREE_MODELS:
+        row, scored = found[workspace.named(name)], scores(load_model(spark, workspace.model(name)), rows)
+        assert row.tn + row.fp + row.fn + row.tp == SIZE
+        assert row.auc_roc == pytest.approx(pairwise_auc(scored.label, scored.raw_score), abs=1e-9)
