@@ -63,7 +63,8 @@ def retrain_and_promote_model(
         entrants = entrants.union(results_table(spark, [CHALLENGER], entrants.schema))
         scored = scored.union(score(challenger, test).select(*map(F.lit, CHALLENGER.values()), LABEL, "raw_score"))
 
-    areas = metrics.auc_roc(checkpointed(scored.withColumnRenamed("raw_score", "score")), model)
+    stored = checkpointed(scored.withColumnRenamed("raw_score", "score"))
+    areas = metrics.in_bounded_tasks(metrics.auc_roc, stored, model)
     results = checkpointed(metrics.side_by_side(model, entrants, areas.select(*model, "auc_roc")))
     winner = results.dropna(subset="auc_roc").orderBy(F.desc("auc_roc"), F.col("role") != "saved", "model_name").first()
     decision = {"run_id": workspace.run_id, "cut_off": cut_off.isoformat(), "promoted": winner and winner.asDict()}
