auc_difference_test: salt only the scores that many collisions share

Symptom: Comparing the models of 15 MB of predictions wrote 498 MB of shuffle and read 547 MB.
Evidence: Both placement lookups salted every score, at five shuffles each, though nearly all scores belong to one collision; the plans held 20 exchanges and 4 merge joins.
Fix: The curve's tie counts pick out the crowded scores, at most eight per shuffle partition and side, and only those are salted; each lookup is one merge join on a key that leads with the score.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 739 s, shuffle 6.65 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5744 -> 3184 s, shuffle 40.75 -> 22.84 GB, spill 3.72 -> 1.55 GB, read 0.57 -> 0.57 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 1237 -> 702 s, shuffle 6.65 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalsift.cluster import checkpointed
+from signalsift.cluster import checkpointed, shuffle_width
 from signalsift.operators.curves import exact_curve
-from signalsift.operators.joins import lookup
+from signalsift.operators.joins import SizedTable, lookup, sized
 from signalsift.operators.metrics import ranked_rows
 from signalsift.schema import KEY, LABEL
 
@@ -16,6 +16,8 @@ LEAST_PROBABILITY = 1e-15
 CRITICAL_VALUE = 1.96
 
 _PAIR = ("run_id", "model_a", "model_b")
+# Tied collisions are joined in pieces, this many of which make the load of an average task.
+_PIECES_PER_TASK = 8
 
 
 def calibration(scored: DataFrame, groups: Sequence[str], bins: int = 10) -> DataFrame:
@@ -63,6 +65,46 @@ def _shared_collisions(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _placements(shared: DataFrame) -> DataFrame:
+    """Per pair, ``side``, class and score: the ``wins`` of a collision, and the number of ``tied`` ones that get it."""
+    sides = shared.select(*_PAIR, LABEL, F.posexplode(F.array("score_a", "score_b")).alias("side", "score"))
+    by_class = F.expr("stack(2, false, new_fp, tp - new_tp / 2, true, new_tp, negatives - fp + new_fp / 2)")
+    return (
+        exact_curve(sides, [*_PAIR, "side"])
+        .select(*_PAIR, "side", "score", by_class.alias("is_signal", "tied", "wins"))
+        .where("tied > 0")
+    )
+
+
+def _with_wins(shared: DataFrame, placements: DataFrame) -> DataFrame:
+    """The pair, ``is_signal``, ``wins_a`` and ``wins_b`` of each shared collision.
+
+    Most scores belong to few collisions, so only crowded ones are salted. Each of those fills more than a piece of
+    a task, so their number is bounded by the shuffle's width, whatever the number of rows.
+    """
+    # Inside a struct, null keys match each other.
+    group = F.struct(*_PAIR, "is_signal")
+    rows = shared.withColumn("is_signal", F.col(LABEL) == 1).withColumn("group", group)
+    rows_per_salt = 1 + shared.count() // (_PIECES_PER_TASK * shuffle_width(shared.sparkSession))
+    placements = placements.withColumns({"group": group, "salts": F.ceil(F.col("tied") / rows_per_salt)})
+    crowded = sized(placements.where("salts > 1").select(F.struct("group", "side", "score").alias("point"), "salts"))
+    for side, name in enumerate("ab"):
+        point = F.struct("group", F.lit(side).alias("side"), F.col(f"score_{name}").alias("score"))
+        rows = (
+            lookup(rows.withColumn("point", point), crowded, "point", F.col(KEY))
+            .withColumn(f"salt_{name}", F.pmod(F.xxhash64(KEY), F.coalesce("salts", F.lit(1))))
+            .drop("point", "salts")
+        )
+
+    copies = placements.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    for side, name in enumerate("ab"):
+        # With the score first, the join's sorts rarely have to compare names.
+        key = [f"score_{name}", f"salt_{name}", "group"]
+        wins = copies.where(F.col("side") == side).select("score", "salt", "group", "wins").toDF(*key, f"wins_{name}")
+        rows = lookup(rows, SizedTable(wins, is_small=False), key)
+    return rows.select("group.*", "wins_a", "wins_b")
+
+
 def auc_differences(predictions: DataFrame) -> DataFrame:
     """DeLong's test for each two models of a run, on the collisions that both have scored.
 
@@ -70,25 +112,12 @@ def auc_differences(predictions: DataFrame) -> DataFrame:
     curve, so collisions are never paired with each other.
     """
     shared = checkpointed(_shared_collisions(predictions))
-    sides = shared.select(*_PAIR, LABEL, F.posexplode(F.array("score_a", "score_b")).alias("side", "score"))
-    placements = checkpointed(
-        exact_curve(sides, [*_PAIR, "side"]).select(
-            F.struct(*_PAIR, "side", "score").alias("point"),
-            F.expr("array(tp - new_tp / 2, negatives - fp + new_fp / 2)").alias("wins_by_label"),
-        )
-    )
-    for side, name in enumerate("ab"):
-        point = F.struct(*_PAIR, F.lit(side).alias("side"), F.col(f"score_{name}").alias("score"))
-        shared = (
-            lookup(shared.withColumn("point", point), placements.where(f"point.side = {side}"), "point", F.col(KEY))
-            .withColumn(f"wins_{name}", F.get("wins_by_label", F.col(LABEL).cast("int")))
-            .drop("point", "wins_by_label")
-        )
-    is_signal, lead = F.col(LABEL) == 1, F.col("wins_a") - F.col("wins_b")
+    placed = _with_wins(shared, checkpointed(_placements(shared)))
+    is_signal, lead = F.col("is_signal"), F.col("wins_a") - F.col("wins_b")
     positives, negatives = F.count_if(is_signal), F.count_if(~is_signal)
     pairs = positives.cast("double") * negatives
     spread = F.sqrt(positives * F.var_samp(F.when(is_signal, lead)) + negatives * F.var_samp(F.when(~is_signal, lead)))
-    return shared.groupBy(*_PAIR).agg(
+    return placed.groupBy(*_PAIR).agg(
         positives.alias("positives"),
         negatives.alias("negatives"),
         *(F.try_divide(F.sum(F.when(is_signal, F.col(f"wins_{name}"))), pairs).alias(f"auc_{name}") for name in "ab"),

@@ -51,7 +51,7 @@ def sized(table: DataFrame, max_bytes: int | None = None) -> SizedTable:
 def lookup(
     rows: DataFrame,
     table: DataFrame | SizedTable,
-    key: str,
+    key: str | list[str],
     spread: Column | None = None,
     how: str = "left",
     max_bytes: int | None = None,
@@ -60,7 +60,7 @@ def lookup(
 
     A table that is small enough is broadcast. Otherwise each key's rows are salted by ``spread``, a value that
     varies among them, and a table row is copied only to the salts at which its key occurs. Keys that cannot be
-    hot need no ``spread``.
+    hot need no ``spread``, and may then be a list of columns.
     """
     table, is_small = table if isinstance(table, SizedTable) else sized(table, max_bytes)
     if is_small:

@@ -73,6 +73,20 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result, metric):
+    """The values of a metric in those steps of the finished plan that have it. Reused steps count once."""
+    result.collect()
+    values, steps = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName().endswith("QueryStage"):
+            step = step.plan()
+        if step.metrics().contains(metric):
+            values.append(step.metrics().apply(metric).value())
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+    return values
+
+
 def keyed_draw(purpose, key):
     """A row's draw for a purpose, from its definition."""
     return int(hashlib.md5(f"{purpose}:42:{key}".encode()).hexdigest()[:8], 16) / 2**32
