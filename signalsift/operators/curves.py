evaluate_saved_models: stop holding every distinct score in a task

Symptom: A task's memory grew with the size of its input split, so evaluating saved models spilled on tables with large row groups.
Evidence: Counting ties before the shuffle only took 8,400,000 scores at most down to 8,141,500 rows, yet its hash table held 151 MB for a 9 MB file, the most of any stage.
Fix: For checkpointed scores the probe now finds the score ranges where ties are common, and only those are counted first; other scores go straight to the sort, which merges their ties. train_and_publish_models ranks the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1270 -> 838 s, shuffle 2.01 -> 1.23 GB, spill 0.93 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 940 -> 134 MB; at 6 GB of input CPU 7090 -> 3966 s, shuffle 12.12 -> 7.19 GB, spill 11.90 -> 6.98 GB, read 3.60 -> 3.60 GB, longest task 76 -> 21 s, peak JVM execution memory of a task 2093 -> 906 MB; with hot keys, at 1 GB of input CPU 1371 -> 845 s, shuffle 2.01 -> 1.23 GB, spill 0.93 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 940 -> 134 MB.

@@ -31,11 +31,14 @@ RANGES_PER_TASK = 4
 MAX_RANGES = 2**14
 # The share of scores looked at to place the ranges. It moves work between tasks, never a result.
 RANGE_PROBE_SHARE = 0.02
+# With fewer probed scores than this, there is no telling that a range has few ties.
+LEAST_PROBED_SCORES = 50
 
 # The bin edges of all groups are broadcast up to this size as JSON, which is about 50 MB of doubles.
 MAX_BROADCAST_EDGE_BYTES = 128 << 20
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_TIED = (Window.currentRow, Window.currentRow)
 
 
 def score_histogram(scored: DataFrame, groups: Sequence[str], classified: bool = False) -> DataFrame:
@@ -67,25 +70,73 @@ def short_curve(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _score_ranges(scored: DataFrame) -> Bucketizer:
+def _score_ranges(scored: DataFrame, share: float = RANGE_PROBE_SHARE) -> Bucketizer:
     """Cut the score axis into ranges that hold about equally many rows, over all groups together."""
     spark = scored.sparkSession
     ranges = min(RANGES_PER_TASK * max(shuffle_width(spark), core_count(spark)), MAX_RANGES)
-    probe = scored.select("score").sample(RANGE_PROBE_SHARE, seed=0)
+    probe = scored.select("score").sample(share, seed=0)
     edges = probe.approxQuantile("score", [step / ranges for step in range(1, ranges)], 0.5 / ranges)
     splits = sorted({-math.inf, 0.0, math.inf, *edges})
     return Bucketizer(splits=splits, inputCol="score", outputCol="score_range", handleInvalid="keep")
 
 
-def exact_curve(scored: DataFrame, groups: Sequence[str] = (), classified: bool = False) -> DataFrame:
+def _ranges_and_ties(scored: DataFrame, groups: Sequence[str]) -> tuple[Bucketizer, Column]:
+    """The score ranges, and the condition on ``score_range`` under which collapsing ties would halve a task's rows.
+
+    One draw by row tells how many rows a range has, and one by task, group and score how many would be left of them.
+    """
+    entry = F.xxhash64(F.spark_partition_id(), *groups, "score")
+    drawn = scored.select("score", entry.alias("entry"), (F.rand(seed=0) < RANGE_PROBE_SHARE).alias("by_row"))
+    by_row, by_entry = F.col("by_row"), F.col("entry") % round(1 / RANGE_PROBE_SHARE) == 0
+    left = F.count_distinct(F.when(by_entry, F.col("entry")))
+    is_tied = (2 * left < F.count_if(by_row)) | (left < LEAST_PROBED_SCORES)
+    with checkpointed_for_now(drawn.where(by_row | by_entry)) as probe:
+        ranges = _score_ranges(probe.where(by_row), share=1.0)
+        verdicts = ranges.transform(probe).groupBy("score_range").agg(is_tied).collect()
+    tied = sorted(score_range for score_range, verdict in verdicts if verdict)
+    return ranges, F.lit(True) if len(tied) == len(verdicts) else F.col("score_range").isin(tied)
+
+
+def _counts_by_range(scored: DataFrame, groups: Sequence[str], classified: bool, stored: bool) -> DataFrame:
+    """``score_histogram`` with a ``score_range``. If the rows are ``stored``, a score may still have several rows.
+
+    To collapse ties, a task holds all its distinct scores in memory. Stored rows are cheap to read again, so that
+    is done only in the ranges where it pays, which include those of very common scores. Other rows count singly.
+    """
+    if not stored:
+        return _score_ranges(scored).transform(score_histogram(scored, groups, classified))
+    # Adding zero turns -0.0 into 0.0, with which it must share a range.
+    scored = scored.withColumn("score", F.col("score") + 0.0)
+    ranges, is_tied = _ranges_and_ties(scored, groups)
+    ranged = ranges.transform(scored)
+    collapsed = ranges.transform(score_histogram(ranged.where(is_tied), groups, classified))
+    counted = {"new_tp": F.col(LABEL) == 1, "new_fp": F.col(LABEL) == 0}
+    if classified:
+        is_called = F.col("prediction") == 1
+        counted |= {"called_tp": counted["new_tp"] & is_called, "called_fp": counted["new_fp"] & is_called}
+    single = ranged.where(~is_tied).withColumns({name: flag.cast("long") for name, flag in counted.items()})
+    return collapsed.unionByName(single.select(*groups, "score", *counted, "score_range"))
+
+
+def _dealt_by_range(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Shuffle at the full width. Spark would merge partitions by their compressed size, not by what a sort holds."""
+    # A window would shuffle again by a key that is a double.
+    numbered = counts.withColumn("score_range", F.col("score_range").cast("int"))
+    return numbered.repartition(shuffle_width(counts.sparkSession), "score_range", *groups)
+
+
+def exact_curve(
+    scored: DataFrame, groups: Sequence[str] = (), classified: bool = False, stored: bool = False
+) -> DataFrame:
     """The full curve of every group, however large a group is.
 
     A running sum over a whole group would put the group in one task. Here each score range of a group
     is summed by itself, beginning with an extra opening row that holds the counts of all higher ranges.
     ``scored`` is read twice, so checkpoint it first if it is costly to compute. For ``classified``, see
-    ``score_histogram``.
+    ``score_histogram``. Pass ``stored`` for checkpointed rows: they are then read more often, but rarely tied
+    scores are shuffled only once, and are not gathered in memory beforehand.
     """
-    histogram = _score_ranges(scored).transform(score_histogram(scored, groups, classified))
+    histogram = _counts_by_range(scored, groups, classified, stored)
     per_range = histogram.groupBy(*groups, F.col("score_range").alias("score")).agg(
         F.sum("new_tp").alias("new_tp"), F.sum("new_fp").alias("new_fp")
     )
@@ -97,16 +148,23 @@ def exact_curve(scored: DataFrame, groups: Sequence[str] = (), classified: bool
         "positives",
         "negatives",
     )
-    so_far = Window.partitionBy("score_range", *groups).orderBy(F.desc_nulls_first("score")).rowsBetween(*_SO_FAR)
-    summed = histogram.unionByName(openings, allowMissingColumns=True).withColumns(
-        {
-            "tp": F.sum("new_tp").over(so_far),
-            "fp": F.sum("new_fp").over(so_far),
-            "positives": F.first("positives").over(so_far),
-            "negatives": F.first("negatives").over(so_far),
-        }
-    )
+    opened = histogram.unionByName(openings, allowMissingColumns=True)
+    descending = Window.partitionBy("score_range", *groups).orderBy(F.desc_nulls_first("score"))
+    so_far = descending.rowsBetween(*_SO_FAR)
+    sums = {
+        "tp": F.sum("new_tp").over(so_far),
+        "fp": F.sum("new_fp").over(so_far),
+        "positives": F.first("positives").over(so_far),
+        "negatives": F.first("negatives").over(so_far),
+    }
     called = ("called_tp", "called_fp") if classified else ()
+    if stored:
+        # The last row of a score stands for all of them.
+        sums |= {name: F.sum(name).over(descending.rangeBetween(*_TIED)) for name in ("new_tp", "new_fp", *called)}
+        sums["is_last"] = ~F.lead("score").over(descending).eqNullSafe(F.col("score"))
+        summed = _dealt_by_range(opened, groups).withColumns(sums).where("is_last")
+    else:
+        summed = opened.withColumns(sums)
     return summed.where(F.col("score").isNotNull()).select(*groups, *CURVE_COLUMNS, *called)
 
 

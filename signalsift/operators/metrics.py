@@ -140,16 +140,19 @@ def side_by_side(groups: Sequence[str], *results: DataFrame) -> DataFrame:
     return stacked.groupBy(*groups).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in groups))
 
 
-def _areas_and_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _areas_and_cells(scored: DataFrame, groups: Sequence[str], stored: bool = False) -> DataFrame:
     """The areas and the confusion counts side by side, over the rows that count for both."""
-    curve = exact_curve(classified_rows(ranked_rows(scored)), groups, classified=True)
+    curve = exact_curve(classified_rows(ranked_rows(scored)), groups, classified=True, stored=stored)
     cells = {"tn": "new_fp - called_fp", "fp": "called_fp", "fn": "new_tp - called_tp", "tp": "called_tp"}
     return curve_areas(curve, groups, *(F.expr(f"coalesce(sum({rows}), 0) AS {cell}") for cell, rows in cells.items()))
 
 
-def evaluate_predictions(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The main measures: ``auc_roc``, trapezoidal ``auc_pr``, weighted ``f1`` and the confusion counts."""
-    return _areas_and_cells(scored, groups).select(
+def evaluate_predictions(scored: DataFrame, groups: Sequence[str] = (), stored: bool = False) -> DataFrame:
+    """The main measures: ``auc_roc``, trapezoidal ``auc_pr``, weighted ``f1`` and the confusion counts.
+
+    ``stored`` gives the same result with less memory and shuffle if the rows are checkpointed; see ``exact_curve``.
+    """
+    return _areas_and_cells(scored, groups, stored).select(
         *groups, "auc_roc", "auc_pr", measures.weighted_f1().alias("f1"), *CELLS
     )
 
