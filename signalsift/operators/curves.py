boosting_stage_auc: shuffle each stage's scores once

Symptom: Ranking eight boosting stages of 1,200,000 collisions wrote and read 250 MB of shuffle for 0.07 GB of input.
Evidence: Scores were shuffled to count their ties (132 MB) and again to be sorted by range (119 MB), though 7,054,276 rows were still left after counting.
Fix: The exact ROC area of checkpointed scores counts ties first only in ranges where they are common, and sends the others straight to the sort, where tied pairs cancel out of a running sum.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 815 s, shuffle 2.11 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 805 -> 118 MB; at 6 GB of input CPU 5674 -> 3849 s, shuffle 9.27 -> 8.25 GB, spill 9.77 -> 7.97 GB, read 3.60 -> 3.60 GB, longest task 75 -> 19 s, peak JVM execution memory of a task 1892 -> 906 MB; with hot keys, at 1 GB of input CPU 862 -> 862 s, shuffle 2.11 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 805 -> 118 MB.

@@ -176,6 +176,19 @@ def _ordered_pairs(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     return counted.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("new_tp", "new_fp", "pairs")))
 
 
+def _pairs_despite_repeats(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's class sizes and rightly ordered ``pairs``, ties counting half, where a score may have many rows.
+
+    Tied pairs cancel out of the ``lead`` of the rightly over the wrongly ordered ones, so rows need no merging.
+    """
+    so_far = Window.partitionBy(*groups).orderBy(F.desc("score")).rangeBetween(*_SO_FAR)
+    new_tp, new_fp = F.col("new_tp"), F.col("new_fp")
+    tp, fp = (F.sum(count).over(so_far).cast("double") for count in (new_tp, new_fp))
+    counted = counts.withColumn("lead", new_fp * tp - new_tp * fp)
+    summed = counted.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("new_tp", "new_fp", "lead")))
+    return summed.withColumn("pairs", (new_tp.cast("double") * new_fp + F.col("lead")) / 2)
+
+
 def _area_over_ranges(per_range: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's class sizes and ROC area, from the class sizes and ordered ``pairs`` of its score ranges."""
     return _ordered_pairs(per_range.withColumnRenamed("score_range", "score"), groups).select(
@@ -186,15 +199,19 @@ def _area_over_ranges(per_range: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_roc_area(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def exact_roc_area(scored: DataFrame, groups: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """``positives, negatives, auc_roc`` per group, at less cost than the full curve.
 
     The area only counts rightly ordered pairs, first within each score range and then between the
-    ranges, so no range needs to know the counts of another. ``scored`` is read twice.
+    ranges, so no range needs to know the counts of another. ``scored`` is read twice. For ``stored``,
+    see ``exact_curve``.
     """
-    histogram = _score_ranges(scored).transform(score_histogram(scored, groups))
-    half_of_ties = F.col("new_tp") / 2 * F.col("new_fp")
-    per_range = _ordered_pairs(histogram.withColumn("pairs", half_of_ties), ["score_range", *groups])
+    histogram = _counts_by_range(scored, groups, classified=False, stored=stored)
+    if stored:
+        per_range = _pairs_despite_repeats(_dealt_by_range(histogram, groups), ["score_range", *groups])
+    else:
+        half_of_ties = F.col("new_tp") / 2 * F.col("new_fp")
+        per_range = _ordered_pairs(histogram.withColumn("pairs", half_of_ties), ["score_range", *groups])
     return _area_over_ranges(per_range, groups)
 
 

@@ -94,11 +94,13 @@ def auc_roc(
     bins: int = 0,
     packed: bool = False,
     models: Mapping[str, str] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The chance that a signal row outscores a background row, a tie counting half.
 
     ``packed`` gives the same exact area at less cost if the groups are few and large; see ``packed_roc_area``.
-    Only that form takes rows with a score column for each of the ``models``.
+    Only that form takes rows with a score column for each of the ``models``. ``stored`` spares the exact area that is
+    not packed a shuffle if the rows are checkpointed; see ``exact_curve``.
     """
     if models is not None:
         if bins or not packed:
@@ -106,7 +108,8 @@ def auc_roc(
         return packed_roc_area(scored.where(is_binary(LABEL)), groups, models)
     if bins:
         return areas(scored, groups, bins).drop("auc_pr", "average_precision")
-    return (packed_roc_area if packed else exact_roc_area)(ranked_rows(scored), groups)
+    ranked = ranked_rows(scored)
+    return packed_roc_area(ranked, groups) if packed else exact_roc_area(ranked, groups, stored)
 
 
 def auc_pr(scored: DataFrame, groups: Sequence[str] = (), bins: int = 0) -> DataFrame:
